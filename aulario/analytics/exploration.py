@@ -103,13 +103,12 @@ def typed_rows(delivery: Delivery, schema: DataFrame) -> DataFrame:
         .when((F.col("inferred_type") == "integer") & fits_bigint, "bigint")
         .otherwise("double")
     )
-
-    def typed(name: str, kind: str) -> Column:
-        index = (F.array_position("names", name) - 1).cast("int")
-        return null_if_missing(F.get("fields", index)).cast(kind).alias(name)
-
-    values = [typed(*each) for each in sorted(schema.select("column_name", spark_type).collect())]
-    rows = delivery.usable().rows().where(~F.col("overlong"))
+    types = dict(sorted(schema.select("column_name", spark_type).collect()))
+    values = [
+        F.get("picked", index).try_cast(kind).alias(name)
+        for index, (name, kind) in enumerate(types.items())
+    ]
+    rows = delivery.usable().rows(pick=list(types)).where(~F.col("overlong"))
     return rows.select("file_id", "line_no", *([F.struct(*values).alias("row")] if values else []))
 
 

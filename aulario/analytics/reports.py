@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aulario.functions.numbers import rounded_percent, rounded_ratio
 from aulario.model.star import Star
 from aulario.schema import CODE, LABEL, LEVEL, PROVINCE, STUDENTS, TEACHERS
-from aulario.scratch import store
+from aulario.scratch import store_all
 
 REPORT_LABEL = "2023-2024 Inicio"
 TREND_PROVINCE = "LOJA"
@@ -82,12 +82,12 @@ def publish(
     start: str = TREND_START,
 ) -> dict[str, DataFrame]:
     """Write the three reports under ``folder``, each in its order, and return them by name."""
-    reports = {
-        "teacher_load": teacher_load(star, label),
-        "gender_share": gender_share(star, label),
-        "trend": enrollment_trend(star, province, start),
-    }
-    return {name: store(report, f"{folder}/{name}") for name, report in reports.items()}
+    return store_all(
+        folder,
+        teacher_load=teacher_load(star, label),
+        gender_share=gender_share(star, label),
+        trend=enrollment_trend(star, province, start),
+    )
 
 
 def _sums_by_code(facts: DataFrame, label: str, totals: Sequence[Column]) -> DataFrame:

@@ -41,5 +41,12 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
+    def create_temporary(self, purpose: str) -> str:
+        """Make a new subfolder, which is removed again when the application ends."""
+        name = f"{purpose}_{uuid.uuid4().hex}"
+        self._files.mkdirs(self._entry(name))
+        self._files.deleteOnExit(self._entry(name))
+        return f"{self.path}/{name}"
+
     def _entry(self, name: str):
         return self._path_class(self._root, name)

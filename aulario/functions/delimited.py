@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf';((?:"{_QUOTED_TEXT}"?)?[^;]*+)'
 _OPENING_QUOTE = rf'\A"({_QUOTED_TEXT})"?'
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-_NUMERAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_NUMERAL = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 
 
 def split_fields(line: Column) -> Column:
@@ -54,16 +56,18 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line) == ""
 
 
+def without_carriage_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def null_if_missing(field: Column) -> Column:
-    return F.when(~F.array_contains(_null_tokens(), field), field)
+    return F.when(~field.isin(*NULL_TOKENS), field)
 
 
 def all_missing(fields: Column) -> Column:
     """Whether an array has only missing fields. Nearly always its first field settles that."""
-    tokens = _null_tokens()
-    return F.array_contains(tokens, F.get(fields, 0)) & (
-        F.size(F.array_except(fields, tokens)) == 0
-    )
+    values = F.array_except(fields, F.lit(list(NULL_TOKENS)))
+    return F.get(fields, 0).isin(*NULL_TOKENS) & (F.size(values) == 0)
 
 
 def is_overlong(fields: Column, width: Column) -> Column:
@@ -79,7 +83,12 @@ def is_integer(field: Column) -> Column:
 
 
 def is_numeral(field: Column) -> Column:
-    return field.rlike(_NUMERAL)
+    return field.rlike(rf"\A{_NUMERAL}\z")
+
+
+def all_numerals(fields: Iterable[Column]) -> Column:
+    """Whether each of a line's ``fields`` is a numeral or null, settled by a single match."""
+    return F.concat_ws("\n", F.lit(""), *fields).rlike(rf"\A(?:\n{_NUMERAL})*+\z")
 
 
 def bytes_as_latin1(raw: Column) -> Column:
@@ -100,8 +109,9 @@ def reread_as_utf8(text: Column) -> Column:
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _OPENING_QUOTE, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_replace(field, _OPENING_QUOTE, "")
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
-
-
-def _null_tokens() -> Column:
-    return F.split(F.lit(";".join(NULL_TOKENS)), ";")
+    is_just_wrapped = F.locate('"', field, 2) == F.length(field)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(is_just_wrapped, F.substring(field, 2, F.length(field) - 2))
+        .otherwise(F.concat(inside, after))
+    )

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ALWAYS_WHOLE_FROM = 2.0**53
 _BIGINT_END = 2.0**63
 
 
@@ -26,8 +25,7 @@ def zero_if_missing(number: Column) -> Column:
 
 def truncated(number: Column) -> Column:
     """A double cut toward zero. It never fails, so it suits values whose range is in doubt."""
-    cut = number.cast("bigint").cast("double")
-    return F.when(F.abs(number) < _ALWAYS_WHOLE_FROM, cut).otherwise(number)
+    return number - F.nanvl(number % 1, F.lit(0.0))
 
 
 def whole_number_or_null(number: Column) -> Column:

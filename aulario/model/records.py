@@ -71,13 +71,9 @@ def unchecked_records(raw: DataFrame) -> DataFrame:
 
 def record_limits(names: Sequence[str]) -> list[Limit]:
     """The warehouse's limits for unchecked records that have these columns."""
-    values = {
-        name: truncated(F.col(name)) if name in NUMBERS else F.col(name)
-        for name in KNOWN
-        if name in names
-    }
+    values = {name: F.col(name) for name in KNOWN if name in names}
     ratio = stored_ratio(truncated(F.col(STUDENTS)), truncated(F.col(TEACHERS)))
-    return limits({**values, RATIO: ratio}, _DECLARED)
+    return limits({**values, RATIO: F.nanvl(ratio, F.lit(0.0))}, _DECLARED)
 
 
 def refusal_reason(names: Sequence[str], keys: Sequence[str] = (CODE,)) -> Column:
@@ -90,7 +86,7 @@ def refusal_reason(names: Sequence[str], keys: Sequence[str] = (CODE,)) -> Colum
 def screen(raw: DataFrame, keys: Sequence[str] = (CODE,)) -> DataFrame:
     """Unchecked records with a ``reason``: one of ``keys`` is null or a limit is broken."""
     records = unchecked_records(raw)
-    return records.withColumn(REASON, refusal_reason(records.columns, keys))
+    return columns.with_computed_once(records, {REASON: refusal_reason(records.columns, keys)})
 
 
 def accepted(screened: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aulario.concurrency import together
 from aulario.functions.numbers import stored_ratio
 from aulario.operators.columns import select_present, select_required
 from aulario.operators.joins import lookup
@@ -52,9 +53,13 @@ class Star(NamedTuple):
 
 def build_star(records: DataFrame) -> Star:
     """All three tables, computed once so that they can be validated and then written."""
-    locations = build_locations(records)
-    institutions = materialize(build_institutions(records, locations))
-    return Star(locations, institutions, build_facts(records))
+
+    def dimensions() -> tuple[DataFrame, DataFrame]:
+        locations = build_locations(records)
+        return locations, materialize(build_institutions(records, locations))
+
+    parents, facts = together(records.sparkSession, dimensions, lambda: build_facts(records))
+    return Star(*parents, facts)
 
 
 def first_seen_locations(records: DataFrame) -> DataFrame:

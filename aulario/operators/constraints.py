@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aulario.functions.numbers import truncated
 from aulario.operators.columns import any_of
 from aulario.operators.joins import lookup
 
 
 class Limit(NamedTuple):
-    """One column's limit: what is ``measured`` in a row, and whether that has ``broken`` it."""
+    """One column's limit: what is ``measured`` in a row must lie strictly between two bounds."""
 
     column_name: str
     rule: str
     measured: Column
-    broken: Column
+    too_low: int | None
+    too_high: int
 
 
 def key_violations(rows: DataFrame, key: str) -> DataFrame:
@@ -42,43 +45,58 @@ def orphans(children: DataFrame, parents: DataFrame, reference: str, child_key:
 
 
 def limits(values: Mapping[str, Column], declared: Mapping[str, str]) -> list[Limit]:
-    """The limits that the ``declared`` SQL types set for ``values``.
+    """The limits that the ``declared`` SQL types set for ``values``, none of which may be NaN.
 
-    Spaces at the end of a text don't count toward its length, since storing cuts them.
+    Neither trailing spaces nor the fraction of an integer count, since storing cuts them.
     """
     found = []
     for name, value in values.items():
         kind, *sizes = re.findall(r"\w+", declared[name])
         if kind == "varchar":
-            length, most = F.length(F.rtrim(value)), int(sizes[0])
-            # Counting bytes is free and clears nearly every value without counting characters.
-            too_long = (F.octet_length(value) > most) & (length > most)
-            found.append(Limit(name, "length", length, too_long))
+            # Nearly every text is short even in bytes, which unlike characters needn't be counted.
+            length = F.when(F.octet_length(value) > int(sizes[0]), F.length(F.rtrim(value)))
+            found.append(Limit(name, "length", length, None, int(sizes[0]) + 1))
         elif kind == "int":
-            found.append(Limit(name, "range", value, ~value.between(-(2**31), 2**31 - 1)))
+            found.append(Limit(name, "range", value, -(2**31) - 1, 2**31))
         elif kind == "decimal":
-            too_large = ~F.isnan(value) & (F.abs(value) >= 10 ** (int(sizes[0]) - int(sizes[1])))
-            found.append(Limit(name, "precision", value, too_large))
+            end = 10 ** (int(sizes[0]) - int(sizes[1]))
+            found.append(Limit(name, "precision", value, -end, end))
     return found
 
 
 def breaks_any(checked: Sequence[Limit]) -> Column:
-    return F.coalesce(any_of(limit.broken for limit in checked), F.lit(False))
+    """Whether a row breaks a limit.
+
+    Values that share their bounds are compared as one. A test for each would grow Spark's
+    generated method past the size that the JVM compiles, and run ten times slower.
+    """
+    sharing = defaultdict(list)
+    for limit in checked:
+        sharing[limit.too_low, limit.too_high].append(limit.measured)
+    tests = []
+    for (too_low, too_high), measured in sharing.items():
+        tests.append(F.greatest(*measured, F.lit(0)) >= too_high)
+        if too_low is not None:
+            tests.append(F.least(*measured, F.lit(0)) <= too_low)
+    return any_of(tests)
 
 
 def limit_violations(rows: DataFrame, checked: Sequence[Limit], key: str) -> DataFrame:
     """One row of ``key``, ``column_name``, ``rule`` and ``measured`` for each broken limit."""
-    findings = [
-        F.struct(
-            F.lit(limit.column_name).alias("column_name"),
-            F.lit(limit.rule).alias("rule"),
-            limit.measured.cast("double").alias("measured"),
-            limit.broken.alias("broken"),
+    names, rules, measures, too_low, too_high = map(list, zip(*checked))
+    index, measured = F.col("index"), F.col("measured")
+    rule = F.lit(rules)[index]
+    return (
+        rows.where(breaks_any(checked))
+        .select(key, F.posexplode(F.array(*measures)).alias("index", "measured"))
+        .where((measured <= F.lit(too_low)[index]) | (measured >= F.lit(too_high)[index]))
+        .select(
+            key,
+            F.lit(names)[index].alias("column_name"),
+            rule.alias("rule"),
+            F.when(rule == "range", truncated(measured)).otherwise(measured).alias("measured"),
         )
-        for limit in checked
-    ]
-    offenders = rows.where(breaks_any(checked))
-    return offenders.select(key, F.inline(F.array(*findings))).where("broken").drop("broken")
+    )
 
 
 def cut_to_lengths(rows: DataFrame, lengths: Mapping[str, int]) -> DataFrame:

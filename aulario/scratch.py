@@ -7,12 +7,17 @@ import logging
 import shutil
 import tempfile
 import uuid
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aulario.concurrency import together
+from aulario.folders import Folder
+
 log = logging.getLogger(__name__)
 
+_work_folders: dict[str, str] = {}
+
 
 def unique_name(purpose: str) -> str:
     """A name for a folder, table or database that no other run uses."""
@@ -20,13 +25,16 @@ def unique_name(purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder that every executor can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/{unique_name(purpose)}"
+    """The path of a new folder that every executor can reach, for as long as this run lasts."""
+    root = _shared_root(spark)
+    if root not in _work_folders:
+        _work_folders[root] = Folder(spark, root).create_temporary("work")
+    return f"{_work_folders[root]}/{unique_name(purpose)}"
 
 
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
-    """The folder that the caller chose for a job's output, or else a new scratch folder."""
-    folder = chosen or scratch_folder(spark, purpose)
+    """The folder that the caller chose for a job's output, or else a new one in shared storage."""
+    folder = chosen or f"{_shared_root(spark)}/{unique_name(purpose)}"
     log.info("Writing %s to %s", purpose, folder)
     return folder
 
@@ -37,6 +45,12 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def store_all(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """``store`` several tables side by side, each in the subfolder of its name."""
+    writes = [partial(store, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, together(next(iter(tables.values())).sparkSession, *writes)))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
@@ -50,7 +64,7 @@ def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
-        return configured
+        return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     return _local_root()

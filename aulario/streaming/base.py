@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from aulario.operators.joins import join_null_safe
 from aulario.operators.ranking import greatest_per_key
 from aulario.warehouse.parquet_table import ParquetTable
 
@@ -75,6 +76,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.winners(self._table.read())
 
+    def read_keys_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose keys occur in ``rows``."""
+        return self.winners(join_null_safe(self._table.read(), rows, self._keys, "left_semi"))
+
     def upsert(self, rows: DataFrame, batch: int) -> None:
         if len(self._table.folders()) < self._most_folders:
             self._table.append(self.winners(rows), batch)

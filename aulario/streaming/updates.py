@@ -112,7 +112,7 @@ class LiveTeacherLoad(UpdateJob):
         keyed = rows.dropna(subset=self._RETURN).select(CODE, LABEL, *_RECENCY, STUDENTS, TEACHERS)
         offered = self.returns.winners(to_whole_numbers(keyed, NUMBERS))
         offered = materialize(offered.join(self._provinces, CODE))
-        challenged = self.returns.read().join(offered, self._RETURN, "left_semi")
+        challenged = self.returns.read_keys_of(offered)
         winners = self.returns.winners(challenged.unionByName(offered))
 
         standing = self.report.read().select(LABEL, PROVINCE, *self._FIGURES)

@@ -7,10 +7,12 @@ rewrite only the school years that they touch.
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aulario.concurrency import together
 from aulario.functions.labels import period, period_of
 from aulario.model import star
 from aulario.model.star import Star
@@ -46,9 +48,9 @@ def restore_snapshot(
     """Make ``tables`` hold exactly the snapshot's rows, deriving the ratio that it lacks."""
     facts = star.with_ratio(snapshot.facts)
     facts = facts.withColumn(RATIO, F.col(RATIO).try_cast(FACTS.columns[RATIO]))
-    for table, rows in zip(TABLES, snapshot._replace(facts=facts)):
-        if table in tables:
-            warehouse.tables[table].replace(rows)
+    rows = dict(zip(TABLES, snapshot._replace(facts=facts)))
+    copies = [partial(warehouse.tables[table].replace, rows[table]) for table in tables]
+    together(facts.sparkSession, *copies)
 
 
 def add_locations(warehouse: ParquetWarehouse, records: DataFrame) -> DataFrame:
