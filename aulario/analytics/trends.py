@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aulario.functions.labels import is_regular
-from aulario.functions.numbers import rounded_percent, sum_or_zero
+from aulario.functions.numbers import quotient_or_zero, rounded_percent, sum_or_zero
 from aulario.model.star import Star
 from aulario.operators.regression import period_effects
 from aulario.schema import CODE, LABEL, PROVINCE, STUDENTS, YEAR
@@ -165,7 +165,12 @@ def outliers(facts: DataFrame, factor: float = 4, min_years: int = 3) -> DataFra
 
 def forecast(facts: DataFrame) -> DataFrame:
     """Next year's students of each code that is active in the last, on its least-squares line."""
-    slope = F.when(F.count("*") > 1, F.regr_slope("students", YEAR)).otherwise(0.0)
+    # Exact sums, since ``regr_slope`` loses a small slope to rounding when one year is huge.
+    x, y = F.col(YEAR) - 2000, F.col("students")
+    n, sx, sy, sxx, sxy = (
+        F.sum(term).cast("decimal(19,0)") for term in (F.lit(1), x, y, x * x, x * y)
+    )
+    slope = quotient_or_zero((n * sxy - sx * sy).cast("double"), (n * sxx - sx * sx).cast("double"))
     next_year = F.max(YEAR) + 1
     projected = F.avg("students") + slope * (next_year - F.avg(YEAR))
     return (

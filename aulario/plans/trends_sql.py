@@ -110,7 +110,9 @@ WHERE students >= 4 * median_students OR students <= median_students / 4
 ENROLLMENT_FORECAST = f"""
 WITH {_YEARLY}
 SELECT cod_amie, count(*)::INT AS n_years,
-    CASE WHEN count(*) > 1 THEN covar_pop(students, start_year) / var_pop(start_year) ELSE 0
+    CASE WHEN count(*) = 1 THEN 0
+        ELSE (count(*) * sum(start_year * students) - sum(start_year) * sum(students))
+            / (count(*) * sum(start_year * start_year) - sum(start_year) * sum(start_year))
     END AS slope,
     max(start_year) + 1 AS forecast_year,
     greatest(0, avg(students) + slope * (forecast_year - avg(start_year))) AS forecast

@@ -2,34 +2,58 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-DATA_SETS = (
-    "enrollment_raw",
-    "csv_lines",
-    "enrollment_updates",
-    "wh_ubicacion",
-    "wh_institucion",
-    "wh_matricula",
-)
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def arrow_table(rows: Iterable[Sequence | dict], schema: str) -> pa.Table:
+    """Rows given as tuples, or as dicts in which absent columns are null."""
+    types = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
+    records = [row if isinstance(row, dict) else dict(zip(types, row)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(types))
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in the frame's own order."""
-    return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
+    return [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Each file with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in DATA_SETS:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
@@ -46,11 +70,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(sql)
-        assert frame.columns == expected.columns
-        assert_same_rows(rows_of(frame), expected.fetchall())
+        assert rows.columns == expected.columns
+        assert_same_rows(rows_of(rows), expected.fetchall())
 
 
 def _sort_key(row: Sequence) -> list[str]:
