@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aulario.analytics.trends import by_code_in_time, dated
 from aulario.functions.labels import start_year
 from aulario.functions.text import folded
+from aulario.operators.columns import any_of
 from aulario.operators.components import connected_components
 from aulario.operators.joins import lookup
 from aulario.schema import CODE, LABEL, POSITION, STUDENTS, YEAR
@@ -101,7 +102,10 @@ def _names(spellings: DataFrame) -> DataFrame:
 
 
 def _main_transitions(records: DataFrame, spellings: DataFrame) -> DataFrame:
-    """For each name, the ``other`` that at least half of its leaving or arriving schools share."""
+    """For each name, the ``other`` that half or more of its changing schools left for or came from.
+
+    ``left`` and ``came`` count those schools, and ``schools`` all that ever took the name up.
+    """
     sightings = lookup(
         dated(records),
         spellings.select(*SPELLING, "name"),
@@ -117,17 +121,21 @@ def _main_transitions(records: DataFrame, spellings: DataFrame) -> DataFrame:
     )
     transitions = (
         settled.withColumn("before", F.lag("name").over(by_code_in_time()))
-        .where("before != name")
-        .selectExpr("stack(2, before, name, true, name, before, false) AS (name, other, leaving)")
-        .groupBy("name", "other", "leaving")
-        .count()
+        .where("before IS DISTINCT FROM name")
+        .selectExpr("stack(2, before, name, 1, 0, name, before, 0, 1) AS (name, other, left, came)")
+        .where("name IS NOT NULL")
+        .groupBy("name", "other")
+        .agg(F.sum("left").alias("left"), F.sum("came").alias("came"))
+    )
+    whole_name = Window.partitionBy("name")
+    is_main = any_of(
+        (F.col(way) > 0) & (2 * F.col(way) >= F.sum(way).over(whole_name)) for way in ("left", "came")
     )
     return (
-        transitions.groupBy("name", "leaving")
-        .agg(F.max(F.struct("count", "other")).alias("main"), F.sum("count").alias("total"))
-        .where("2 * main.count >= total")
-        .groupBy("name", F.col("main.other").alias("other"))
-        .agg((F.count("*") == 2).alias("both_ways"))
+        transitions.withColumn("schools", F.sum("came").over(whole_name))
+        .where("other IS NOT NULL")
+        .withColumn("is_main", is_main)
+        .where("is_main")
     )
 
 
@@ -144,9 +152,10 @@ def _same_place(transitions: DataFrame, names: DataFrame) -> DataFrame:
     same_county = F.expr("a.number = b.number OR a.county = b.county OR a.number IS NULL")
     edits = F.greatest(F.lit(1), F.floor(F.length("b.parish") / _LETTERS_PER_EDIT))
     alike = F.levenshtein("a.parish", "b.parish") <= edits
-    # Schools that come from one name and go back to it within a year only passed through.
-    detour = F.expr("both_ways AND a.first_year = a.last_year")
-    slip = (alike | detour) & F.expr("a.parish = b.parish OR 4 * a.n_rows <= b.n_rows")
+    # A name is a slip only if most of its schools also used the other, or came from it and went back.
+    misspelled = alike & F.expr("2 * greatest(left, came) > schools")
+    detour = F.expr("2 * least(left, came) > schools AND a.first_year = a.last_year")
+    slip = (misspelled | detour) & F.expr("a.parish = b.parish OR 4 * a.n_rows <= b.n_rows")
     succession = F.expr("a.last_year < b.first_year OR b.last_year < a.first_year")
     return pairs.where(same_county & (slip | succession)).select("name", "other")
 

@@ -145,7 +145,11 @@ def peer_segments(facts: DataFrame, label: str = REPORT_LABEL, k: int = 6) -> Sc
         "log_load": F.log(F.col("students") / F.col("teachers")),
         "share_of_women": F.col("women") / F.col("students"),
     }
-    moments = [F.struct(F.avg(value), F.stddev_pop(value)) for value in features.values()]
+    # Rounding can give a constant feature a tiny deviation, so its extremes are compared instead.
+    moments = [
+        F.struct(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value)))
+        for value in features.values()
+    ]
     n_schools, *scales = schools.agg(F.count("*"), *moments).first()
 
     segmented = schools.withColumn("segment", F.lit(0))

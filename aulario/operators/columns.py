@@ -87,10 +87,18 @@ def nans_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns(present_values(rows, fractional))
 
 
+def has_any_value(rows: DataFrame, ignore: Sequence[str] = ()) -> Column:
+    """Whether a row is neither null nor NaN in some column but those to ``ignore``."""
+    values = present_values(rows, [name for name in rows.columns if name not in ignore])
+    return any_of(value.isNotNull() for value in values.values())
+
+
 def drop_empty_rows(rows: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Drop the rows that are null or NaN in every column but those to ``ignore``."""
-    names = ["`" + name.replace("`", "``") + "`" for name in rows.columns if name not in ignore]
-    return rows.na.drop(how="all", subset=names)
+    # Filtered through a flag: Catalyst would restate a filter on the columns themselves for every
+    # subset of their aliases, which never ends once twenty columns have been renamed.
+    flagged = with_computed_once(rows, {"_has_value": has_any_value(rows, ignore)})
+    return flagged.where("_has_value").drop("_has_value")
 
 
 def to_whole_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.functions.numbers import truncated
-from aulario.operators.columns import any_of
+from aulario.operators.columns import any_of, with_computed_once
 from aulario.operators.joins import lookup
 
 
@@ -87,7 +87,8 @@ def limit_violations(rows: DataFrame, checked: Sequence[Limit], key: str) -> Dat
     index, measured = F.col("index"), F.col("measured")
     rule = F.lit(rules)[index]
     return (
-        rows.where(breaks_any(checked))
+        with_computed_once(rows, {"_broken": breaks_any(checked)})
+        .where("_broken")
         .select(key, F.posexplode(F.array(*measures)).alias("index", "measured"))
         .where((measured <= F.lit(too_low)[index]) | (measured >= F.lit(too_high)[index]))
         .select(

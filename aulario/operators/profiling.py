@@ -11,8 +11,8 @@ from aulario.functions.sketches import distinct_sketch
 from aulario.operators.columns import (
     FRACTIONAL_TYPES,
     INTEGER_TYPES,
-    all_of,
     column,
+    has_any_value,
     present_values,
 )
 from aulario.operators.ranking import top_per_group
@@ -20,11 +20,10 @@ from aulario.operators.ranking import top_per_group
 
 def shape(rows: DataFrame) -> DataFrame:
     """The number of rows, of columns, and of rows in which every value is missing."""
-    is_empty = all_of(value.isNull() for value in present_values(rows, rows.columns).values())
     return rows.agg(
         F.count("*").alias("n_rows"),
         F.lit(len(rows.columns)).alias("n_columns"),
-        F.count_if(is_empty).alias("n_empty_rows"),
+        F.count_if(~has_any_value(rows)).alias("n_empty_rows"),
     )
 
 

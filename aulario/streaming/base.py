@@ -32,7 +32,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Store one batch. After a failure it is called again with the same rows and id."""
+        """Store one batch. After a failure it is called again with the same rows and id.
+
+        Spark saves a stream's state as ``rows`` are computed. So a stateful job must compute them
+        in full every time, even if its tables then skip the batch as one they already have.
+        """
 
     def start(
         self, landing: str, files_per_batch: int = 1000, interval: str | None = None

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from aulario.analytics.reports import sums
+from aulario.concurrency import together
 from aulario.functions.numbers import rounded_ratio, whole_number_or_null
 from aulario.model import records
 from aulario.model.star import Star
@@ -58,16 +59,21 @@ class UpdateValidation(UpdateJob):
         return super().read(reader, landing).dropDuplicates(["update_id"])
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        screened = records.screen(rows, keys=[CODE, LABEL])
+        screened = materialize(records.screen(rows, keys=[CODE, LABEL]))
+        # An inner join lets Spark broadcast a small batch, so the institutions are only scanned.
+        known = materialize(self._codes.join(screened.select(CODE).distinct(), CODE))
         outcome = F.coalesce(records.REASON, "outcome", F.lit("unknown_institution"))
         numbers = {name: whole_number_or_null(F.col(name)) for name in NUMBERS}
-        judged = materialize(
-            lookup(screened, self._codes, [CODE], "left", spread_by="update_id")
+        judged = (
+            lookup(screened, known, [CODE], "left", spread_by="update_id")
             .withColumns({"outcome": outcome, **numbers})
             .drop(records.REASON)
         )
-        self.accepted.append(judged.where("outcome = 'accepted'"), batch)
-        self.quarantine.append(judged.where("outcome != 'accepted'"), batch)
+        together(
+            self.spark,
+            lambda: self.accepted.append(judged.where("outcome = 'accepted'"), batch),
+            lambda: self.quarantine.append(judged.where("outcome != 'accepted'"), batch),
+        )
 
 
 class LiveInstitutions(UpdateJob):
@@ -159,7 +165,7 @@ class DailyIntake(UpdateJob):
         )
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        self._days.upsert(rows.withColumn("batch", F.lit(batch)), batch)
+        self._days.upsert(materialize(rows).withColumn("batch", F.lit(batch)), batch)
 
     def days(self) -> DataFrame:
         return self._days.read().drop("batch")

@@ -33,6 +33,11 @@ def test_only_rows_without_any_value_are_empty(spark):
     assert rows_of(columns.drop_empty_rows(rows, ignore=["id"]), "id") == [(3,), (4,)]
 
 
+def test_dropping_empty_rows_can_be_planned_among_many_renames(spark):
+    rows = spark.range(3).selectExpr(*[f"nullif(id + {n}, {n}) AS C{n}" for n in range(40)])
+    assert columns.drop_empty_rows(columns.lowercase_columns(rows)).where("c1 > 0").count() == 2
+
+
 def test_whole_numbers_come_from_text_and_keep_large_integers(spark):
     rows = frame(spark, [("12.9", 2**62 + 1), (None, None)], "a string, b bigint")
     converted = columns.to_whole_numbers(rows, ["a", "b", "absent"])
