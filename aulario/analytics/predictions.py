@@ -92,34 +92,33 @@ def missing_teachers(star: Star) -> Scored:
     that of applying one overall ratio.
     """
     students, teachers = F.col(STUDENTS), F.col(TEACHERS)
-    facts = materialize(
-        lookup(
-            star.facts.where(students > 0), star.institutions, [CODE], spread_by=FACT_ID
-        ).select(FACT_ID, LABEL, STUDENTS, TEACHERS, *CATEGORIES)
-    )
-    role = (
-        F.when(F.zeroifnull(teachers) <= 0, "missing")
-        .when(F.col(LABEL) == latest_regular_label(facts), "test")
-        .otherwise("training")
-    )
-    facts = facts.withColumn("role", role)
-    training = facts.where("role = 'training'")
+    enrolled = star.facts.where(students > 0).withColumn("is_missing", F.zeroifnull(teachers) <= 0)
+    institutions = star.institutions.select(CODE, *CATEGORIES)
 
-    overall, most = training.agg(F.sum(teachers) / F.sum(students), F.max(teachers)).first()
-    estimate = F.lit(1.0)
-    if most is not None:
-        size = F.log(students)
-        features = [
-            size,
-            *[F.greatest(size - math.log(knot), F.lit(0.0)) for knot in _STAFFING_KNOTS],
-            *category_indicators(training, CATEGORIES, F.lit(1)),
-        ]
-        weight = F.least(students, F.lit(_FULL_WEIGHT_STUDENTS))
-        fitted = fit_linear_predictor(training, features, F.log(teachers), weight, "gaussian", 1e-5)
-        estimate = F.greatest(F.least(F.exp(fitted), F.lit(float(most))), F.lit(1.0))
-
-    estimated = facts.where("role != 'training'").select(
-        FACT_ID, "role", STUDENTS, TEACHERS, estimate.alias("estimate")
+    # Facts with equal features enter a least-squares fit only through their count and mean.
+    cells = materialize(
+        lookup(enrolled, institutions, [CODE], spread_by=FACT_ID)
+        .groupBy(LABEL, "is_missing", STUDENTS, *CATEGORIES)
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(teachers).alias("all_teachers"),
+            F.max(teachers).alias("most_teachers"),
+            F.avg(F.log(teachers)).alias("log_teachers"),
+        )
+    )
+    is_test = F.coalesce(F.col(LABEL) == latest_regular_label(cells), F.lit(False))
+    is_estimated = F.col("is_missing") | is_test
+    training = cells.where(~is_estimated)
+    overall, most = training.agg(
+        F.sum("all_teachers") / F.sum(students * F.col("n")), F.max("most_teachers")
+    ).first()
+    estimate = _staffing_model(training, most) if most else F.lit(1.0)
+
+    role = F.when(F.col("is_missing"), "missing").otherwise("test")
+    estimated = materialize(
+        lookup(enrolled.where(is_estimated), institutions, [CODE], spread_by=FACT_ID).select(
+            FACT_ID, role.alias("role"), STUDENTS, TEACHERS, estimate.alias("estimate")
+        )
     )
     errors = estimated.where("role = 'test'").agg(
         F.count("*").alias("test_facts"),
@@ -169,6 +168,19 @@ def peer_segments(facts: DataFrame, label: str = REPORT_LABEL, k: int = 6) -> Sc
     return Scored(segmented, profiles)
 
 
+def _staffing_model(cells: DataFrame, most: int) -> Column:
+    """Teachers as an expression of a fact's columns, between 1 and the ``most`` ever seen."""
+    size = F.log(STUDENTS)
+    features = [
+        size,
+        *[F.greatest(size - math.log(knot), F.lit(0.0)) for knot in _STAFFING_KNOTS],
+        *category_indicators(cells, CATEGORIES, F.col("n")),
+    ]
+    weight = F.col("n") * F.least(STUDENTS, F.lit(_FULL_WEIGHT_STUDENTS))
+    fitted = fit_linear_predictor(cells, features, F.col("log_teachers"), weight, "gaussian", 1e-5)
+    return F.greatest(F.least(F.exp(fitted), F.lit(float(most))), F.lit(1.0))
+
+
 def _in_steps(value: Column, steps_per_unit: int) -> Column:
     return F.rint(value * steps_per_unit) / steps_per_unit
 

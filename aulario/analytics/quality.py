@@ -20,6 +20,7 @@ from aulario.schema import (
     STUDENTS,
     TEACHERS,
 )
+from aulario.scratch import materialize
 
 
 def inconsistent_totals(facts: DataFrame) -> DataFrame:
@@ -50,18 +51,25 @@ def inconsistent_totals(facts: DataFrame) -> DataFrame:
 
 def repeated_returns(records: DataFrame) -> DataFrame:
     """The codes that reported a label more than once, and how much their returns disagree."""
-    first_students = F.min_by(STUDENTS, POSITION)
-    return (
-        records.dropna(subset=[CODE, LABEL])
-        .groupBy(CODE, LABEL)
+    keyed, pair = records.dropna(subset=[CODE, LABEL]), [CODE, LABEL]
+    extra_students = F.sum(STUDENTS) - F.min_by(STUDENTS, POSITION)
+    repeated = materialize(
+        keyed.groupBy(*pair)
+        .agg(F.count("*").alias("n_rows"), extra_students.alias("extra_students"))
+        .withColumn("is_latest", F.col(LABEL) == F.max(LABEL).over(Window.partitionBy(CODE)))
+        .where(F.col("n_rows") > 1)
+    )
+    # Only the repeated returns take their wide columns through the distinct counts.
+    versions = (
+        lookup(keyed, repeated.select(pair), pair, "left_semi", spread_by=POSITION)
+        .groupBy(*pair)
         .agg(
-            F.count("*").alias("n_rows"),
             F.count_distinct(F.struct(*COUNTS)).alias("count_versions"),
             F.count_distinct(F.struct(*ATTRIBUTES, *LOCATION)).alias("attribute_versions"),
-            (F.sum(STUDENTS) - first_students).alias("extra_students"),
         )
-        .withColumn("is_latest", F.col(LABEL) == F.max(LABEL).over(Window.partitionBy(CODE)))
-        .where(F.col("n_rows") > 1)
+    )
+    return repeated.join(versions, pair).select(
+        *pair, "n_rows", "count_versions", "attribute_versions", "extra_students", "is_latest"
     )
 
 
@@ -87,18 +95,20 @@ def conflicting_place_names(records: DataFrame) -> DataFrame:
 
 def report_coverage(star: Star) -> DataFrame:
     """Facts and students by label, split by the first link to a location that fails, if any."""
-    stored = star.locations.select(LOCATION_ID, F.lit("reported").alias("outcome"))
-    unplaced = F.when(F.isnull(LOCATION_ID), "no_location").otherwise("unknown_location")
-    outcomes = lookup(star.institutions, stored, [LOCATION_ID], "left", spread_by=CODE).select(
-        CODE, F.coalesce("outcome", unplaced).alias("outcome")
+    institutions = star.institutions.select(CODE, LOCATION_ID, F.lit(True).alias("is_known"))
+    locations = star.locations.select(LOCATION_ID, F.lit(True).alias("is_placed"))
+    outcome = (
+        F.when(F.isnull(CODE), "no_code")
+        .when(F.isnull("is_known"), "unknown_institution")
+        .when(F.isnull(LOCATION_ID), "no_location")
+        .when(F.isnull("is_placed"), "unknown_location")
+        .otherwise("reported")
     )
-    unknown = F.when(F.isnull(CODE), "no_code").otherwise("unknown_institution")
+    known = lookup(star.facts, institutions, [CODE], "left", spread_by=FACT_ID)
     return (
-        star.facts.groupBy(CODE, LABEL)
+        lookup(known, locations, [LOCATION_ID], "left", spread_by=FACT_ID)
+        .groupBy(LABEL, outcome.alias("outcome"))
         .agg(F.count("*").alias("facts"), sum_or_zero(STUDENTS).alias("students"))
-        .join(outcomes, CODE, "left")
-        .groupBy(LABEL, F.coalesce("outcome", unknown).alias("outcome"))
-        .agg(F.sum("facts").alias("facts"), F.sum("students").alias("students"))
     )
 
 

@@ -15,6 +15,8 @@ SORT_KEY = "sort_key"
 
 # ``monotonically_increasing_id`` keeps the row's index in its low 33 bits, the partition above.
 _INDEX_BITS = 33
+# Spark pads the numbers of its files to five digits, so more files than this don't sort by name.
+_MOST_PARTITIONS = 100_000
 
 
 def number_rows(
@@ -30,7 +32,11 @@ def number_rows(
     later. Its number is then its index in its partition plus the sizes of the partitions before.
     Given a ``folder``, the sorted files are kept there, with an ascending ``sort_key`` column.
     """
-    ordered = rows.orderBy(*order).withColumn(SORT_KEY, F.monotonically_increasing_id())
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _MOST_PARTITIONS:
+        ordered = rows.orderBy(*order)
+    else:
+        ordered = rows.repartitionByRange(_MOST_PARTITIONS, *order).sortWithinPartitions(*order)
+    ordered = ordered.withColumn(SORT_KEY, F.monotonically_increasing_id())
     ordered = store(ordered, folder) if folder else materialize(ordered)
     partition = F.shiftright(SORT_KEY, _INDEX_BITS).cast("int")
     index = F.col(SORT_KEY).bitwiseAND(2**_INDEX_BITS - 1)

@@ -29,8 +29,7 @@ def stream_validate_updates(
     folder = output_folder(spark, output_dir, "update_validation")
     job = updates.UpdateValidation(spark, folder, read_snapshot(spark, data_dir).institutions)
     replay_updates(job, read_updates(spark, data_dir))
-    routed = job.accepted.read().unionByName(job.quarantine.read())
-    return routed.select("update_id", "outcome", CODE, LABEL, STUDENTS, TEACHERS)
+    return job.routed().select("update_id", "outcome", CODE, LABEL, STUDENTS, TEACHERS)
 
 
 def stream_dim_institution(
@@ -58,4 +57,4 @@ def stream_daily_intake(
     """Count returns by day of reporting and zone, revising past days as late ones arrive."""
     job = updates.DailyIntake(spark, output_folder(spark, output_dir, "daily_intake"))
     replay_updates(job, read_updates(spark, data_dir))
-    return job.days()
+    return job.days.read()

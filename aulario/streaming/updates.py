@@ -1,8 +1,8 @@
 """Following a reporting campaign, in which returns arrive late, out of order and more than once.
 
-None of these jobs has a watermark, because a return counts however late it comes. The jobs that
-drop resent copies therefore keep every id in Spark's state store, which should be RocksDB when
-the ids outgrow the executors' memory.
+A return counts however late it comes, so there is no watermark and nothing may be forgotten. The
+jobs therefore remember in their tables and not in Spark's state store, which would grow on the
+executors without end and, to drop duplicates, would send all copies of an update to one task.
 """
 
 from __future__ import annotations
@@ -37,6 +37,16 @@ _SENT = "update_id bigint, reported_at timestamp_ntz"
 _RECENCY = ("reported_at", "update_id")
 
 
+def first_arrivals(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """One copy of each update in ``rows`` whose id isn't in ``earlier``.
+
+    Only the batch's range of ids is looked up, so Parquet statistics skip most of the history.
+    """
+    low, high = rows.agg(F.min("update_id"), F.max("update_id")).first()
+    nearby = earlier.where(F.col("update_id").between(low, high))
+    return rows.distinct().join(nearby, "update_id", "left_anti")
+
+
 class UpdateJob(StreamJob):
     """A job whose landing folder receives Parquet files of updates."""
 
@@ -55,11 +65,9 @@ class UpdateValidation(UpdateJob):
         self.accepted = self.table("accepted", schema)
         self.quarantine = self.table("quarantine", schema)
 
-    def read(self, reader: DataStreamReader, landing: str) -> DataFrame:
-        return super().read(reader, landing).dropDuplicates(["update_id"])
-
     def write(self, rows: DataFrame, batch: int) -> None:
-        screened = materialize(records.screen(rows, keys=[CODE, LABEL]))
+        fresh = first_arrivals(rows, self.routed())
+        screened = materialize(records.screen(fresh, keys=[CODE, LABEL]))
         # An inner join lets Spark broadcast a small batch, so the institutions are only scanned.
         known = materialize(self._codes.join(screened.select(CODE).distinct(), CODE))
         outcome = F.coalesce(records.REASON, "outcome", F.lit("unknown_institution"))
@@ -75,6 +83,9 @@ class UpdateValidation(UpdateJob):
             lambda: self.quarantine.append(judged.where("outcome != 'accepted'"), batch),
         )
 
+    def routed(self) -> DataFrame:
+        return self.accepted.read().unionByName(self.quarantine.read())
+
 
 class LiveInstitutions(UpdateJob):
     """Keeps in ``institutions`` each code's latest update of its latest label."""
@@ -87,9 +98,12 @@ class LiveInstitutions(UpdateJob):
         table = self.table("institutions", f"{CODE} string, {_SENT}, {texts}")
         self.institutions = KeyedTable(table, [CODE], [LABEL, *_RECENCY])
 
+    def read(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        coded = super().read(reader, landing).where(F.isnotnull(CODE))
+        return coded.select(CODE, *_RECENCY, *self._TEXTS)
+
     def write(self, rows: DataFrame, batch: int) -> None:
-        coded = rows.where(F.isnotnull(CODE))
-        self.institutions.upsert(coded.select(CODE, *_RECENCY, *self._TEXTS), batch)
+        self.institutions.upsert(rows, batch)
 
 
 class LiveTeacherLoad(UpdateJob):
@@ -114,10 +128,12 @@ class LiveTeacherLoad(UpdateJob):
             f"{group}, institutions bigint, {totals}, ratio_estudiantes_por_docente double",
         )
 
+    def read(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        keyed = super().read(reader, landing).dropna(subset=self._RETURN)
+        return to_whole_numbers(keyed.select(CODE, LABEL, *_RECENCY, STUDENTS, TEACHERS), NUMBERS)
+
     def write(self, rows: DataFrame, batch: int) -> None:
-        keyed = rows.dropna(subset=self._RETURN).select(CODE, LABEL, *_RECENCY, STUDENTS, TEACHERS)
-        offered = self.returns.winners(to_whole_numbers(keyed, NUMBERS))
-        offered = materialize(offered.join(self._provinces, CODE))
+        offered = materialize(self.returns.winners(rows).join(self._provinces, CODE))
         challenged = self.returns.read_keys_of(offered)
         winners = self.returns.winners(challenged.unionByName(offered))
 
@@ -138,34 +154,37 @@ class LiveTeacherLoad(UpdateJob):
 
 
 class DailyIntake(UpdateJob):
-    """Counts distinct updates, and the late ones among them, by day of reporting and zone."""
-
-    output_mode = "update"
+    """Counts in ``days`` the distinct updates, and the late ones, by day of reporting and zone."""
 
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 24) -> None:
         super().__init__(spark, folder)
         self._late_after = F.make_dt_interval(hours=F.lit(late_after_hours))
+        self._counted = self.table("counted", "update_id bigint")
         figures = "updates bigint, late_updates bigint, max_delay_seconds bigint"
-        table = self.table("days", f"report_day date, zona string, {figures}, batch bigint")
-        self._days = KeyedTable(table, ["report_day", "zona"], ["batch"])
+        self.days = self.table("days", f"report_day date, zona string, {figures}")
 
     def read(self, reader: DataStreamReader, landing: str) -> DataFrame:
-        delay = F.col("received_at") - F.col("reported_at")
-        seconds = F.greatest(delay.cast("bigint"), F.lit(0))
         reported = super().read(reader, landing).where(F.isnotnull("reported_at"))
-        return (
-            reported.select("update_id", "reported_at", "received_at", "zona")
-            .dropDuplicates(["update_id"])
-            .groupBy(F.col("reported_at").cast("date").alias("report_day"), "zona")
+        return reported.select("update_id", "reported_at", "received_at", "zona")
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        fresh = materialize(first_arrivals(rows, self._counted.read()))
+        delay = F.col("received_at") - F.col("reported_at")
+        entries = fresh.select(
+            F.col("reported_at").cast("date").alias("report_day"),
+            "zona",
+            F.lit(1).alias("updates"),
+            (delay > self._late_after).cast("int").alias("late_updates"),
+            F.greatest(delay.cast("bigint"), F.lit(0)).alias("max_delay_seconds"),
+        )
+        days = (
+            entries.unionByName(self.days.read())
+            .groupBy("report_day", "zona")
             .agg(
-                F.count("*").alias("updates"),
-                F.count_if(delay > self._late_after).alias("late_updates"),
-                F.max(seconds).alias("max_delay_seconds"),
+                *sums(["updates", "late_updates"]),
+                F.max("max_delay_seconds").alias("max_delay_seconds"),
             )
         )
-
-    def write(self, rows: DataFrame, batch: int) -> None:
-        self._days.upsert(materialize(rows).withColumn("batch", F.lit(batch)), batch)
-
-    def days(self) -> DataFrame:
-        return self._days.read().drop("batch")
+        # The counts go first: a replay of this batch must still take its updates for new.
+        self.days.replace(days, batch=batch)
+        self._counted.append(fresh.select("update_id"), batch)

@@ -78,7 +78,7 @@ def test_a_file_restored_in_parts_reads_back_as_one(spark, tmp_path):
     assert len(list(tmp_path.glob("file_id=2/*/part-*"))) == 8
 
     delivery = deliveries.read_files(spark, str(tmp_path), archive.archived_file_id)
-    rows = delivery.rows(numbered=True).orderBy("src_pos")
+    rows = delivery.rows().orderBy("src_pos")
     expected = [(f, *row) for f in (-1, 2, 10) for row in enumerate([*ROWS, HEADER, *ROWS], 1)]
     assert rows_of(rows, "file_id", "row_no", "line_text") == expected
 

@@ -58,8 +58,7 @@ def test_validation_routes_each_update_once(spark, odd_dir, tmp_path, shuffled,
     job = updates.UpdateValidation(spark, str(tmp_path / "job"), institutions)
     run_with_crash(job, shuffled, "accepted")
     assert set(rows_of(job.accepted.read(), "outcome")) == {("accepted",)}
-    routed = job.accepted.read().unionByName(job.quarantine.read())
-    shown = routed.select(
+    shown = job.routed().select(
         "update_id", "outcome", "cod_amie", "anio_lectivo", "total_estudiantes", "total_docentes"
     )
     assert_matches_sql(shown, streams_sql.STREAM_VALIDATE_UPDATES, odd_dir)
@@ -81,7 +80,7 @@ def test_corrections_replace_earlier_figures(spark, odd_dir, tmp_path, shuffled,
 def test_late_updates_revise_earlier_days(spark, odd_dir, tmp_path, shuffled, run_with_crash):
     job = updates.DailyIntake(spark, str(tmp_path / "job"))
     run_with_crash(job, shuffled, "days")
-    assert_matches_sql(job.days(), streams_sql.STREAM_DAILY_INTAKE, odd_dir)
+    assert_matches_sql(job.days.read(), streams_sql.STREAM_DAILY_INTAKE, odd_dir)
 
 
 def test_each_file_is_taken_in_once_however_old(spark, tmp_path, run_with_crash):
