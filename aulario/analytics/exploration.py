@@ -68,7 +68,7 @@ def describe_files(delivery: Delivery) -> DataFrame:
     return _column_evidence(delivery).select(
         "file_id",
         (F.col("index") + 1).alias("position"),
-        F.when(F.col("index") == 0, unmarked).otherwise(F.col("header")).alias("header"),
+        unmarked.alias("header"),
         sum(map(F.col, _TALLIES)).alias("n_rows"),
         F.col("width").alias("n_columns"),
         "n_missing",

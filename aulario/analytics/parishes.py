@@ -129,7 +129,8 @@ def _main_transitions(records: DataFrame, spellings: DataFrame) -> DataFrame:
     )
     whole_name = Window.partitionBy("name")
     is_main = any_of(
-        (F.col(way) > 0) & (2 * F.col(way) >= F.sum(way).over(whole_name)) for way in ("left", "came")
+        (F.col(way) > 0) & (2 * F.col(way) >= F.sum(way).over(whole_name))
+        for way in ("left", "came")
     )
     return (
         transitions.withColumn("schools", F.sum("came").over(whole_name))
@@ -152,7 +153,7 @@ def _same_place(transitions: DataFrame, names: DataFrame) -> DataFrame:
     same_county = F.expr("a.number = b.number OR a.county = b.county OR a.number IS NULL")
     edits = F.greatest(F.lit(1), F.floor(F.length("b.parish") / _LETTERS_PER_EDIT))
     alike = F.levenshtein("a.parish", "b.parish") <= edits
-    # A name is a slip only if most of its schools also used the other, or came from it and went back.
+    # A name is a slip only if most of its schools also used the other, or just passed through.
     misspelled = alike & F.expr("2 * greatest(left, came) > schools")
     detour = F.expr("2 * least(left, came) > schools AND a.first_year = a.last_year")
     slip = (misspelled | detour) & F.expr("a.parish = b.parish OR 4 * a.n_rows <= b.n_rows")

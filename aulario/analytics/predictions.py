@@ -28,7 +28,7 @@ _FULL_WEIGHT_STUDENTS = 300
 
 
 class Scored(NamedTuple):
-    """A model's result for each row, and a small table by which to judge or interpret it."""
+    """A model's result for each row, and a small table by which to assess or interpret it."""
 
     rows: DataFrame
     summary: DataFrame
@@ -80,7 +80,8 @@ def closure_risk(star: Star) -> Scored:
         log_odds = fit_linear_predictor(cells, features, closed, weight, "binomial", ridge=2e-3)
         risk = 1 / (1 + F.exp(-log_odds))
 
-    scored = years.where(F.col(YEAR) == held_out).select(CODE, students, "closed", risk.alias("risk"))
+    tested = years.where(F.col(YEAR) == held_out)
+    scored = tested.select(CODE, students, "closed", risk.alias("risk"))
     return Scored(scored, _closure_quality(scored, base_rate))
 
 

@@ -29,12 +29,13 @@ def sums(columns: Sequence[str]) -> list[Column]:
 def teacher_load(star: Star, label: str = REPORT_LABEL) -> DataFrame:
     """Students per teacher in each province in one school year, the most crowded first."""
     totals = sums([STUDENTS, TEACHERS])
+    ratio = rounded_ratio(F.col(STUDENTS), F.col(TEACHERS))
     return (
         _sums_by_code(star.facts, label, totals)
         .join(star.placed_institutions(), CODE)
         .groupBy(PROVINCE)
         .agg(*totals)
-        .withColumn("ratio_estudiantes_por_docente", rounded_ratio(F.col(STUDENTS), F.col(TEACHERS)))
+        .withColumn("ratio_estudiantes_por_docente", ratio)
         .orderBy(F.desc_nulls_first("ratio_estudiantes_por_docente"))
     )
 

@@ -47,7 +47,9 @@ def with_adjacent_years(yearly: DataFrame) -> DataFrame:
 def province_series(star: Star) -> DataFrame:
     """Each province's institutions and students in every year, and the change from the last."""
     figures = F.struct(F.count("*").alias("institutions"), F.sum("students").alias("students"))
-    reported = materialize(_placed_years(star).groupBy(PROVINCE, YEAR).agg(figures.alias("figures")))
+    reported = materialize(
+        _placed_years(star).groupBy(PROVINCE, YEAR).agg(figures.alias("figures"))
+    )
     first, last = _year_span(reported)
     by_year = F.map_from_entries(F.collect_list(F.struct(YEAR, "figures")))
     grid = (

@@ -47,7 +47,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job in ``aulario.plans``, by name."""
     found = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, job in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
+        module = importlib.import_module(entry.name)
+        for name, job in inspect.getmembers(module, inspect.isfunction):
             returns_rows = job.__annotations__.get("return") == "DataFrame"
             if job.__module__ == entry.name and returns_rows and not name.startswith("_"):
                 found[name] = job
@@ -100,7 +101,8 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job on a data folder."""
-    result = args.job(spark, args.data_dir, **{name: vars(args)[name] for name in _options(args.job)})
+    options = {name: getattr(args, name) for name in _options(args.job)}
+    result = args.job(spark, args.data_dir, **options)
     _show(store(result, args.save) if args.save else result, args)
 
 

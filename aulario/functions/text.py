@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aulario.functions.delimited import latin1_as_bytes
+from aulario.functions.delimited import reread_as_utf8
 
 # Accented capitals of Latin-1, and the plain letter of each.
 _ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝ"
 _PLAIN = "AAAAAACEEEEIIIINOOOOOUUUUY"
 
+# ASCII and the UTF-8 bytes of Latin-1 letters and combining accents. Other valid byte pairs also
+# occur in sound text, such as "Í" before a no-break space.
+_GARBLED = r"\A(?:[\x00-\x7f]|[\xc2\xc3\xcc][\x80-\xbf])*+\z"
+
 
 def repair_encoding(text: Column) -> Column:
     """Undo a UTF-8 text having been read as Latin-1, as in ``CAÃ\\x91AR``. Other text stays."""
-    reread = F.try_validate_utf8(latin1_as_bytes(text))
-    return F.coalesce(F.when(text.rlike(r"\A[\x00-\xff]*+\z"), reread), text)
+    return F.when(text.rlike(_GARBLED), reread_as_utf8(text)).otherwise(text)
 
 
 def folded(name: Column) -> Column:

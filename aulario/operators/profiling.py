@@ -83,7 +83,9 @@ def top_values(rows: DataFrame, k: int) -> DataFrame:
     totals = counts.groupBy("column_name").agg(F.sum("n_rows").alias("total"))
     top = top_per_group(counts, ["column_name"], [F.desc("n_rows"), "value"], k)
     share = (F.col("n_rows") / F.col("total")).alias("share")
-    return top.join(totals, "column_name").select("column_name", "position", "value", "n_rows", share)
+    return top.join(totals, "column_name").select(
+        "column_name", "position", "value", "n_rows", share
+    )
 
 
 def _per_column(

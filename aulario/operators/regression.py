@@ -78,7 +78,9 @@ def period_effects(rows: DataFrame, unit: str, period: str, value: Column) -> Da
         return totals.withColumn("effect", F.lit(None).cast("double"))
 
     share = F.col("n") / F.size("periods")
-    shares = F.transform(F.lit(periods), lambda p: F.array_contains("periods", p).cast("int") * share)
+    shares = F.transform(
+        F.lit(periods), lambda each: F.when(F.array_contains("periods", each), share).otherwise(0.0)
+    )
     equations = patterns.groupBy(period).agg(
         F.sum("n"), F.sum("excess"), Summarizer.sum(array_to_vector(shares))
     )

@@ -1,4 +1,4 @@
-"""Checks of keys, limits and consistency. Each returns what is wrong, and nothing if all is well."""
+"""Checks of keys, limits and consistency. Each returns what is wrong, if anything."""
 
 from __future__ import annotations
 

@@ -146,7 +146,7 @@ split AS (
             || regexp_replace(f, {_QUOTED}, '')) AS fields
     FROM marked),
 files AS (
-    SELECT file_id, mark, fields AS unmarked, [mark || fields[1]] || fields[2:] AS header,
+    SELECT file_id, [mark || fields[1]] || fields[2:] AS header,
         list_transform(header, lambda h: CASE h
             WHEN 'ï»¿Anio_lectivo' THEN 'anio_lectivo'
             WHEN 'AMIE' THEN 'cod_amie'
@@ -172,7 +172,7 @@ typed AS (
     SELECT * REPLACE ({each(_NUMBER_IF_PRESENT, NUMBERS)}),
         {each(f"NOT regexp_full_match(texts.@, {NUMERAL})", NUMBERS, " OR ")} AS has_junk
     FROM texts),
-judged AS (
+screened AS (
     SELECT *, CASE
         WHEN NOT usable THEN 'unusable_file'
         WHEN overlong THEN 'overlong'
@@ -180,5 +180,5 @@ judged AS (
         WHEN cod_amie IS NULL AND NOT is_empty THEN 'missing_code'
         WHEN {OVER_LIMIT} THEN 'over_limit' END AS reason
     FROM typed),
-delivered AS (SELECT * REPLACE ({AS_STORED}) FROM judged WHERE reason IS NULL AND NOT is_empty)
+delivered AS (SELECT * REPLACE ({AS_STORED}) FROM screened WHERE reason IS NULL AND NOT is_empty)
 """

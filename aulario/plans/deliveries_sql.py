@@ -10,7 +10,7 @@ _CELLS = f"""
 {DELIVERY},
 file_columns AS (
     SELECT file_id, usable, len(names)::INT AS n_columns, unnest(names) AS column_name,
-        unnest(header) AS raw_header, unnest(unmarked) AS plain_header,
+        unnest(header) AS raw_header,
         unnest(generate_series(1, len(names)))::INT AS position
     FROM files),
 all_cells AS (
@@ -42,9 +42,10 @@ FROM all_cells WHERE usable GROUP BY column_name
 
 EXPLORE_CSV = f"""
 WITH {_CELLS}
-SELECT file_id, position, plain_header AS header, count(kind) AS n_rows, n_columns,
+SELECT file_id, position, regexp_replace(raw_header, '^ï»¿', '') AS header,
+    count(kind) AS n_rows, n_columns,
     count(*) FILTER (kind = 'missing') AS n_missing, {_INFERRED_TYPE}
-FROM all_cells GROUP BY file_id, position, plain_header, n_columns
+FROM all_cells GROUP BY file_id, position, raw_header, n_columns
 """
 
 CSV_HEADER_AUDIT = f"""
@@ -67,7 +68,7 @@ FROM all_cells GROUP BY ALL
 """
 
 CSV_REJECTED_ROWS = f"""
-WITH {DELIVERY} SELECT file_id, line_no, reason, line_text FROM judged WHERE reason IS NOT NULL
+WITH {DELIVERY} SELECT file_id, line_no, reason, line_text FROM screened WHERE reason IS NOT NULL
 """
 
 CSV_ROUND_TRIP = f"""

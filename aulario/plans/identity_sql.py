@@ -13,7 +13,8 @@ reachable (amie, other) AS (
     SELECT amie, amie FROM identities
     UNION
     SELECT amie, there FROM reachable JOIN links ON other = here),
-schools AS (SELECT amie, min(other) AS school_code, count(*) AS n_codes FROM reachable GROUP BY amie)
+schools AS (
+    SELECT amie, min(other) AS school_code, count(*) AS n_codes FROM reachable GROUP BY amie)
 """
 
 SCHOOL_LINEAGE = f"WITH {_SCHOOLS} SELECT amie AS cod_amie, school_code, n_codes FROM schools"

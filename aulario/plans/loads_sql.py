@@ -50,7 +50,7 @@ verdicts AS (
         WHEN bool_or(reason = 'missing_code') THEN 'missing_code'
         WHEN bool_or(reason = 'over_limit') THEN 'over_limit'
         ELSE 'loaded' END AS status
-    FROM files LEFT JOIN judged USING (file_id) GROUP BY file_id, files.usable)
+    FROM files LEFT JOIN screened USING (file_id) GROUP BY file_id, files.usable)
 SELECT v.file_id, status, count(line_no) AS facts_loaded,
     {total("total_estudiantes")} AS students_loaded
 FROM verdicts v LEFT JOIN delivered d ON v.file_id = d.file_id AND status = 'loaded' GROUP BY ALL

@@ -1,4 +1,4 @@
-"""Keeping the warehouse current. Each job restores the snapshot to a new warehouse and changes that."""
+"""Keeping the warehouse current. Each job changes a writable copy of the snapshot."""
 
 from __future__ import annotations
 

@@ -67,5 +67,6 @@ RECORD_FACT_IDS = f"""
 """
 
 LATEST_RETURNS = f"""
-{_MODEL} SELECT cod_amie, anio_lectivo, src_pos, {ATTRIBUTES}, {LOCATION} FROM clean QUALIFY {LATEST}
+{_MODEL}
+SELECT cod_amie, anio_lectivo, src_pos, {ATTRIBUTES}, {LOCATION} FROM clean QUALIFY {LATEST}
 """

@@ -4,7 +4,8 @@ from aulario.plans.common_sql import RAW_COLUMNS, RAW_NUMBERS, RELEASE
 
 
 def _cells_of(position: int, name: str) -> str:
-    kind, text, number = ("double", "NULL", name) if name in RAW_NUMBERS else ("string", name, "NULL")
+    is_number = name in RAW_NUMBERS
+    kind, text, number = ("double", "NULL", name) if is_number else ("string", name, "NULL")
     return f"""
     SELECT anio_lectivo, '{name}' AS column_name, {position} AS position, '{kind}' AS data_type,
         {text}::VARCHAR AS text, {number}::DOUBLE AS number, {name} IS NULL AS is_missing,

@@ -1,4 +1,4 @@
-"""The streaming jobs, run over the archived campaign in several batches with a stop and a resume."""
+"""The streaming jobs, run over the archived campaign in batches, with a stop and a resume."""
 
 from __future__ import annotations
 

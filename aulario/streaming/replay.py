@@ -13,7 +13,7 @@ from aulario.streaming.base import StreamJob
 
 
 def replay_updates(job: StreamJob, updates: DataFrame, runs: int = 2, batches: int = 2) -> None:
-    """Land the update log in order of arrival, and run ``job`` on it in ``runs`` sittings."""
+    """Land the update log in order of arrival, and run ``job`` in ``runs`` sittings."""
 
     def land(wave: DataFrame, landing: str) -> None:
         wave.write.mode("append").parquet(landing)
@@ -23,7 +23,7 @@ def replay_updates(job: StreamJob, updates: DataFrame, runs: int = 2, batches: i
 
 
 def replay_files(job: StreamJob, lines: DataFrame, runs: int = 2, batches: int = 2) -> None:
-    """Land the archived files in order of delivery, and run ``job`` on them in ``runs`` sittings."""
+    """Land the archived files in order of delivery, and run ``job`` in ``runs`` sittings."""
     _replay(job, lines, F.col("file_id"), restore_files, runs, batches)
 
 

@@ -72,15 +72,15 @@ class UpdateValidation(UpdateJob):
         known = materialize(self._codes.join(screened.select(CODE).distinct(), CODE))
         outcome = F.coalesce(records.REASON, "outcome", F.lit("unknown_institution"))
         numbers = {name: whole_number_or_null(F.col(name)) for name in NUMBERS}
-        judged = (
+        routed = (
             lookup(screened, known, [CODE], "left", spread_by="update_id")
             .withColumns({"outcome": outcome, **numbers})
             .drop(records.REASON)
         )
         together(
             self.spark,
-            lambda: self.accepted.append(judged.where("outcome = 'accepted'"), batch),
-            lambda: self.quarantine.append(judged.where("outcome != 'accepted'"), batch),
+            lambda: self.accepted.append(routed.where("outcome = 'accepted'"), batch),
+            lambda: self.quarantine.append(routed.where("outcome != 'accepted'"), batch),
         )
 
     def routed(self) -> DataFrame:

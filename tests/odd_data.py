@@ -115,7 +115,7 @@ def _release(random: Random) -> list[dict]:
     rows = [_return(random, _NUMBERS) for _ in range(500)]
     rows += random.sample(rows, 30)
     rows += [rows[0] | {"total_estudiantes": 1e8, "total_docentes": 1.9}]
-    rows += [{}, {}, {"cod_canton": nan}, {"jornada": ""}, {"cod_canton": 0.0}, {"cod_canton": -0.0}]
+    rows += [{}, {}, {"jornada": ""}, *[{"cod_canton": value} for value in (nan, 0.0, -0.0)]]
     positions = [-(2**63), 2**63 - 1] + random.sample(range(-(2**61), 2**61), len(rows))
     return [row | {"src_pos": position} for row, position in zip(rows, positions)]
 

@@ -42,7 +42,8 @@ def test_column_cardinalities(spark, data_dir):
 
 
 def test_active_institutions(spark, data_dir):
-    estimates = {r[:2]: r[2:] for r in rows_of(profiles.approx_active_institutions(spark, data_dir))}
+    rows = rows_of(profiles.approx_active_institutions(spark, data_dir))
+    estimates = {row[:2]: row[2:] for row in rows}
     groups = query(
         data_dir,
         """SELECT provincia, anio_lectivo, list(amie) FROM enrollment_raw
@@ -74,11 +75,11 @@ def test_teacher_load_quantiles(spark, data_dir):
 
 
 def test_like_for_like_index_leaves_no_year_with_a_residual(spark, data_dir):
-    result = {year: (n, index) for year, n, index in rows_of(trends.like_for_like_trend(spark, data_dir))}
+    rows = rows_of(trends.like_for_like_trend(spark, data_dir))
+    result = {year: (n, index) for year, n, index in rows}
     residuals = {year: [] for year in result}
-    for years, sums in query(
-        data_dir, f"SELECT list(year), list(students) FROM ({YEARLY}) WHERE students > 0 GROUP BY cod_amie"
-    ):
+    sql = f"SELECT list(year), list(students) FROM ({YEARLY}) WHERE students > 0 GROUP BY cod_amie"
+    for years, sums in query(data_dir, sql):
         deflated = np.log(np.array(sums) / [result[year][1] for year in years])
         for year, residual in zip(years, deflated - deflated.mean()):
             residuals[year].append(residual)
@@ -133,7 +134,8 @@ def test_teacher_estimates_beat_one_ratio_without_seeing_the_answers(spark, medi
     assert errors.test_facts >= 500 and errors.model_error < 0.8 * errors.single_ratio_error
 
     tripled = F.when(F.col(LABEL) == LAST_LABEL, 3).otherwise(1) * F.col(TEACHERS)
-    again = predictions.missing_teachers(star._replace(facts=star.facts.withColumn(TEACHERS, tripled)))
+    altered = star._replace(facts=star.facts.withColumn(TEACHERS, tripled))
+    again = predictions.missing_teachers(altered)
     assert_same_rows(rows_of(again.rows.drop(TEACHERS)), rows_of(scored.rows.drop(TEACHERS)))
 
 
@@ -147,7 +149,8 @@ def test_models_cope_with_little_or_nothing_to_learn_from(spark, small_dir):
     two_years = star.facts.where(F.col(LABEL) >= "2022").withColumns(alike)
     flat = predictions.missing_teachers(star._replace(facts=two_years)).rows
     assert all(estimate == pytest.approx(2) for (estimate,) in rows_of(flat, "estimate"))
-    assert set(rows_of(predictions.closure_risk(star._replace(facts=two_years)).rows, "risk")) == {(0.0,)}
+    scored = predictions.closure_risk(star._replace(facts=two_years)).rows
+    assert set(rows_of(scored, "risk")) == {(0.0,)}
     assert set(rows_of(predictions.peer_segments(two_years).rows, "segment")) == {(0,)}
 
 

@@ -95,7 +95,8 @@ def test_numerals_are_recognized_and_all_convert(spark):
         return F.when(delimited.is_numeral(field), field.cast("double"))
 
     def among_others(field):
-        return F.when(delimited.all_numerals([F.lit("1"), F.lit(None), field]), field.cast("double"))
+        row = [F.lit("1"), F.lit(None), field]
+        return F.when(delimited.all_numerals(row), field.cast("double"))
 
     assert evaluate(spark, alone, fields) == expected
     assert evaluate(spark, among_others, fields) == expected
@@ -116,6 +117,6 @@ def test_only_exactly_spelled_labels_are_regular(spark):
 
 def test_folding_ignores_how_a_name_is_written(spark):
     # Made-up spellings, one of them garbled on purpose.
-    spellings = ["EL CAÑAR", " el  cañar\xa0", "El Cañar", "EL CAÃ\x91AR", "EL-CANAR."]
+    spellings = ["EL CAÑAR", " el  cañar\xa0", "El Can\N{COMBINING TILDE}ar", "EL CAÃ\x91AR", "EL-CANAR."]
     assert set(evaluate(spark, text.folded, spellings)) == {"EL CANAR"}
-    assert evaluate(spark, text.folded, ["東京 2", None]) == ["東京 2", None]
+    assert evaluate(spark, text.folded, ["東京 2", "SÍ\xa0", None]) == ["東京 2", "SI", None]

@@ -123,7 +123,8 @@ def test_a_strict_load_leaves_no_trace_of_refused_files(spark, tmp_path, warehou
     assert_holds_the_sample(load.star)
     found = {Path(file).name: fault for file, fault in rows_of(load.files, "file_id", "fault")}
     assert found == {"sound": None} | {fault: fault for fault in faults}
-    assert_same_rows(rows_of(load.rejected, "line_no", "line_text"), [(4, r) for r in faults.values()])
+    rejected = rows_of(load.rejected, "line_no", "line_text")
+    assert_same_rows(rejected, [(4, row) for row in faults.values()])
 
 
 def test_cleaning_twice_changes_nothing(raw):
@@ -157,7 +158,8 @@ def test_infinite_numbers_break_a_limit_instead_of_failing(spark):
     rows = [row | {"src_pos": 1, "total_estudiantes": -math.inf}, row | {"src_pos": 2}]
     screened = records.screen(frame(spark, rows, RELEASE_SCHEMA))
     assert rows_of(records.accepted(screened), "src_pos") == [(2,)]
-    assert rows_of(limit_violations(screened, records.record_limits(screened.columns), "src_pos")) == [
+    limits = records.record_limits(screened.columns)
+    assert rows_of(limit_violations(screened, limits, "src_pos")) == [
         (1, "total_estudiantes", "range", -math.inf),
         (1, "ratio_est_docente", "precision", -math.inf),
     ]

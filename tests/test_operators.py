@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.operators import columns, components, distributions, joins, numbering, ranking
@@ -80,7 +81,8 @@ def test_salted_lookup_equals_the_plain_join(spark, as_if_large, how, null_safe)
     key = F.expr("CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END")
     rows = spark.range(40_000).withColumn("key", key)
     table = spark.range(500).selectExpr("int(nullif(id, 0)) AS key", "id AS value")
-    plain = joins.join_null_safe(rows, table, ["key"], how) if null_safe else rows.join(table, "key", how)
+    join = joins.join_null_safe if null_safe else DataFrame.join
+    plain = join(rows, table, ["key"], how)
     salted = joins.lookup(rows, table, ["key"], how, spread_by="id", null_safe=null_safe)
     assert Counter(rows_of(salted)) == Counter(rows_of(plain))
 

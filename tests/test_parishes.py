@@ -69,7 +69,8 @@ def test_spellings_reach_their_place_and_moves_join_nothing(places):
 
 def test_a_renamed_parish_has_one_unbroken_series(records, places):
     series = parishes.place_series(records, places).where("place = '9/NUEVA'")
-    assert_same_rows(rows_of(series, "start_year", "students"), [(y, 30) for y in range(2015, 2021)])
+    expected = [(year, 30) for year in range(2015, 2021)]
+    assert_same_rows(rows_of(series, "start_year", "students"), expected)
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])

@@ -33,7 +33,7 @@ def test_lines_keep_their_place_however_files_are_split(spark, configure, tmp_pa
     delivery = deliveries.read_files(spark, str(tmp_path))
     expected = [*enumerate([HEADER, "", *ROWS], start=1), *enumerate(LINES, start=1)]
     assert rows_of(delivery.lines.orderBy("src_pos"), "line_no", "line_text") == expected
-    first_headers = [header[0] for (header,) in rows_of(delivery.files.orderBy("file_id"), "header")]
+    first_headers = [file.header[0] for file in delivery.files.orderBy("file_id").collect()]
     assert first_headers == [BYTE_ORDER_MARK + "Anio_lectivo", "Anio_lectivo"]
 
 
@@ -86,12 +86,12 @@ def test_a_file_restored_in_parts_reads_back_as_one(spark, tmp_path):
 @pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
 def test_mixed_encodings_read_as_python_reads_them(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    files = query(data_dir, "SELECT file_id, list(line_text ORDER BY line_no) FROM csv_lines GROUP BY 1")
+    files = "SELECT file_id, list(line_text ORDER BY line_no) FROM csv_lines GROUP BY file_id"
     expected = []
-    for file_id, lines in files:
+    for file_id, lines in query(data_dir, files):
         encoding = "utf-8" if lines[0].startswith(BYTE_ORDER_MARK) else "latin-1"
         first, *rest = [line.encode("latin-1").decode(encoding, "replace") for line in lines]
-        kept = [first.removeprefix("﻿"), *[line for line in rest if line.strip(" ")]]
+        kept = [first.removeprefix("\N{BOM}"), *[line for line in rest if line.strip(" ")]]
         header, *rows = [next(csv.reader([line], delimiter=";")) for line in kept]
         names = [HEADER_RENAMES.get(name, name.lower()) for name in header]
         if len(set(names)) < len(names) or set(REQUIRED) - set(names):
@@ -121,7 +121,7 @@ def test_exploring_gives_previews_types_and_what_is_left_out(spark, tmp_path):
 
 
 def test_exports_lose_nothing_but_missing_values(spark, tmp_path):
-    letters = 'a;" \\\r\n\x00#﻿😀'
+    letters = 'a;" \\\r\n\x00#\N{BOM}😀'
     texts = ["".join(t) for n in range(5) for t in itertools.product(letters, repeat=n)]
     texts += [*NULL_TOKENS, None, "x" * 100_000]
     numbers = itertools.cycle([0.1, -0.0, 5e-324, 1e308, math.inf, -math.inf, math.nan, None])

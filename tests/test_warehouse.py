@@ -91,8 +91,8 @@ def test_a_version_file_is_never_overwritten(spark, tmp_path):
 
 def test_catalog_tables_append_by_name_and_answer_sql(spark, tmp_path):
     warehouse = CatalogWarehouse(spark, "by_name", str(tmp_path / "it's here"))
-    rows = frame(spark, [(5, 100, 1)], "total_docentes int, total_estudiantes int, id_matricula int")
-    warehouse.append(FACTS, rows)
+    schema = "total_docentes int, total_estudiantes int, id_matricula int"
+    warehouse.append(FACTS, frame(spark, [(5, 100, 1)], schema))
     answer = spark.sql("SELECT total_estudiantes, total_docentes FROM by_name.fact_matricula")
     assert rows_of(answer) == [(100, 5)]
 
@@ -109,8 +109,9 @@ def test_connections_need_their_settings_and_hide_the_password():
 
 
 def test_text_and_nulls_reach_the_database_unchanged(spark, database):
-    values = [("😀" * 255, "A"), (None, "A "), ("", "ñ"), ("x\n'\"", "a")]
-    database.append(INSTITUTIONS, frame(spark, values, "nombre_institucion string, cod_amie string"))
+    values = [("😀" * 255, "A"), (None, "A "), (None, "A  "), ("", "ñ"), ("x\n'\"", "a")]
+    rows = frame(spark, values, "nombre_institucion string, cod_amie string")
+    database.append(INSTITUTIONS, rows)
     assert_same_rows(rows_of(database.read(INSTITUTIONS), "nombre_institucion", CODE), values)
 
 
@@ -152,15 +153,16 @@ def test_new_years_bring_their_parents_and_rewrite_nothing(restored, release):
 
 @pytest.mark.parametrize("label", ["2022-2023 Inicio", "2023-2024 inicio"])
 def test_replacing_a_year_touches_no_other(restored, release, label):
-    others = rows_of(restored.read(FACTS).where(~F.col(LABEL).eqNullSafe(label)))
+    is_replaced = F.col(LABEL).eqNullSafe(label)
+    others = rows_of(restored.read(FACTS).where(~is_replaced))
     folders = set(restored.tables[FACTS].folders())
     merges.replace_year(restored, release, label)
     assert len(folders - set(restored.tables[FACTS].folders())) == 1
 
-    once = rows_of(restored.facts_of(label).drop(FACT_ID))
-    assert len(once) == release.where(F.col(LABEL) == label).count() > 0
+    once = rows_of(restored.read(FACTS).where(is_replaced).drop(FACT_ID))
+    assert len(once) == release.where(is_replaced).count() > 0
     merges.replace_year(restored, release, label)
-    assert_same_rows(rows_of(restored.facts_of(label).drop(FACT_ID)), once)
+    assert_same_rows(rows_of(restored.read(FACTS).where(is_replaced).drop(FACT_ID)), once)
 
     merges.replace_year(restored, release.where("false"), label)
     assert_same_rows(rows_of(restored.read(FACTS)), others)
