@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulario.functions.delimited import is_integer, is_numeral, null_if_missing
+from aulario.functions import delimited
 from aulario.operators.columns import with_computed_once
 from aulario.operators.ranking import top_per_group
 from aulario.schema import BYTE_ORDER_MARK, KNOWN, OPTIONAL
-from aulario.sources.deliveries import Delivery
+from aulario.sources.deliveries import Delivery, split_lines, with_picked
 
 _TALLIES = ("n_missing", "n_integer", "n_float", "n_text")
 
@@ -52,14 +52,15 @@ def left_out(delivery: Delivery) -> DataFrame:
     files = delivery.files.where(~F.col("usable")).select(
         "file_id", F.col("header_line_no").alias("line_no"), F.lit("unusable_file").alias("reason")
     )
-    rows = delivery.rows().where(F.col("usable") & F.col("overlong"))
+    rows = delivery.usable().data_lines().where(_is_overlong())
     return files.unionByName(rows.select("file_id", "line_no", F.lit("overlong").alias("reason")))
 
 
 def preview(delivery: Delivery, n: int = 5) -> DataFrame:
     """The fields of each file's first ``n`` rows."""
-    rows = delivery.rows().where(~F.col("overlong")).select("file_id", "line_no", "fields")
-    return top_per_group(rows, ["file_id"], ["line_no"], n)
+    lines = delivery.data_lines().where(~_is_overlong())
+    first = top_per_group(lines, ["file_id"], ["line_no"], n)
+    return split_lines(first).select("file_id", "position", "line_no", "fields")
 
 
 def describe_files(delivery: Delivery) -> DataFrame:
@@ -104,11 +105,9 @@ def typed_rows(delivery: Delivery, schema: DataFrame) -> DataFrame:
         .otherwise("double")
     )
     types = dict(sorted(schema.select("column_name", spark_type).collect()))
-    values = [
-        F.get("picked", index).try_cast(kind).alias(name)
-        for index, (name, kind) in enumerate(types.items())
-    ]
-    rows = delivery.usable().rows(pick=list(types)).where(~F.col("overlong"))
+    picks = {f"text_{index}": index for index in range(len(types))}
+    rows = with_picked(delivery.usable().rows(list(types)).where(~F.col("overlong")), picks)
+    values = [F.col(text).try_cast(types[name]).alias(name) for text, name in zip(picks, types)]
     return rows.select("file_id", "line_no", *([F.struct(*values).alias("row")] if values else []))
 
 
@@ -118,11 +117,12 @@ def _column_evidence(delivery: Delivery) -> DataFrame:
         delivery.rows()
         .where(~F.col("overlong"))
         .withColumn("index", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
-        .select("file_id", "index", null_if_missing(F.get("fields", "index")).alias("field"))
+        .withColumn("field", delimited.null_if_missing(F.get("fields", "index")))
     )
     field, number = F.col("field"), F.col("number")
-    cells = with_computed_once(cells, {"number": F.when(is_numeral(field), field.cast("double"))})
-    n_integer = F.count_if(number.isNotNull() & is_integer(field))
+    value = F.when(delimited.is_numeral(field), field.cast("double"))
+    cells = with_computed_once(cells, {"number": value})
+    n_integer = F.count_if(number.isNotNull() & ~delimited.has_point_or_exponent(field))
     tallies = cells.groupBy("file_id", "index").agg(
         (F.count("*") - F.count(field)).alias("n_missing"),
         n_integer.alias("n_integer"),
@@ -137,6 +137,10 @@ def _column_evidence(delivery: Delivery) -> DataFrame:
     return columns.join(tallies, ["file_id", "index"], "left").fillna(0, list(_TALLIES))
 
 
+def _is_overlong() -> Column:
+    return delimited.is_overlong_line(F.col("line_text"), F.col("width"))
+
+
 def _inferred_type() -> Column:
     """Any text makes a column text, and a missing value makes whole numbers floats."""
     return (

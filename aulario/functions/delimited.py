@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,10 +33,8 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf';((?:"{_QUOTED_TEXT}"?)?[^;]*+)'
-_OPENING_QUOTE = rf'\A"({_QUOTED_TEXT})"?'
-_INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
+# A separator, the quoted part of the field if it opens with a quote, and the plain rest.
+_FIELD = r';(?:"((?:[^"]++|"")*+)"?)?([^;]*+)'
 _NUMERAL = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 
 
@@ -46,10 +45,10 @@ def split_fields(line: Column) -> Column:
     unclosed one ends with the line. ``from_csv`` can't serve here, because it needs the number of
     fields beforehand and the lines of one scan come from files of different widths.
     """
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(
-        F.split(line, ";")
-    )
+    # No line holds a line feed, so it can mark where each field, and then its plain rest, begins.
+    marked = F.regexp_replace(F.concat(F.lit(";"), line), _FIELD, "\n;$1\n>$2")
+    unquoted = F.regexp_replace(marked, r'\n>([^\n]*+)|"(")|\A\n;', "$1$2")
+    return F.when(line.contains('"'), F.split(unquoted, "\n;")).otherwise(F.split(line, ";"))
 
 
 def is_blank(line: Column) -> Column:
@@ -61,13 +60,13 @@ def without_carriage_return(line: Column) -> Column:
 
 
 def null_if_missing(field: Column) -> Column:
-    return F.when(~field.isin(*NULL_TOKENS), field)
+    return F.when(~field.isin(*_null_tokens()), field)
 
 
 def all_missing(fields: Column) -> Column:
     """Whether an array has only missing fields. Nearly always its first field settles that."""
-    values = F.array_except(fields, F.lit(list(NULL_TOKENS)))
-    return F.get(fields, 0).isin(*NULL_TOKENS) & (F.size(values) == 0)
+    values = F.array_except(fields, F.array(*_null_tokens()))
+    return F.get(fields, 0).isin(*_null_tokens()) & (F.size(values) == 0)
 
 
 def is_overlong(fields: Column, width: Column) -> Column:
@@ -78,12 +77,20 @@ def is_overlong(fields: Column, width: Column) -> Column:
     )
 
 
-def is_integer(field: Column) -> Column:
-    return field.rlike(_INTEGER)
+def is_overlong_line(line: Column, width: Column) -> Column:
+    """``is_overlong`` for a line, which is split only if it has enough separators for that."""
+    head = F.call_function("substring_index", line, F.lit(";"), width)
+    has_enough = F.octet_length(head) < F.octet_length(line)
+    return has_enough & is_overlong(split_fields(line), width)
 
 
 def is_numeral(field: Column) -> Column:
-    return field.rlike(rf"\A{_NUMERAL}\z")
+    """Every numeral sorts before a colon, which rules out most text without a match."""
+    return (field < ":") & field.rlike(rf"\A{_NUMERAL}\z")
+
+
+def has_point_or_exponent(numeral: Column) -> Column:
+    return numeral.contains(".") | numeral.contains("e") | numeral.contains("E")
 
 
 def all_numerals(fields: Iterable[Column]) -> Column:
@@ -106,12 +113,7 @@ def reread_as_utf8(text: Column) -> Column:
     return F.make_valid_utf8(latin1_as_bytes(text))
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _OPENING_QUOTE, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_replace(field, _OPENING_QUOTE, "")
-    is_just_wrapped = F.locate('"', field, 2) == F.length(field)
-    return (
-        F.when(~field.startswith('"'), field)
-        .when(is_just_wrapped, F.substring(field, 2, F.length(field) - 2))
-        .otherwise(F.concat(inside, after))
-    )
+@cache
+def _null_tokens() -> tuple[Column, ...]:
+    """Kept, because making a literal is a call into the JVM and every field needs all of them."""
+    return tuple(map(F.lit, NULL_TOKENS))

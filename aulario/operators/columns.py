@@ -119,10 +119,11 @@ def to_whole_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns that later filters will read.
+    """Add costly columns through a generator that yields exactly one row.
 
-    Catalyst pushes a filter through ``withColumns`` by copying the expression into every place
-    where the filter uses it. It doesn't push through a generator, and this one yields one row.
+    After ``withColumns``, Catalyst would copy each expression into every place where a later
+    filter uses it, and fuse it all into one method that may be too large for the JVM to compile.
+    A generator is evaluated once, in a method of its own.
     """
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
     return rows.select("*", F.inline(F.array(values)))

@@ -44,14 +44,16 @@ def fit_linear_predictor(
 ) -> Column:
     """Fit a generalized linear model, and return its linear predictor as a plain expression."""
     features = [feature.cast("double") for feature in features]
+    # Spark starts a binomial fit nearer to 0 and 1 the heavier a row is, and diverges from there
+    # once weights are large counts. Scaling them changes the start and not the solution.
+    heaviest = rows.agg(F.max(weight)).first()[0]
     examples = rows.select(
         array_to_vector(F.array(*features)).alias("features"),
         target.cast("double").alias("label"),
-        weight.cast("double").alias("weight"),
-    )
-    model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=ridge).fit(
-        examples
+        (weight / heaviest).alias("weight"),
     )
+    learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=ridge)
+    model = learner.fit(examples)
     terms = (feature * float(slope) for feature, slope in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))
 

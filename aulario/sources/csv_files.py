@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from aulario.functions.delimited import LATIN_1, is_overlong, null_if_missing, split_fields
+from aulario.functions.delimited import LATIN_1, is_overlong_line, null_if_missing
 from aulario.operators.columns import column, nans_to_null
 from aulario.operators.numbering import number_rows
 from aulario.schema import POSITION
@@ -63,7 +63,7 @@ def read_csv_release(
     placed = scanned.select("*", *[F.expr(value).alias(name) for name, value in _PLACE.items()])
     rows = number_rows(placed, list(_PLACE), POSITION).drop(*_PLACE)
 
-    overlong = is_overlong(split_fields(F.col(_UNEVEN_LINE)), F.lit(len(headers)))
+    overlong = is_overlong_line(F.translate(_UNEVEN_LINE, "\n", " "), F.lit(len(headers)))
     offender = rows.select(_UNEVEN_LINE).where(overlong).first()
     if offender:
         raise ValueError(f"A row has more than {len(headers)} fields: {offender[0]}")

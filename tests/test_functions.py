@@ -117,6 +117,7 @@ def test_only_exactly_spelled_labels_are_regular(spark):
 
 def test_folding_ignores_how_a_name_is_written(spark):
     # Made-up spellings, one of them garbled on purpose.
-    spellings = ["EL CAÑAR", " el  cañar\xa0", "El Can\N{COMBINING TILDE}ar", "EL CAÃ\x91AR", "EL-CANAR."]
+    decomposed = "El Can\N{COMBINING TILDE}ar"
+    spellings = ["EL CAÑAR", " el  cañar\xa0", decomposed, "EL CAÃ\x91AR", "EL-CANAR."]
     assert set(evaluate(spark, text.folded, spellings)) == {"EL CANAR"}
     assert evaluate(spark, text.folded, ["東京 2", "SÍ\xa0", None]) == ["東京 2", "SI", None]

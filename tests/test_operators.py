@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.operators import columns, components, distributions, joins, numbering, ranking
-from aulario.operators.regression import period_effects
+from aulario.operators.regression import fit_linear_predictor, period_effects
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 
@@ -178,6 +178,14 @@ def test_components_of_long_chains_and_stars_take_few_passes(spark, monkeypatch)
     assert len(passes) <= 2 * math.log2(1000) + 4
 
 
+def test_a_logistic_fit_converges_on_cells_of_billions_of_rows(spark):
+    chances = {x: 1 / (1 + math.exp(1 + 0.4 * x)) for x in range(8)}
+    cells = [(x, y, 1e10 * (p if y else 1 - p)) for x, p in chances.items() for y in (0, 1)]
+    rows = frame(spark, cells, "x int, y int, n double")
+    log_odds = fit_linear_predictor(rows, [F.col("x")], F.col("y"), F.col("n"), "binomial", 0.0)
+    assert all(got == pytest.approx(-1 - 0.4 * x) for x, got in rows_of(rows.select("x", log_odds)))
+
+
 def test_period_effects_equal_least_squares_with_dummies(spark):
     random = Random(3)
     linked = [(u, p, random.random()) for u in range(25) for p in range(6) if random.random() < 0.5]
