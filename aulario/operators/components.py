@@ -1,20 +1,22 @@
 """Connected components of a graph, by repeated contraction.
 
-In each pass every node joins the lowest-ranked node among itself and its neighbours, and the
-edges are rewritten between those heads. Ranks alternate between the nodes' own order, which folds
-up stars at once, and a fresh hash, which shrinks any graph by a constant factor in expectation
-(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). So a chain of n
-nodes takes O(log n) passes, each on a smaller graph than the last.
+In each pass every node joins the highest-ranked node among itself and its neighbours, and the
+edges are rewritten between those heads. Ranking by a fresh hash shrinks any graph by a constant
+factor in expectation (Bögeholz, Brand and Todor, "In-database connected component analysis",
+2020), so n nodes take O(log n) passes, each on a smaller graph than the last. Most passes rank by
+degree first, which lets a hub take in all its neighbours at once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.operators.joins import lookup
 from aulario.scratch import materialize
 
+_HASH_ONLY_EVERY = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, one of its members, for each node that has a neighbour.
@@ -22,17 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two non-null columns of the same type.
     """
     edges = materialize(_undirected(edges.toDF("a", "b")))
-    passes: list[DataFrame] = []
+    members, pass_no = edges.toDF("node", "head"), 0
     while not edges.isEmpty():
-        heads = materialize(_heads(edges, len(passes)))
-        passes.append(heads)
+        heads = materialize(_heads(edges, pass_no))
+        members = _to_heads(members, "head", "node", heads) if pass_no else heads
         half_moved = _to_heads(edges, "a", "b", heads)
         edges = materialize(_undirected(_to_heads(half_moved, "b", "a", heads)))
-
-    final = passes.pop() if passes else edges.toDF("node", "head")
-    for heads in reversed(passes):
-        final = materialize(_to_heads(heads, "head", "node", final))
-    return final.select("node", F.col("head").alias("component"))
+        pass_no += 1
+    return materialize(members.select("node", F.col("head").alias("component")))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -41,13 +40,16 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _heads(edges: DataFrame, pass_no: int) -> DataFrame:
-    def ranked(name: str) -> Column:
-        rank = F.xxhash64(F.lit(pass_no), name) if pass_no % 2 else F.lit(0)
-        return F.struct(rank.alias("rank"), F.col(name).alias("node"))
-
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    lowest = F.least(F.min(ranked("neighbour")), ranked("node"))
-    return both_ways.groupBy("node").agg(lowest["node"].alias("head"))
+    degree = F.count("*") if (pass_no + 1) % _HASH_ONLY_EVERY else F.lit(0)
+    rank = F.struct(degree, F.xxhash64(F.lit(pass_no), "neighbour"), "neighbour")
+    ranks = both_ways.groupBy("neighbour").agg(rank.alias("rank"))
+    candidates = lookup(both_ways, ranks, ["neighbour"], spread_by="node").drop("neighbour")
+    return (
+        candidates.unionByName(ranks.withColumnRenamed("neighbour", "node"))
+        .groupBy("node")
+        .agg(F.max("rank")["neighbour"].alias("head"))
+    )
 
 
 def _to_heads(pairs: DataFrame, moved: str, other: str, heads: DataFrame) -> DataFrame:

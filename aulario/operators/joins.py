@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.operators.columns import all_of
+from aulario.session import shuffle_partitions
 
 _SALT = "_salt"
 _PROBE_FRACTION = 0.01
@@ -61,7 +62,7 @@ def _salt_hot_keys(
     A probe of the rows only decides which keys are split; every row is joined either way. A key
     that the bounded list leaves out holds under a thousandth of the rows.
     """
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * shuffle_partitions(rows.sparkSession)
     # Hashed as text, so that equal keys of different integer widths are hot on both sides.
     fingerprint = F.xxhash64(*[F.col(key).cast("string") for key in keys])
     frequent = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aulario.operators.joins import join_null_safe
 from aulario.scratch import materialize, store
+from aulario.session import shuffle_partitions
 
 SORT_KEY = "sort_key"
 
@@ -32,7 +33,7 @@ def number_rows(
     later. Its number is then its index in its partition plus the sizes of the partitions before.
     Given a ``folder``, the sorted files are kept there, with an ascending ``sort_key`` column.
     """
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _MOST_PARTITIONS:
+    if shuffle_partitions(rows.sparkSession) <= _MOST_PARTITIONS:
         ordered = rows.orderBy(*order)
     else:
         ordered = rows.repartitionByRange(_MOST_PARTITIONS, *order).sortWithinPartitions(*order)

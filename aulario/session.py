@@ -24,3 +24,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """A session on this machine, with one shuffle partition for each core."""
     local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     return build_session({**local, **(settings or {})})
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with, before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
