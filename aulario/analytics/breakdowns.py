@@ -62,13 +62,8 @@ def teacher_load_rollup(star: Star) -> DataFrame:
 
 def overcrowded_schools(star: Star, k: int = 10) -> DataFrame:
     """Each province's ``k`` institutions with the most students per teacher in the latest year."""
-    latest = star.facts.where(F.col(LABEL) == latest_regular_label(star.facts))
-    staffed = (
-        _placed_totals(star._replace(facts=latest))
-        .withColumnsRenamed({STUDENTS: "students", TEACHERS: "teachers"})
-        .where(F.col("teachers") > 0)
-        .withColumn("ratio", F.col("students") / F.col("teachers"))
-    )
+    staffed = _staffed(star, latest_regular_label(star.facts))
+    staffed = staffed.withColumn("ratio", F.col("students") / F.col("teachers"))
     provinces = staffed.groupBy(PROVINCE).agg(
         (F.sum("students") / F.sum("teachers")).alias("province_ratio")
     )
@@ -78,6 +73,26 @@ def overcrowded_schools(star: Star, k: int = 10) -> DataFrame:
     )
 
 
+def teacher_shortfall(star: Star, label: str, target: int) -> DataFrame:
+    """The teachers that each province's schools lack, or could spare, at ``target`` students each.
+
+    Schools without teachers are left out, since that mostly means that none were reported.
+    """
+    lacking = F.ceil(F.col("students") / target) - F.col("teachers")
+    return (
+        _staffed(star, label)
+        .where(F.col("students") > 0)
+        .groupBy(PROVINCE)
+        .agg(
+            F.count("*").alias("institutions"),
+            F.count_if(lacking > 0).alias("over_target"),
+            sum_or_zero(F.when(lacking > 0, F.col("students"))).alias("students_affected"),
+            sum_or_zero(F.when(lacking > 0, lacking)).alias("teachers_needed"),
+            sum_or_zero(F.when(lacking < 0, -lacking)).alias("teachers_to_spare"),
+        )
+    )
+
+
 def teacher_load_percentiles(star: Star) -> DataFrame:
     """Exact percentiles of the institutions' students per teacher by label, funding and area."""
     loads = (
@@ -147,5 +162,14 @@ def enrollment_concentration(star: Star) -> DataFrame:
     return spread.withColumnsRenamed({"n": "institutions", "total": "students"})
 
 
+def _staffed(star: Star, label: str | None) -> DataFrame:
+    """The placed institutions that have teachers under ``label``."""
+    return (
+        _placed_totals(star._replace(facts=star.facts.where(F.col(LABEL) == label)))
+        .withColumnsRenamed({STUDENTS: "students", TEACHERS: "teachers"})
+        .where(F.col("teachers") > 0)
+    )
+
+
 def _placed_totals(star: Star) -> DataFrame:
     return label_totals(star.facts).join(star.placed_institutions(), CODE)

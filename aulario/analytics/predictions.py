@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from aulario.analytics.breakdowns import label_totals, latest_regular_label
 from aulario.analytics.reports import REPORT_LABEL
 from aulario.analytics.trends import with_adjacent_years, yearly_students
+from aulario.functions.numbers import rounded_ratio
 from aulario.model.star import Star
 from aulario.operators.distributions import area_under_roc
 from aulario.operators.joins import lookup
 from aulario.operators.regression import category_indicators, fit_linear_predictor
-from aulario.schema import CATEGORIES, CODE, FACT_ID, LABEL, STUDENTS, TEACHERS, YEAR
+from aulario.schema import CATEGORIES, CODE, FACT_ID, LABEL, PROVINCE, STUDENTS, TEACHERS, YEAR
 from aulario.scratch import materialize
 
 # School sizes, in students, at which the staffing curve may bend.
@@ -129,6 +130,24 @@ def missing_teachers(star: Star) -> Scored:
     return Scored(estimated, errors)
 
 
+def adjusted_teacher_load(star: Star, estimates: DataFrame, label: str = REPORT_LABEL) -> DataFrame:
+    """The teacher-load report as published, and with the ``missing_teachers`` estimates added."""
+    guesses = estimates.where("role = 'missing'").select(FACT_ID, "estimate")
+    filled = F.coalesce(F.round("estimate").cast("bigint"), TEACHERS)
+    facts = star.facts.where(F.col(LABEL) == label).join(guesses, FACT_ID, "left")
+    return (
+        lookup(facts, star.placed_institutions(), [CODE], spread_by=FACT_ID)
+        .groupBy(PROVINCE)
+        .agg(
+            F.count("estimate").alias("facts_estimated"),
+            F.sum(TEACHERS).alias("reported_teachers"),
+            F.sum(filled).alias("adjusted_teachers"),
+            rounded_ratio(F.sum(STUDENTS), F.sum(TEACHERS)).alias("reported_ratio"),
+            rounded_ratio(F.sum(STUDENTS), F.sum(filled)).alias("adjusted_ratio"),
+        )
+    )
+
+
 def peer_segments(facts: DataFrame, label: str = REPORT_LABEL, k: int = 6) -> Scored:
     """Institutions in ``k`` groups by k-means on standardized size, load and share of women.
 

@@ -11,6 +11,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from aulario import plans
@@ -20,7 +21,7 @@ from aulario.session import build_session
 from aulario.sources.csv_files import read_csv_release
 from aulario.sources.deliveries import read_files
 from aulario.streaming.files import FileIngest
-from aulario.warehouse import inventory, loading
+from aulario.warehouse import inventory, loading, merges
 from aulario.warehouse.database import Connection, DatabaseWarehouse
 from aulario.warehouse.stores import ParquetWarehouse, Warehouse
 
@@ -37,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("aulario").setLevel(logging.INFO)
     try:
         args.command(build_session(), args)
-    except ValueError as refusal:
+    except (ValueError, AnalysisException) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0
@@ -70,9 +71,22 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(inventory.row_counts(rows_stored=warehouse.star()), args)
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a Parquet warehouse up to date: its institutions, new years and any revised ones."""
+    warehouse = _existing_folder(spark, args.warehouse)
+    delivery = read_files(spark, args.input, detect_utf8=args.detect_utf8)
+    audit_dir = output_folder(spark, args.audit, "audit")
+    records = loading.admit_files(delivery, audit_dir, args.strict).records
+    merges.upsert_institutions(warehouse, records)
+    for label in args.replace_year:
+        merges.replace_year(warehouse, records, label)
+    merges.append_new_years(warehouse, records)
+    _show(inventory.row_counts(rows_stored=warehouse.star()), args)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish and print the teacher-load, gender-share and trend reports."""
-    star = _open_warehouse(spark, args.warehouse).star()
+    star = _open_warehouse(spark, args.warehouse, must_exist=True).star()
     folder = output_folder(spark, args.output, "reports")
     for report in reports.publish(star, folder, args.label, args.province, args.start).values():
         _show(report, args)
@@ -80,7 +94,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Query dim_ubicacion, dim_institucion and fact_matricula in Spark SQL."""
-    _open_warehouse(spark, args.warehouse).register_views()
+    _open_warehouse(spark, args.warehouse, must_exist=True).register_views()
     _show(spark.sql(args.query), args)
 
 
@@ -116,15 +130,20 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=function)
         return subparser
 
-    load, explore = command(_load), command(_explore)
-    for reader in (load, explore):
+    explore, load, merge = command(_explore), command(_load), command(_merge)
+    for reader in (explore, load, merge):
         reader.add_argument("input", help=_INPUT_HELP)
         reader.add_argument(
             "--detect-utf8", action="store_true", help="read files with a byte-order mark as UTF-8"
         )
+    for writer in (load, merge):
+        writer.add_argument("--audit", help="a new folder for what is set aside")
+        writer.add_argument("--strict", action="store_true", help="let one bad row refuse its file")
+    merge.add_argument("warehouse", help="the folder of an earlier load")
+    merge.add_argument(
+        "--replace-year", action="append", default=[], metavar="LABEL", help="reload this year too"
+    )
     load.add_argument("warehouse", help=_WAREHOUSE_HELP)
-    load.add_argument("--audit", help="a new folder for what is set aside")
-    load.add_argument("--strict", action="store_true", help="let one bad row refuse its file")
     load.add_argument("--resume", action="store_true", help="finish a load that was stopped")
     load.add_argument(
         "--multiline", action="store_true", help="allow quoted line breaks; all headers must agree"
@@ -168,9 +187,9 @@ def _options(job: Callable) -> dict[str, object]:
     }
 
 
-def _open_warehouse(spark: SparkSession, target: str) -> Warehouse:
+def _open_warehouse(spark: SparkSession, target: str, must_exist: bool = False) -> Warehouse:
     if target != "postgres":
-        return ParquetWarehouse(spark, target)
+        return _existing_folder(spark, target) if must_exist else ParquetWarehouse(spark, target)
     optional = {name: os.getenv(f"DB_{name.upper()}") for name in ("user", "host", "port")}
     connection = Connection.postgres(
         os.getenv("DB_NAME"),
@@ -180,5 +199,12 @@ def _open_warehouse(spark: SparkSession, target: str) -> Warehouse:
     return DatabaseWarehouse(spark, connection)
 
 
+def _existing_folder(spark: SparkSession, path: str) -> ParquetWarehouse:
+    warehouse = ParquetWarehouse(spark, path)
+    if not warehouse.exists():
+        raise ValueError(f"There is no warehouse in {path}")
+    return warehouse
+
+
 def _show(rows: DataFrame, args: argparse.Namespace) -> None:
     rows.show(args.rows, truncate=False)

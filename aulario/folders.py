@@ -23,6 +23,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:
@@ -32,13 +35,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. Fails if the name is taken."""
-        draft, final = self._entry(f".{uuid.uuid4().hex}"), self._entry(name)
+        draft = self._entry(f".{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        if self.has(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
     def create_temporary(self, purpose: str) -> str:

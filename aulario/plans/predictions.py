@@ -1,4 +1,4 @@
-"""Jobs that fit a model. Each returns its rows and stores the model's summary in ``output_dir``."""
+"""Jobs that fit a model. Those with an ``output_dir`` store the model's summary there."""
 
 from __future__ import annotations
 
@@ -26,6 +26,14 @@ def estimate_missing_teachers(
     return scored.rows
 
 
+def adjusted_teacher_load(
+    spark: SparkSession, data_dir: str, label: str = REPORT_LABEL
+) -> DataFrame:
+    """How much of each province's teacher load is only due to teachers that weren't reported."""
+    star = read_snapshot(spark, data_dir)
+    return predictions.adjusted_teacher_load(star, predictions.missing_teachers(star).rows, label)
+
+
 def school_segments(
     spark: SparkSession,
     data_dir: str,

@@ -54,6 +54,13 @@ def overcrowded_schools(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return breakdowns.overcrowded_schools(read_snapshot(spark, data_dir), k)
 
 
+def teacher_shortfall(
+    spark: SparkSession, data_dir: str, label: str = REPORT_LABEL, target: int = 25
+) -> DataFrame:
+    """How many teachers each province needs so that no school is above a target load."""
+    return breakdowns.teacher_shortfall(read_snapshot(spark, data_dir), label, target)
+
+
 def teacher_load_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How students per teacher spread across institutions, which a ratio of sums hides."""
     return breakdowns.teacher_load_percentiles(read_snapshot(spark, data_dir))

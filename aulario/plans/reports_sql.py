@@ -69,6 +69,19 @@ SELECT provincia,
 FROM staffed WINDOW province AS (PARTITION BY provincia) QUALIFY position <= 10
 """
 
+TEACHER_SHORTFALL = f"""
+WITH staffed AS (
+    SELECT provincia, cod_amie, {_STUDENTS} AS students, {_TEACHERS} AS teachers
+    FROM {SNOWFLAKE} WHERE anio_lectivo = '2023-2024 Inicio'
+    GROUP BY ALL HAVING students > 0 AND teachers > 0)
+SELECT provincia, count(*) AS institutions,
+    count(*) FILTER (students > 25 * teachers) AS over_target,
+    {total("if(students > 25 * teachers, students, 0)")} AS students_affected,
+    {total("greatest((students + 24) // 25 - teachers, 0)")} AS teachers_needed,
+    {total("greatest(teachers - (students + 24) // 25, 0)")} AS teachers_to_spare
+FROM staffed GROUP BY provincia
+"""
+
 TEACHER_LOAD_PERCENTILES = f"""
 WITH loads AS (
     SELECT anio_lectivo, sostenimiento, area, cod_amie, {_STUDENTS} / {_TEACHERS} AS ratio

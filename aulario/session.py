@@ -9,8 +9,11 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of every Column triples the time spent building wide plans.
+    # Wide plans are slow to build if every Column records its call site, and to print in full.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # One load generates more classes than the default of 100, so a stream would recompile them all.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -22,7 +25,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, with one shuffle partition for each core."""
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        # Local files are cheap to open, so even those of a few megabytes are worth splitting.
+        "spark.sql.files.openCostInBytes": "1m",
+    }
     return build_session({**local, **(settings or {})})
 
 

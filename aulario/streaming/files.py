@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from aulario.concurrency import together
 from aulario.model import intake, records
 from aulario.schema import CODE, KNOWN, LABEL, NUMBERS, STUDENTS, TEACHERS
 from aulario.scratch import materialize
@@ -32,8 +33,12 @@ class FileIngest(StreamJob):
 
     def write(self, rows: DataFrame, batch: int) -> None:
         screened = materialize(intake.screen_delivery(from_scan(rows)))
-        self.records.append(records.accepted(screened).select("file_id", "line_no", *KNOWN), batch)
-        self.quarantine.append(intake.rejected_lines(screened), batch)
+        loadable = records.accepted(screened).select("file_id", "line_no", *KNOWN)
+        together(
+            self.spark,
+            lambda: self.records.append(loadable, batch),
+            lambda: self.quarantine.append(intake.rejected_lines(screened), batch),
+        )
 
     def summary(self, file_id: FileId | None = None) -> DataFrame:
         """What has been taken in under each label. ``file_id`` counts a file's parts as one."""

@@ -45,11 +45,13 @@ _RETURN = [CODE, LABEL]
 def restore_snapshot(
     warehouse: ParquetWarehouse, snapshot: Star, tables: Collection[Table] = TABLES
 ) -> None:
-    """Make ``tables`` hold exactly the snapshot's rows, deriving the ratio that it lacks."""
+    """Fill ``tables`` of a new warehouse from a snapshot, deriving the ratio that it lacks."""
+    if warehouse.exists():
+        raise ValueError("A snapshot can only be restored to a new warehouse")
     facts = star.with_ratio(snapshot.facts)
     facts = facts.withColumn(RATIO, F.col(RATIO).try_cast(FACTS.columns[RATIO]))
     rows = dict(zip(TABLES, snapshot._replace(facts=facts)))
-    copies = [partial(warehouse.tables[table].replace, rows[table]) for table in tables]
+    copies = [partial(warehouse.append, table, rows[table]) for table in tables]
     together(facts.sparkSession, *copies)
 
 

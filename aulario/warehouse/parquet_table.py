@@ -41,6 +41,11 @@ class ParquetTable:
         self._no_rows = empty_frame(spark, schema)
         self._partition = partition
         self._versions = Folder(spark, f"{self._path}/_versions")
+        self._known: _Version | None = None
+
+    def exists(self) -> bool:
+        """Whether anything was ever written, even if that was no rows."""
+        return self._current().number > 0
 
     def folders(self) -> list[str]:
         """The folders that hold the table now. Any others under its path are superseded."""
@@ -70,7 +75,8 @@ class ParquetTable:
             folders=(*kept, *self._write(rows)),
             last_batch=current.last_batch if batch is None else batch,
         )
-        self._versions.create_text(f"{version.number:012d}.json", json.dumps(version._asdict()))
+        self._versions.create_text(_file_name(version.number), json.dumps(version._asdict()))
+        self._known = version
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = uuid.uuid4().hex
@@ -83,8 +89,16 @@ class ParquetTable:
         return [f"{name}/{partition}" for partition in Folder(self._spark, target).names()]
 
     def _current(self) -> _Version:
-        names = self._versions.names()
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        """The latest version. A long history is listed only if someone else has added to it."""
+        if self._known is None or self._versions.has(_file_name(self._known.number + 1)):
+            names = self._versions.names()
+            fields = json.loads(self._versions.read_text(names[-1])) if names else {}
+            self._known = _Version(**fields)
+        return self._known
+
+
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"
 
 
 def _is_among(folder: str, partitions: Collection[str] | None) -> bool:

@@ -48,6 +48,9 @@ class ParquetWarehouse(Warehouse):
             for table in TABLES
         }
 
+    def exists(self) -> bool:
+        return any(table.exists() for table in self.tables.values())
+
     def read(self, table: Table) -> DataFrame:
         return self.tables[table].read()
 

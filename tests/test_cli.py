@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from aulario import cli
+from aulario.warehouse.stores import ParquetWarehouse
 from tests import sample_file
 from tests.sample_file import LINES, ROWS, changed
+from tests.support import rows_of
 
 
 def test_load_then_report_then_query(spark, tmp_path, capsys):
@@ -19,6 +21,24 @@ def test_load_then_report_then_query(spark, tmp_path, capsys):
     assert "|10|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_merge_adds_new_years_and_reloads_only_those_asked_for(spark, tmp_path, capsys):
+    warehouse = str(tmp_path / "warehouse")
+    revised = [changed(row, Total_Estudiantes="7") for row in ROWS[:3]]
+    first = sample_file.write(tmp_path / "first.csv", LINES[:3])
+    second = sample_file.write(tmp_path / "second.csv", [LINES[0], *revised])
+    assert cli.main(["merge", second, warehouse]) == 1
+    assert "no warehouse" in capsys.readouterr().err
+
+    assert cli.main(["load", first, warehouse]) == 0
+    assert cli.main(["merge", second, warehouse, "--replace-year", "2015-2016 Inicio"]) == 0
+    facts = ParquetWarehouse(spark, warehouse).star().flattened().orderBy("anio_lectivo")
+    assert rows_of(facts, "id_matricula", "total_estudiantes", "nombre_institucion") == [
+        (1, 100, "Unidad Nueva"),
+        (3, 7, "Unidad Nueva"),
+        (4, 7, "Unidad Nueva"),
+    ]
+
+
 def test_load_with_quoted_line_breaks(spark, tmp_path, capsys):
     lines = [*LINES, changed(ROWS[0], Nombre_Institucion='"Two\nlines"')]
     source = sample_file.write(tmp_path / "a.csv", lines)

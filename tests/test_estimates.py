@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aulario.analytics import predictions
+from aulario.analytics import predictions, reports
 from aulario.plans import predictions as prediction_jobs
 from aulario.plans import profiles, trends
 from aulario.plans.common_sql import IS_REGULAR, RELEASE, START_YEAR
@@ -139,6 +139,20 @@ def test_teacher_estimates_beat_one_ratio_without_seeing_the_answers(spark, medi
     assert_same_rows(rows_of(again.rows.drop(TEACHERS)), rows_of(scored.rows.drop(TEACHERS)))
 
 
+def test_adjusting_recovers_the_load_when_teachers_are_hidden(spark, large_dir):
+    star = read_snapshot(spark, large_dir)
+    complete = star.facts.where(F.col(TEACHERS) > 0)
+    true_loads = reports.teacher_load(star._replace(facts=complete)).where(F.col(TEACHERS) > 3000)
+    partly = F.when(F.hash("id_matricula") % 4 != 0, F.col(TEACHERS)).otherwise(0)
+    hidden = star._replace(facts=complete.withColumn(TEACHERS, partly))
+
+    adjusted = predictions.adjusted_teacher_load(hidden, predictions.missing_teachers(hidden).rows)
+    compared = adjusted.join(true_loads, "provincia")
+    ratios = rows_of(compared, "ratio_estudiantes_por_docente", "reported_ratio", "adjusted_ratio")
+    assert len(ratios) >= 5
+    assert all(abs(mended - true) < (inflated - true) / 3 for true, inflated, mended in ratios)
+
+
 def test_models_cope_with_little_or_nothing_to_learn_from(spark, small_dir):
     star = read_snapshot(spark, small_dir)
     last_year = star.facts.where(F.col(LABEL) == LAST_LABEL)

@@ -10,7 +10,7 @@ import pytest
 
 from aulario import cli
 from aulario.plans import extracts, extracts_sql, modeling, modeling_sql, profiles, profiles_sql
-from tests.support import assert_matches_sql, query, rows_of
+from tests.support import assert_matches_sql, plan_of, query, rows_of
 
 JOBS = cli.jobs()
 
@@ -66,6 +66,19 @@ def test_jobs_match_their_sql_when_nothing_can_be_broadcast(spark, subtests, odd
     )
 
 
+def test_reports_push_their_filters_down_and_read_few_columns(spark, small_dir):
+    plan = plan_of(JOBS["teacher_load_by_province"](spark, small_dir))
+    assert "EqualTo(anio_lectivo,2023-2024 Inicio)" in plan
+    assert "nombre_institucion" not in plan and "estudiantes_f" not in plan
+    plan = plan_of(JOBS["enrollment_trend"](spark, small_dir))
+    assert "EqualTo(provincia,LOJA)" in plan and "GreaterThanOrEqual(anio_lectivo," in plan
+
+
+def test_cleaning_and_scanning_shuffle_nothing(spark, small_dir):
+    for name in ("clean_records", "check_column_domains", "csv_scan"):
+        assert ") Exchange" not in plan_of(JOBS[name](spark, small_dir))
+
+
 def test_jobs_without_sql_cope_with_empty_data(spark, subtests, empty_dir):
     def check(name):
         rows = rows_of(JOBS[name](spark, empty_dir))

@@ -81,6 +81,18 @@ def test_a_replayed_batch_is_ignored(spark, table):
     assert ids(table.read()) == [0, 1]
 
 
+def test_a_table_sees_what_another_handle_wrote(spark, table, tmp_path):
+    assert not table.exists()
+    ParquetTable(spark, str(tmp_path), "id bigint").append(spark.range(1), batch=0)
+    table.append(spark.range(5), batch=0)
+    assert ids(table.read()) == [0]
+
+
+def test_a_snapshot_is_not_restored_over_a_warehouse(spark, restored, odd_dir):
+    with pytest.raises(ValueError, match="new warehouse"):
+        merges.restore_snapshot(restored, read_snapshot(spark, odd_dir))
+
+
 def test_a_version_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "first")
