@@ -1,7 +1,7 @@
 """Teacher load, gender balance and school size, broken down further than the published reports.
 
-Every breakdown starts from one row for each code and label. That keeps a code with very many
-facts out of the joins, and turns counting distinct institutions into counting rows.
+Those that count or compare institutions start from one row for each code and label. That keeps a
+code with very many facts out of the joins, and turns a distinct count into a count of rows.
 """
 
 from __future__ import annotations
@@ -108,12 +108,12 @@ def teacher_load_percentiles(star: Star) -> DataFrame:
 
 def gender_gap_ranking(star: Star) -> DataFrame:
     """Education levels ranked by the size of their gender gap within each label and province."""
-    women, men = F.sum("estudiantes_f"), F.sum("estudiantes_m")
+    women, men = sum_or_zero("estudiantes_f"), sum_or_zero("estudiantes_m")
     widest_first = Window.partitionBy(LABEL, PROVINCE).orderBy(
         F.abs("gap_points").desc_nulls_last()
     )
     return (
-        _placed_totals(star)
+        star.flattened()
         .groupBy(LABEL, PROVINCE, LEVEL)
         .agg(
             women.alias("mujeres"),
@@ -165,9 +165,12 @@ def enrollment_concentration(star: Star) -> DataFrame:
 def _staffed(star: Star, label: str | None) -> DataFrame:
     """The placed institutions that have teachers under ``label``."""
     return (
-        _placed_totals(star._replace(facts=star.facts.where(F.col(LABEL) == label)))
-        .withColumnsRenamed({STUDENTS: "students", TEACHERS: "teachers"})
+        star.facts.where(F.col(LABEL) == label)
+        .groupBy(CODE)
+        .agg(sum_or_zero(STUDENTS).alias("students"), F.sum(TEACHERS).alias("teachers"))
         .where(F.col("teachers") > 0)
+        .join(star.placed_institutions(), CODE)
+        .withColumn(LABEL, F.lit(label).cast("string"))
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aulario.functions.sketches import distinct_sketch
+from aulario.functions.sketches import distinct_sketch, sketch_key
 from aulario.schema import CODE, LABEL, PROVINCE, STUDENTS, TEACHERS
 
 # An estimated percentile is off by at most one in this many places.
@@ -19,7 +19,7 @@ def code_sketches(records: DataFrame) -> DataFrame:
     return (
         records.dropna(subset=[CODE, LABEL])
         .groupBy(PROVINCE, LABEL)
-        .agg(F.count("*").alias("n_rows"), distinct_sketch(F.col(CODE)).alias("sketch"))
+        .agg(F.count("*").alias("n_rows"), distinct_sketch(sketch_key(F.col(CODE))).alias("sketch"))
     )
 
 

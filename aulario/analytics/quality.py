@@ -77,7 +77,7 @@ def conflicting_place_names(records: DataFrame) -> DataFrame:
     """Every name of the province and county numbers that have several, with the usual one."""
     place = ["level", "place_code"]
     pairs = "'provincia', cod_provincia, provincia, 'canton', cod_canton, canton"
-    names = (
+    names = materialize(
         records.selectExpr(f"stack(2, {pairs}) AS (level, place_code, name)")
         .where((F.col("place_code") != 0) & F.col("name").isNotNull())
         .groupBy(*place, "name")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aulario.functions.labels import is_regular
+from aulario.functions.labels import is_regular, start_year
 from aulario.functions.numbers import quotient_or_zero, rounded_percent, sum_or_zero
 from aulario.model.star import Star
 from aulario.operators.regression import period_effects
@@ -209,7 +209,8 @@ def _with_run(yearly: DataFrame) -> DataFrame:
 
 
 def _last_year(facts: DataFrame) -> Column:
-    return dated(facts).agg(F.max(YEAR)).scalar()
+    labels = facts.where(F.isnotnull(CODE)).select(LABEL).distinct()
+    return labels.agg(F.max(start_year(F.col(LABEL)))).scalar()
 
 
 def _year_span(rows: DataFrame) -> tuple[Column, Column]:

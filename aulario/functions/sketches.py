@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 _PRECISION = 14
 
 
-def distinct_sketch(value: Column) -> Column:
-    """The aggregate HyperLogLog sketch of the non-null values.
+def sketch_key(value: Column) -> Column:
+    """What a sketch counts in place of ``value``. It would skip empty text and refuse a double."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
 
-    They are hashed first, because the sketch would skip empty text and can't take a double.
-    """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _PRECISION)
+
+def distinct_sketch(key: Column) -> Column:
+    """The aggregate HyperLogLog sketch of the non-null values of a ``sketch_key``."""
+    return F.hll_sketch_agg(key, _PRECISION)

@@ -7,13 +7,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulario.functions.sketches import distinct_sketch
+from aulario.functions.sketches import distinct_sketch, sketch_key
 from aulario.operators.columns import (
     FRACTIONAL_TYPES,
     INTEGER_TYPES,
     column,
     has_any_value,
     present_values,
+    with_computed_once,
 )
 from aulario.operators.ranking import top_per_group
 
@@ -68,7 +69,10 @@ def cardinalities(rows: DataFrame) -> DataFrame:
         distinct = F.hll_sketch_estimate(distinct_sketch(value))
         return {"non_null": F.count(value), "distinct_values": distinct}
 
-    return _per_column(rows, estimate)
+    # Sketch aggregates interpret their arguments, so the hashing is done ahead, in generated code.
+    values = present_values(rows, rows.columns).values()
+    keys = {f"_key_{index}": sketch_key(value) for index, value in enumerate(values)}
+    return _per_column(with_computed_once(rows, keys).select(*keys).toDF(*rows.columns), estimate)
 
 
 def top_values(rows: DataFrame, k: int) -> DataFrame:
