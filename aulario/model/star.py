@@ -52,7 +52,10 @@ class Star(NamedTuple):
 
 
 def build_star(records: DataFrame) -> Star:
-    """All three tables, computed once so that they can be validated and then written."""
+    """All three tables, computed once so that they can be validated and then written.
+
+    Each table reads ``records`` for itself, so they should be materialized if they are costly.
+    """
 
     def dimensions() -> tuple[DataFrame, DataFrame]:
         locations = build_locations(records)

@@ -11,7 +11,7 @@ from aulario.functions.labels import period
 from aulario.model import records
 from aulario.model.star import build_star
 from aulario.schema import LABEL
-from aulario.scratch import output_folder, store
+from aulario.scratch import materialize, output_folder, store
 from aulario.sources.datasets import read_release, read_snapshot
 
 
@@ -41,7 +41,7 @@ def release_teacher_load(
 ) -> DataFrame:
     """The teacher-load report as it would read once the latest release is loaded."""
     loadable = records.accepted(records.screen(read_release(spark, data_dir)))
-    return reports.teacher_load(build_star(loadable), label)
+    return reports.teacher_load(build_star(materialize(loadable)), label)
 
 
 def teacher_load_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
