@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulario.analytics.trends import dated
+from aulario.concurrency import together
 from aulario.operators.components import connected_components
 from aulario.operators.joins import lookup
 from aulario.schema import CODE, NAME, YEAR
@@ -43,9 +44,13 @@ def closures_net_of_recoding(records: DataFrame) -> DataFrame:
 
     Nothing can be said to end in the last year of the data, so those two counts are null there.
     """
-    code_years = materialize(dated(records).select(CODE, YEAR).distinct())
+    code_years, linked = together(
+        records.sparkSession,
+        lambda: materialize(dated(records).select(CODE, YEAR).distinct()),
+        lambda: _linked_codes(_identities(records)),
+    )
     school_years = (
-        code_years.join(_linked_codes(_identities(records)), CODE, "left")
+        code_years.join(linked, CODE, "left")
         .select(F.coalesce("school", CODE).alias(CODE), YEAR)
         .distinct()
     )

@@ -178,7 +178,10 @@ def peer_segments(facts: DataFrame, label: str = REPORT_LABEL, k: int = 6) -> Sc
             for value, (mean, spread) in zip(features.values(), scales)
         ]
         points = schools.withColumn("features", array_to_vector(F.array(*standardized)))
-        means = KMeans(k=k, predictionCol="segment", seed=1, initSteps=3, maxIter=100, tol=0.01)
+        # The block solver fails when there are fewer distinct points than segments.
+        means = KMeans(
+            k=k, predictionCol="segment", solver="row", seed=1, initSteps=3, maxIter=100, tol=0.01
+        )
         segmented = means.fit(points).transform(points).drop("features")
 
     profiles = segmented.groupBy("segment").agg(

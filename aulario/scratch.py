@@ -39,9 +39,9 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     return folder
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
+def store(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to a folder that doesn't exist yet, and read them back."""
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -57,7 +57,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a written table lets later reads skip columns, and tells Spark its true
     size when a join decides whether to broadcast it.
     """
-    return store(rows, scratch_folder(rows.sparkSession, "table"))
+    return store(rows, scratch_folder(rows.sparkSession, "table"), compression="zstd")
 
 
 def _shared_root(spark: SparkSession) -> str:

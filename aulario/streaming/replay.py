@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +12,22 @@ from pyspark.sql import functions as F
 from aulario.sources.archive import restore_files
 from aulario.streaming.base import StreamJob
 
+# How many batches each sitting of a replay takes. The job is stopped and resumed in between.
+_SITTINGS = (2, 1)
 
-def replay_updates(job: StreamJob, updates: DataFrame, runs: int = 2, batches: int = 2) -> None:
-    """Land the update log in order of arrival, and run ``job`` in ``runs`` sittings."""
+
+def replay_updates(job: StreamJob, updates: DataFrame, sittings: Sequence[int] = _SITTINGS) -> None:
+    """Land the update log in order of arrival, and run ``job`` on it."""
 
     def land(wave: DataFrame, landing: str) -> None:
         wave.write.mode("append").parquet(landing)
 
-    arrival = F.unix_date(F.col("received_at").cast("date"))
-    _replay(job, updates, arrival, land, runs, batches)
+    _replay(job, updates, F.unix_date(F.col("received_at").cast("date")), land, sittings)
 
 
-def replay_files(job: StreamJob, lines: DataFrame, runs: int = 2, batches: int = 2) -> None:
-    """Land the archived files in order of delivery, and run ``job`` in ``runs`` sittings."""
-    _replay(job, lines, F.col("file_id"), restore_files, runs, batches)
+def replay_files(job: StreamJob, lines: DataFrame, sittings: Sequence[int] = _SITTINGS) -> None:
+    """Land the archived files in order of delivery, and run ``job`` on them."""
+    _replay(job, lines, F.col("file_id"), restore_files, sittings)
 
 
 def _replay(
@@ -32,22 +35,19 @@ def _replay(
     rows: DataFrame,
     arrival: Column,
     land: Callable[[DataFrame, str], None],
-    runs: int,
-    batches: int,
+    sittings: Sequence[int],
 ) -> None:
-    """Each sitting lands a stretch of ``rows``, resumes the job, and stops when it has caught up.
-
-    It takes the new files in ``batches`` batches, or one by one if they are fewer.
-    """
-    landing = f"{job.folder}/landing"
+    """Each sitting lands a stretch of ``rows`` for each of its batches, and catches up on those."""
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return
-    stretch = (last - first) // runs + 1
+    stretch = (last - first) // sum(sittings) + 1
+    starts = iter(range(first, last + 1, stretch))
+    landing, landed = f"{job.folder}/landing", 0
     listing = job.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    landed = 0
-    for start in range(first, last + 1, stretch):
-        land(rows.where(arrival.between(start, min(start + stretch - 1, last))), landing)
+    for batches in sittings:
+        for start in islice(starts, batches):
+            land(rows.where(arrival.between(start, min(start + stretch - 1, last))), landing)
         earlier, landed = landed, len(listing.load(landing).inputFiles())
         files_per_batch = max(1, math.ceil((landed - earlier) / batches))
         job.start(landing, files_per_batch).awaitTermination()

@@ -14,7 +14,8 @@ from aulario.plans import profiles, trends
 from aulario.plans.common_sql import IS_REGULAR, RELEASE, START_YEAR
 from aulario.schema import LABEL, STUDENTS, TEACHERS
 from aulario.sources.datasets import read_snapshot
-from tests.support import assert_same_rows, query, rows_of
+from tests.odd_data import SCHEMAS
+from tests.support import assert_same_rows, frame, query, rows_of
 
 LAST_LABEL = "2023-2024 Inicio"
 YEARLY = f"""
@@ -168,6 +169,13 @@ def test_models_cope_with_little_or_nothing_to_learn_from(spark, small_dir):
     assert set(rows_of(predictions.peer_segments(two_years).rows, "segment")) == {(0,)}
 
 
+@pytest.mark.parametrize("n_schools", [1, 3])
+def test_fewer_schools_than_segments_get_one_each(spark, n_schools):
+    rows = [(n, f"S{n}", LAST_LABEL, 10 * n, n, n, 2) for n in range(1, n_schools + 1)]
+    segmented = predictions.peer_segments(frame(spark, rows, SCHEMAS["wh_matricula"])).rows
+    assert sorted(rows_of(segmented, "segment")) == [(n,) for n in range(n_schools)]
+
+
 def test_segments_are_compact_and_settled(spark, data_dir, tmp_path):
     rows = rows_of(prediction_jobs.school_segments(spark, data_dir, str(tmp_path / "profiles")))
     expected = f"""

@@ -10,10 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aulario.plans import streams_sql
-from aulario.sources.datasets import read_snapshot
+from aulario.sources.datasets import read_snapshot, read_updates
 from aulario.streaming import updates
 from aulario.streaming.base import KeyedTable
 from aulario.streaming.files import FileIngest
+from aulario.streaming.replay import replay_updates
 from aulario.warehouse.parquet_table import ParquetTable
 from tests import sample_file
 from tests.sample_file import HEADER, ROWS, changed
@@ -97,6 +98,12 @@ def test_each_file_is_taken_in_once_however_old(spark, tmp_path, run_with_crash)
     assert rows_of(job.quarantine.read().drop("file_id")) == [(3, "missing_code", bad_row)] * 2
 
 
+def test_a_replay_takes_several_batches(spark, small_dir, tmp_path):
+    job = updates.LiveInstitutions(spark, str(tmp_path))
+    replay_updates(job, read_updates(spark, small_dir), sittings=(2, 2))
+    assert sorted(path.name for path in tmp_path.glob("progress/commits/[0-9]")) == list("0123")
+
+
 def test_a_keyed_table_sheds_its_losers(spark, tmp_path):
     schema = "key string, rank int"
     table = ParquetTable(spark, str(tmp_path), schema)
