@@ -67,7 +67,7 @@ def test_a_restored_file_has_its_original_bytes(spark, tmp_path):
     lines = [HEADER, "", "".join(chr(n) for n in range(256) if chr(n) not in "\r\n")]
     archived = frame(spark, [(4, n, line) for n, line in enumerate(lines)][::-1], LINES_SCHEMA)
     archive.restore_files(archived, str(tmp_path))
-    (restored,) = tmp_path.glob("file_id=4/*/part-*")
+    (restored,) = tmp_path.glob("file=4.*/part-*")
     assert restored.read_bytes() == "".join(f"{line}\n" for line in lines).encode("latin-1")
 
 
@@ -75,7 +75,7 @@ def test_a_file_restored_in_parts_reads_back_as_one(spark, tmp_path):
     lines = [BYTE_ORDER_MARK + HEADER, *ROWS, HEADER, "", *ROWS]
     archived = [(file, n - 9, line) for file in (-1, 2, 10) for n, line in enumerate(lines)]
     archive.restore_files(frame(spark, archived, LINES_SCHEMA), str(tmp_path), part_bits=2)
-    assert len(list(tmp_path.glob("file_id=2/*/part-*"))) == 8
+    assert len(list(tmp_path.glob("file=2.*/part-*"))) == 8
 
     delivery = deliveries.read_files(spark, str(tmp_path), archive.archived_file_id)
     rows = delivery.rows().orderBy("src_pos")
