@@ -166,7 +166,8 @@ def test_models_cope_with_little_or_nothing_to_learn_from(spark, small_dir):
     assert all(estimate == pytest.approx(2) for (estimate,) in rows_of(flat, "estimate"))
     scored = predictions.closure_risk(star._replace(facts=two_years)).rows
     assert set(rows_of(scored, "risk")) == {(0.0,)}
-    assert set(rows_of(predictions.peer_segments(two_years).rows, "segment")) == {(0,)}
+    identical = two_years.dropDuplicates(["cod_amie", LABEL])
+    assert set(rows_of(predictions.peer_segments(identical).rows, "segment")) == {(0,)}
 
 
 @pytest.mark.parametrize("n_schools", [1, 3])
