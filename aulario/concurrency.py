@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,9 +13,10 @@ from pyspark.sql import SparkSession
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Call all ``steps`` at once and return their results, so that each fills the others' lulls.
 
-    The steps keep the caller's job group and pool. If any fails, the first failure is raised once
-    all have ended.
+    The steps keep the caller's job group, pool and scratch scope. If any fails, the first failure
+    is raised once all have ended.
     """
+    in_thread = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, in_thread(step)) for step in steps]
     return [step.result() for step in running]

@@ -44,12 +44,19 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
-    def create_temporary(self, purpose: str) -> str:
-        """Make a new subfolder, which is removed again when the application ends."""
-        name = f"{purpose}_{uuid.uuid4().hex}"
-        self._files.mkdirs(self._entry(name))
-        self._files.deleteOnExit(self._entry(name))
-        return f"{self.path}/{name}"
-
     def _entry(self, name: str):
         return self._path_class(self._root, name)
+
+
+class TemporaryFolder(Folder):
+    """A new folder under ``parent``. It is the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        super().__init__(spark, f"{parent}/{purpose}_{uuid.uuid4().hex}")
+        self._files.mkdirs(self._root)
+
+    def remove(self) -> None:
+        self._files.delete(self._root, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._root)

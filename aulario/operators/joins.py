@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from aulario.session import shuffle_partitions
 
 _SALT = "_salt"
 _PROBE_FRACTION = 0.01
-_MOST_HOT_KEYS = 1000
+_LEAST_PROBED = 32
 
 
 def join_null_safe(
@@ -59,10 +60,11 @@ def _salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of hot keys over many salts, and copy those keys' table rows to each salt.
 
-    A probe of the rows only decides which keys are split; every row is joined either way. A key
-    that the bounded list leaves out holds under a thousandth of the rows.
+    A probe of the rows only decides which keys are split; every row is joined either way. The
+    list has room for four keys a partition, so one that it leaves out holds under a quarter of an
+    average partition, or a few thousand rows. Each key gets salts in proportion to its share.
     """
-    salts = 4 * shuffle_partitions(rows.sparkSession)
+    room = 4 * shuffle_partitions(rows.sparkSession)
     # Hashed as text, so that equal keys of different integer widths are hot on both sides.
     fingerprint = F.xxhash64(*[F.col(key).cast("string") for key in keys])
     frequent = (
@@ -70,11 +72,16 @@ def _salt_hot_keys(
         .sample(_PROBE_FRACTION, seed=0)
         .groupBy(fingerprint.alias("fingerprint"))
         .count()
-        .where(F.col("count") >= salts)
+        .where(F.col("count") >= min(room, _LEAST_PROBED))
         .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
+        .take(room)
+    )
+    probed = sum(count for _, count in frequent)
+    by_salts = defaultdict(list)
+    for key, count in frequent:
+        by_salts[2 ** (room * count // probed).bit_length()].append(key)
+    salts = F.coalesce(*[F.when(fingerprint.isin(hot), n) for n, hot in by_salts.items()], F.lit(1))
+    return (
+        rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts)),
+        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
-    is_hot = fingerprint.isin([row.fingerprint for row in frequent])
-    own_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return rows.withColumn(_SALT, own_salt), table.withColumn(_SALT, F.explode(every_salt))

@@ -38,14 +38,21 @@ def number_rows(
     else:
         ordered = rows.repartitionByRange(_MOST_PARTITIONS, *order).sortWithinPartitions(*order)
     ordered = ordered.withColumn(SORT_KEY, F.monotonically_increasing_id())
-    ordered = store(ordered, folder) if folder else materialize(ordered)
+    return number_in_place(store(ordered, folder) if folder else materialize(ordered), name, start)
+
+
+def number_in_place(stored: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Turn the ``sort_key`` of a stored table into a gap-free ``name``, without moving any row.
+
+    The key is a ``monotonically_increasing_id`` that was written with the rows, none left out.
+    """
     partition = F.shiftright(SORT_KEY, _INDEX_BITS).cast("int")
     index = F.col(SORT_KEY).bitwiseAND(2**_INDEX_BITS - 1)
 
-    sizes = dict(ordered.groupBy(partition).count().collect())
+    sizes = dict(stored.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=start)
     first = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")[partition]
-    return ordered.select((first + index).alias(name), "*").drop(SORT_KEY)
+    return stored.select((first + index).alias(name), "*").drop(SORT_KEY)
 
 
 def with_running_total(

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-import atexit
 import logging
-import shutil
-import tempfile
 import uuid
-from functools import cache, partial
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aulario.concurrency import together
-from aulario.folders import Folder
+from aulario.folders import TemporaryFolder
 
 log = logging.getLogger(__name__)
 
-_work_folders: dict[str, str] = {}
+_run_folders: dict[str, TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def unique_name(purpose: str) -> str:
@@ -25,11 +28,20 @@ def unique_name(purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder that every executor can reach, for as long as this run lasts."""
-    root = _shared_root(spark)
-    if root not in _work_folders:
-        _work_folders[root] = Folder(spark, root).create_temporary("work")
-    return f"{_work_folders[root]}/{unique_name(purpose)}"
+    """The path of a new folder that every executor can reach, until the scope or run ends."""
+    return f"{_work_folder(spark).path}/{unique_name(purpose)}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Removes the scratch made inside the block when it ends, so nothing later may read that."""
+    folder = TemporaryFolder(spark, _work_folder(spark).path, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
@@ -57,21 +69,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a written table lets later reads skip columns, and tells Spark its true
     size when a join decides whether to broadcast it.
     """
-    return store(rows, scratch_folder(rows.sparkSession, "table"), compression="zstd")
+    folder = TemporaryFolder(rows.sparkSession, _work_folder(rows.sparkSession).path, "table")
+    table = store(rows, f"{folder.path}/rows", compression="zstd")
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
+
+
+def _work_folder(spark: SparkSession) -> TemporaryFolder:
+    if scoped := _scope_folder.get():
+        return scoped
+    root = _shared_root(spark)
+    if root not in _run_folders:
+        folder = TemporaryFolder(spark, root, "work")
+        folder.remove_at_exit()
+        _run_folders.setdefault(root, folder)
+    return _run_folders[root]
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, or else a folder in its SQL warehouse if that is shared."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-    return _local_root()
-
-
-@cache
-def _local_root() -> str:
-    folder = tempfile.mkdtemp(prefix="aulario-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+    return f"{warehouse.rstrip('/')}/aulario"
