@@ -262,7 +262,9 @@ def _calibrated(model: ToxicityModel, clean_rates: np.ndarray, scanned: list) ->
         best,
         sizes,
     )
-    model = model._replace(chance=chance)
+    # The clean examples may lack a term altogether, yet it can't be rarer than the prior says.
+    single_terms = chances * np.exp(chance.decay * model.log_odds) * (model.log_odds > 0)
+    model = model._replace(chance=chance._replace(rate=single_terms.max(initial=chance.rate)))
     evidence = [
         _evidence(model.significant(row.size, [Segment(0, 0, score) for score in row.scores]))
         for row in scanned
