@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from aulario.session import local_session
-from tests import odd_data
+from tests import odd_data, worked_example
 
 # Every example runs Spark jobs, so the tests use few examples with many rows in each.
 settings.register_profile(
@@ -85,3 +85,14 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_data.write_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def example_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return odd_data.write_folder(tmp_path_factory.mktemp("example"), **worked_example.WAREHOUSE)
+
+
+@pytest.fixture
+def folder_with(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+    """Writes a data folder with the data sets given; the others are empty."""
+    return lambda **rows: odd_data.write_folder(tmp_path_factory.mktemp("data"), **rows)

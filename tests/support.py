@@ -49,6 +49,11 @@ def files_under(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def scratch_files(spark: SparkSession) -> set[Path]:
+    """Everything in the folders that the session removes when it ends."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("work_*/**/*"))
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
