@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from aulario.analytics.reports import REPORT_LABEL, TREND_PROVINCE, TREND_START, sums
 from aulario.functions import numbers
-from aulario.model.records import keyed_records
+from aulario.model.records import with_model_names
+from aulario.operators.columns import to_whole_numbers
 from aulario.operators.joins import lookup
 from aulario.operators.numbering import number_rows
 from aulario.schema import CODE, COUNTS, FACT_ID, LABEL, POSITION, PROVINCE, STUDENTS, TEACHERS
@@ -23,9 +24,9 @@ def province_returns(
     spark: SparkSession, data_dir: str, province: str = TREND_PROVINCE, start: str = TREND_START
 ) -> DataFrame:
     """The release's returns from one province, for the labels from ``start`` upward as text."""
-    returns = keyed_records(read_release(spark, data_dir))
+    returns = with_model_names(read_release(spark, data_dir))
     chosen = returns.where((F.col(PROVINCE) == province) & (F.col(LABEL) >= start))
-    return chosen.select(POSITION, CODE, LABEL, *COUNTS)
+    return to_whole_numbers(chosen.select(POSITION, CODE, LABEL, *COUNTS), COUNTS)
 
 
 def facts_with_institution(spark: SparkSession, data_dir: str) -> DataFrame:

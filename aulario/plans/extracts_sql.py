@@ -30,7 +30,7 @@ FACTS_OF_YEAR = "SELECT * FROM wh_matricula WHERE anio_lectivo = '2023-2024 Inic
 PROVINCE_RETURNS = f"""
 WITH {RELEASE}
 SELECT src_pos, cod_amie, anio_lectivo, {SIX_COUNTS} FROM clean
-WHERE cod_amie IS NOT NULL AND provincia = 'LOJA' AND anio_lectivo >= '2015-2016 Inicio'
+WHERE provincia = 'LOJA' AND anio_lectivo >= '2015-2016 Inicio'
 """
 
 FACTS_WITH_INSTITUTION = """
