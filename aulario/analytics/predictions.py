@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -17,15 +19,15 @@ from aulario.functions.numbers import rounded_ratio
 from aulario.model.star import Star
 from aulario.operators.distributions import area_under_roc
 from aulario.operators.joins import lookup
-from aulario.operators.regression import category_indicators, fit_linear_predictor
+from aulario.operators.regression import fit_with_categories
 from aulario.schema import CATEGORIES, CODE, FACT_ID, LABEL, PROVINCE, STUDENTS, TEACHERS, YEAR
 from aulario.scratch import materialize
 
 # School sizes, in students, at which the staffing curve may bend.
 _STAFFING_KNOTS = (8, 16, 32, 128, 1024, 4096)
-# Facts weigh by their students up to this size: enough to favor the schools where most teachers
-# work, too little for a mistyped count to take over.
-_FULL_WEIGHT_STUDENTS = 300
+# A fact's weight rises with its students toward 1, and is a half at this size. That favors the
+# schools where most teachers work, but no mistyped count can take over.
+_HALF_WEIGHT_STUDENTS = 150
 
 
 class Scored(NamedTuple):
@@ -52,21 +54,16 @@ def closure_risk(star: Star) -> Scored:
             students,
             (~F.col("goes_on")).alias("closed"),
             *CATEGORIES,
-            F.when(students > 0, _in_steps(F.log(students), 20)).alias("size"),
-            _in_steps(growth, 4).alias("growth"),
+            F.when(students > 0, F.log(students)).alias("size"),
+            growth.alias("growth"),
             before.isNull().alias("is_new"),
         )
     )
     held_out = F.lit(years.agg(F.max(YEAR) - 1).first()[0])
 
-    # Features come in steps, so the fit iterates over counted cells and not over all code-years.
-    cells = materialize(
-        years.where(F.col(YEAR) < held_out)
-        .groupBy("closed", *CATEGORIES, "size", "growth", "is_new")
-        .count()
-    )
-    weight, closed = F.col("count"), F.col("closed").cast("int")
-    base_rate = cells.agg(F.zeroifnull(F.sum(closed * weight) / F.sum(weight))).first()[0]
+    training, tested = years.where(F.col(YEAR) < held_out), years.where(F.col(YEAR) == held_out)
+    closed = F.col("closed").cast("int")
+    base_rate = training.agg(F.zeroifnull(F.avg(closed))).first()[0]
     risk = F.lit(base_rate)
     if 0 < base_rate < 1:
         size = F.zeroifnull("size")
@@ -76,12 +73,12 @@ def closure_risk(star: Star) -> Scored:
             F.isnull("size"),
             F.zeroifnull("growth"),
             F.col("is_new"),
-            *category_indicators(cells, CATEGORIES, weight),
         ]
-        log_odds = fit_linear_predictor(cells, features, closed, weight, "binomial", ridge=2e-3)
-        risk = 1 / (1 + F.exp(-log_odds))
+        predict = fit_with_categories(
+            training, features, CATEGORIES, closed, F.lit(1), "binomial", ridge=2e-3
+        )
+        tested, risk = predict(tested), 1 / (1 + F.exp(-F.col("predictor")))
 
-    tested = years.where(F.col(YEAR) == held_out)
     scored = tested.select(CODE, students, "closed", risk.alias("risk"))
     return Scored(scored, _closure_quality(scored, base_rate))
 
@@ -104,23 +101,22 @@ def missing_teachers(star: Star) -> Scored:
         .agg(
             F.count("*").alias("n"),
             F.sum(teachers).alias("all_teachers"),
-            F.max(teachers).alias("most_teachers"),
             F.avg(F.log(teachers)).alias("log_teachers"),
         )
     )
     is_test = F.coalesce(F.col(LABEL) == latest_regular_label(cells), F.lit(False))
     is_estimated = F.col("is_missing") | is_test
     training = cells.where(~is_estimated)
-    overall, most = training.agg(
-        F.sum("all_teachers") / F.sum(students * F.col("n")), F.max("most_teachers")
-    ).first()
-    estimate = _staffing_model(training, most) if most else F.lit(1.0)
+    overall = training.agg(F.sum("all_teachers") / F.sum(students * F.col("n"))).first()[0]
 
+    wanted = lookup(enrolled.where(is_estimated), institutions, [CODE], spread_by=FACT_ID)
+    estimate = F.lit(1.0)
+    if overall:
+        wanted = _staffing_model(training)(wanted)
+        estimate = F.greatest(F.least(F.exp("predictor"), F.lit(sys.float_info.max)), estimate)
     role = F.when(F.col("is_missing"), "missing").otherwise("test")
     estimated = materialize(
-        lookup(enrolled.where(is_estimated), institutions, [CODE], spread_by=FACT_ID).select(
-            FACT_ID, role.alias("role"), STUDENTS, TEACHERS, estimate.alias("estimate")
-        )
+        wanted.select(FACT_ID, role.alias("role"), STUDENTS, TEACHERS, estimate.alias("estimate"))
     )
     errors = estimated.where("role = 'test'").agg(
         F.count("*").alias("test_facts"),
@@ -191,21 +187,13 @@ def peer_segments(facts: DataFrame, label: str = REPORT_LABEL, k: int = 6) -> Sc
     return Scored(segmented, profiles)
 
 
-def _staffing_model(cells: DataFrame, most: int) -> Column:
-    """Teachers as an expression of a fact's columns, between 1 and the ``most`` ever seen."""
+def _staffing_model(cells: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Gives facts a ``predictor`` of the logarithm of their teachers."""
     size = F.log(STUDENTS)
-    features = [
-        size,
-        *[F.greatest(size - math.log(knot), F.lit(0.0)) for knot in _STAFFING_KNOTS],
-        *category_indicators(cells, CATEGORIES, F.col("n")),
-    ]
-    weight = F.col("n") * F.least(STUDENTS, F.lit(_FULL_WEIGHT_STUDENTS))
-    fitted = fit_linear_predictor(cells, features, F.col("log_teachers"), weight, "gaussian", 1e-5)
-    return F.greatest(F.least(F.exp(fitted), F.lit(float(most))), F.lit(1.0))
-
-
-def _in_steps(value: Column, steps_per_unit: int) -> Column:
-    return F.rint(value * steps_per_unit) / steps_per_unit
+    features = [size, *[F.greatest(size - math.log(knot), F.lit(0.0)) for knot in _STAFFING_KNOTS]]
+    weight = F.col("n") / (1 + _HALF_WEIGHT_STUDENTS / F.col(STUDENTS))
+    target = F.col("log_teachers")
+    return fit_with_categories(cells, features, CATEGORIES, target, weight, "gaussian", ridge=1e-5)
 
 
 def _closure_quality(scored: DataFrame, base_rate: float) -> DataFrame:

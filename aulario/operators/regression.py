@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import compress
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -11,27 +12,51 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulario.operators.ranking import top_per_group
+from aulario.operators.joins import lookup
 from aulario.scratch import materialize
 
+# A value's effect is shrunk as if it also had this much evidence of having none.
+_PRIOR_INFORMATION = 5.0
 
-def category_indicators(
-    rows: DataFrame, categories: Sequence[str], weight: Column, most: int = 12, support: int = 30
-) -> list[Column]:
-    """Features that flag the ``most`` frequent values of each category that have ``support``.
 
-    Rarer values, and values never seen, share the model's baseline.
+def fit_with_categories(
+    rows: DataFrame,
+    features: Sequence[Column],
+    categories: Sequence[str],
+    target: Column,
+    weight: Column,
+    family: str,
+    ridge: float,
+) -> Callable[[DataFrame], DataFrame]:
+    """Fit a binomial or gaussian model in which every value of every category has an effect.
+
+    An effect is the value's smoothed residual from a first fit on ``features``. The effects are a
+    table that is joined back, so there may be any number of values, and a second fit weighs each
+    category's effects as one more feature. A value that was never seen has none. The result adds
+    the linear ``predictor`` to any rows.
     """
-    counts = (
-        rows.select(weight.alias("weight"), *categories)
-        .unpivot("weight", list(categories), "category", "value")
+    plain = fit_linear_predictor(rows, features, target, weight, family, ridge)
+    mean = 1 / (1 + F.exp(-plain)) if family == "binomial" else plain
+    variance = mean * (1 - mean) if family == "binomial" else F.lit(1.0)
+    evidence = {"residual": weight * (target - mean), "information": weight * variance}
+    effects = materialize(
+        rows.withColumns(evidence)
+        .unpivot(list(evidence), list(categories), "category", "value")
         .groupBy("category", "value")
-        .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") >= support)
+        .agg((F.sum("residual") / (F.sum("information") + _PRIOR_INFORMATION)).alias("effect"))
     )
-    frequent = top_per_group(counts, ["category"], [F.desc("weight"), "value"], most).collect()
-    frequent.sort(key=lambda row: (row.category, row.position))
-    return [F.col(row.category).eqNullSafe(row.value) for row in frequent]
+
+    def with_effects(some: DataFrame) -> DataFrame:
+        some = some.withColumn("_spread", F.xxhash64("*"))
+        for name in categories:
+            own = effects.where(F.col("category") == name).drop("category")
+            own = own.toDF(name, f"_{name}_effect")
+            some = lookup(some, own, [name], "left", spread_by="_spread", null_safe=True)
+        return some
+
+    features = [*features, *(F.zeroifnull(f"_{name}_effect") for name in categories)]
+    predictor = fit_linear_predictor(with_effects(rows), features, target, weight, family, ridge)
+    return lambda some: with_effects(some).select(*some.columns, predictor.alias("predictor"))
 
 
 def fit_linear_predictor(
@@ -44,9 +69,11 @@ def fit_linear_predictor(
 ) -> Column:
     """Fit a generalized linear model, and return its linear predictor as a plain expression."""
     features = [feature.cast("double") for feature in features]
+    heaviest, *varies = rows.agg(F.max(weight), *[F.min(x) < F.max(x) for x in features]).first()
+    # Rounding gives a constant feature a tiny deviation, and standardizing by that ruins the fit.
+    features = list(compress(features, varies)) or [F.lit(0.0)]
     # Spark starts a binomial fit nearer to 0 and 1 the heavier a row is, and diverges from there
     # once weights are large counts. Scaling them changes the start and not the solution.
-    heaviest = rows.agg(F.max(weight)).first()[0]
     examples = rows.select(
         array_to_vector(F.array(*features)).alias("features"),
         target.cast("double").alias("label"),

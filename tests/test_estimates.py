@@ -16,6 +16,7 @@ from aulario.schema import LABEL, STUDENTS, TEACHERS
 from aulario.sources.datasets import read_snapshot
 from tests.odd_data import SCHEMAS
 from tests.support import assert_same_rows, frame, query, rows_of
+from tests.worked_example import label
 
 LAST_LABEL = "2023-2024 Inicio"
 YEARLY = f"""
@@ -154,6 +155,30 @@ def test_adjusting_recovers_the_load_when_teachers_are_hidden(spark, large_dir):
     assert all(abs(mended - true) < (inflated - true) / 3 for true, inflated, mended in ratios)
 
 
+def test_models_learn_from_every_level_however_many_or_rare(spark, folder_with):
+    """Each of 40 levels has 12 schools. Odd levels have small classes, and their schools close."""
+    schools = [(f"S{level}-{n}", level, n) for level in range(40) for n in range(12)]
+    facts = [
+        (code, label(year), students, 0, 0, students // (10 if level % 2 else 40))
+        for code, level, n in schools
+        for students in [200 + 40 * n]
+        for year in ([2020 + n % 4] if level % 2 else range(2020 + n % 4, 2024))
+    ]
+    facts.append(("S1-3", LAST_LABEL, 3000, 0, 0, None))
+    star = read_snapshot(
+        spark,
+        folder_with(
+            wh_institucion=[(code, None, None, None, f"L{level}") for code, level, _ in schools],
+            wh_matricula=[(number, *fact) for number, fact in enumerate(facts)],
+        ),
+    )
+    estimates = rows_of(predictions.missing_teachers(star).rows, TEACHERS, "estimate")
+    # The last school is far larger than any that the model saw, and nothing caps its estimate.
+    assert all(estimate == pytest.approx(true or 300, rel=0.25) for true, estimate in estimates)
+    risks = rows_of(predictions.closure_risk(star).rows, "closed", "risk")
+    assert all((risk > 0.5) == closed for closed, risk in risks)
+
+
 def test_models_cope_with_little_or_nothing_to_learn_from(spark, small_dir):
     star = read_snapshot(spark, small_dir)
     last_year = star.facts.where(F.col(LABEL) == LAST_LABEL)
