@@ -30,7 +30,8 @@ def harmonize(records: DataFrame) -> DataFrame:
 
     ``relation`` tells how the two relate: ``current`` if they are the same, ``variant`` if they
     differ only in writing or by a missing county, ``former`` for a name or county number that went
-    out of use, and ``misspelled`` for a wrong name that was used beside the right one.
+    out of use, and ``misspelled`` for a wrong name that was used beside the right one. A name of
+    a single year that no school ties to another is its own place, but ``unresolved``.
     """
     spellings = materialize(_spellings(records))
     names = materialize(_names(spellings))
@@ -40,12 +41,14 @@ def harmonize(records: DataFrame) -> DataFrame:
 
     current = lookup(names, _current_names(names), ["group"], spread_by="name")
     relation = (
-        F.when(F.struct(*SPELLING) == F.col("current.usual"), "current")
+        F.when(F.col("is_stray"), "unresolved")
+        .when(F.struct(*SPELLING) == F.col("current.usual"), "current")
         .when(F.col("name") == F.col("current.name"), "variant")
         .when(F.col("is_established"), "former")
         .otherwise("misspelled")
     )
-    places = current.select("name", "current", _is_established().alias("is_established"))
+    is_stray = F.expr("n_names = 1 AND first_year <=> last_year").alias("is_stray")
+    places = current.select("name", "current", is_stray, _is_established().alias("is_established"))
     return lookup(spellings, places, ["name"], spread_by="parroquia").select(
         *SPELLING,
         "n_rows",
@@ -153,22 +156,29 @@ def _same_place(transitions: DataFrame, names: DataFrame) -> DataFrame:
     same_county = F.expr("a.number = b.number OR a.county = b.county OR a.number IS NULL")
     edits = F.greatest(F.lit(1), F.floor(F.length("b.parish") / _LETTERS_PER_EDIT))
     alike = F.levenshtein("a.parish", "b.parish") <= edits
-    # A name is a slip only if most of its schools also used the other, or just passed through.
+    # A name is a slip only if most of its schools also used the other, or just passed through. In
+    # a school's first or last year, one side of that passage is all that there can be.
     misspelled = alike & F.expr("2 * greatest(left, came) > schools")
-    detour = F.expr("2 * least(left, came) > schools AND a.first_year = a.last_year")
+    passed_through = F.expr("2 * least(left, came) > schools OR schools = 1")
+    detour = passed_through & F.expr("a.first_year = a.last_year")
     slip = (misspelled | detour) & F.expr("a.parish = b.parish OR 4 * a.n_rows <= b.n_rows")
     succession = F.expr("a.last_year < b.first_year OR b.last_year < a.first_year")
-    return pairs.where(same_county & (slip | succession)).select("name", "other")
+    # A slip in the year of a move lies between two parishes, and must not join them.
+    likeliest = F.max_by("other", F.struct(alike, "left", "b.n_rows", "other")).alias("other")
+    links = pairs.where(same_county & (slip | succession))
+    one_for_each_slip = links.groupBy("name", F.when(slip, None).otherwise(F.col("other")))
+    return one_for_each_slip.agg(likeliest).select("name", "other")
 
 
 def _current_names(names: DataFrame) -> DataFrame:
     """For each group of names, its ``peak`` use and the established name that was used last."""
     peaks = names.groupBy("group").agg(F.max(_rows_a_year()).alias("peak"))
     order = F.struct(_is_established(), "last_year", "n_rows", "name")
+    n_names = F.count("*").alias("n_names")
     return (
         lookup(names, peaks, ["group"], spread_by="name")
         .groupBy("group", "peak")
-        .agg(F.max_by(F.struct("name", "usual"), order).alias("current"))
+        .agg(F.max_by(F.struct("name", "usual"), order).alias("current"), n_names)
     )
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+from random import Random
+from string import ascii_uppercase
+
 import pytest
 
 from aulario.analytics import parishes
@@ -73,6 +77,59 @@ def test_a_renamed_parish_has_one_unbroken_series(records, places):
     assert_same_rows(rows_of(series, "start_year", "students"), expected)
 
 
+def generated_histories(random):
+    """Schools' spellings by year, and the true parish of each spelling.
+
+    A fifth of the parishes are renamed. Some schools move within their county, also out of a
+    parish that has no other, and some slip once: in their first year, their last or in between.
+    """
+
+    def invented():
+        return "".join(random.choices(ascii_uppercase, k=random.randint(6, 14)))
+
+    histories, truth = [], {}
+    for county in range(1, 101):
+        names = []
+        for _ in range(5):
+            renamed = random.randint(3, 9) if random.random() < 0.2 else 12
+            names.append([invented()] * renamed + [invented()] * (12 - renamed))
+        for home in [home for home in range(5) for _ in range(random.choice([1, 1, 2, 4, 8]))]:
+            years = range(random.choice([0, 0, 2, 4]), random.choice([9, 11, 12, 12]))
+            move = random.choice(years[2:]) if random.random() < 0.06 else 12
+            slip = random.choice([years[0], years[-1], random.choice(years), *[None] * 15])
+            history = {}
+            for year in years:
+                parish = home if year < move else (home + 1) % 5
+                name = names[parish][year]
+                if year == slip:
+                    name = random.choice([name[:2] + name[3:], invented() * 10, name.lower()])
+                history[year] = (county, f"COUNTY {county}", name)
+                truth[history[year]] = (county, parish)
+            histories.append(history)
+    return histories, truth
+
+
+def test_generated_histories_are_harmonized_with_few_errors(spark):
+    histories, truth = generated_histories(Random(7))
+    rows = [
+        (100 * school + year, f"S{school}", f"{2010 + year}-{2011 + year} Inicio", *spelling, 1)
+        for school, history in enumerate(histories)
+        for year, spelling in history.items()
+    ]
+    found = rows_of(parishes.harmonize(frame(spark, rows, SCHEMA)), *parishes.SPELLING, "place")
+    place = {row[:3]: row[3] for row in found}
+    joined, same = (
+        {(a, b) for a, b in combinations(truth, 2) if by[a] == by[b]} for by in (place, truth)
+    )
+    precision, recall = len(joined & same) / len(joined), len(joined & same) / len(same)
+    assert len(same) > 300 and precision >= 0.95 and recall >= 0.9, (precision, recall)
+
+
+def test_a_one_off_name_without_any_evidence_is_unresolved(spark):
+    lone = frame(spark, [(1, "S", "2015-2016 Inicio", *NONSENSE, 1)], SCHEMA)
+    assert rows_of(parishes.harmonize(lone), "relation") == [("unresolved",)]
+
+
 @pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
 def test_series_count_every_student_once(spark, request, data):
     data_dir = request.getfixturevalue(data)
