@@ -1,7 +1,8 @@
 """The three published reports: teacher load, gender share and enrollment trend.
 
 Facts are summed by code before they meet the institutions, so a code with any number of facts
-enters the join as one row. Sums skip nulls, and nulls sort as the greatest value.
+enters the join as one row. The trend first narrows the facts to its province's codes. Sums skip
+nulls, and nulls sort as the greatest value.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from aulario.functions.numbers import rounded_percent, rounded_ratio
 from aulario.model.star import Star
-from aulario.schema import CODE, LABEL, LEVEL, PROVINCE, STUDENTS, TEACHERS
-from aulario.scratch import store_all
+from aulario.operators.joins import fits_broadcast, lookup
+from aulario.schema import CODE, FACT_ID, LABEL, LEVEL, PROVINCE, STUDENTS, TEACHERS
+from aulario.scratch import materialize, store_all
 
 REPORT_LABEL = "2023-2024 Inicio"
 TREND_PROVINCE = "LOJA"
@@ -63,12 +65,16 @@ def enrollment_trend(
 
     Labels are compared as text, and an institution's whole past counts in its present province.
     """
-    local = star.placed_institutions().where(F.col(PROVINCE) == province)
+    local = star.placed_institutions().where(F.col(PROVINCE) == province).select(CODE)
+    recent = star.facts.where(F.col(LABEL) >= start)
+    # Spark can't tell the size of a join, but these codes are no more than all the institutions.
+    if fits_broadcast(star.institutions.select(CODE)):
+        local_facts = recent.join(F.broadcast(local), CODE, "left_semi")
+    else:
+        local_facts = lookup(recent, materialize(local), [CODE], "left_semi", spread_by=FACT_ID)
     return (
-        star.facts.where(F.col(LABEL) >= start)
-        .groupBy(CODE, LABEL)
+        local_facts.groupBy(CODE, LABEL)
         .agg(*sums([STUDENTS]))
-        .join(local, CODE)
         .groupBy(LABEL)
         .agg(F.count("*").alias("instituciones_activas"), *sums([STUDENTS]))
         .orderBy(LABEL)

@@ -23,6 +23,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def qualified_path(self) -> str:
+        """The path with its scheme, and absolute."""
+        return self._files.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
@@ -44,6 +48,13 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
+    def adopt(self, path: str) -> None:
+        """Move a finished folder in here, so that all its files appear at once."""
+        source = self._path_class(path)
+        self._files.mkdirs(self._root)
+        if not self._files.rename(source, self._entry(source.getName())):
+            raise OSError(f"{path} could not be moved to {self.path}")
+
     def _entry(self, name: str):
         return self._path_class(self._root, name)
 

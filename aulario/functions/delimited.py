@@ -51,6 +51,12 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.split(unquoted, "\n;")).otherwise(F.split(line, ";"))
 
 
+def ends_in_quote(line: Column) -> Column:
+    """Whether the line's last field opens a quote and never closes it."""
+    quoted = r'"(?:[^"]++|"")*+'
+    return line.contains('"') & line.rlike(rf'\A(?:(?:{quoted}"|(?!"))[^;]*+;)*+{quoted}\z')
+
+
 def is_blank(line: Column) -> Column:
     return F.ltrim(line) == ""
 

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_REGULAR = "([0-9]{4}-[0-9]{4}) Inicio"
-_IRREGULAR_PERIOD = "other"
+from aulario.schema import LABEL
+
+PERIOD = "period"
+
+_YEARS = "[0-9]{4}-[0-9]{4}"
+_SUFFIX = " Inicio"
+_REGULAR = _YEARS + _SUFFIX
+_IRREGULAR = "other"
 
 
 def is_regular(label: Column) -> Column:
@@ -21,14 +27,40 @@ def start_year(label: Column) -> Column:
 
 
 def period(label: Column) -> Column:
-    """The folder that stores a label's facts: ``2023-2024``, or ``other`` if it is irregular.
+    """The folder that stores a label's facts.
 
-    Raw labels make poor folder names: they may be empty, or differ only in case or spaces.
+    It is ``2023-2024`` for a regular label, ``2023-2024-other`` for any other that begins with
+    those years, and else ``other``. Raw labels make poor folder names: they may be empty or very
+    long, or differ only in case or spaces.
     """
-    return F.when(is_regular(label), F.substring(label, 1, 9)).otherwise(_IRREGULAR_PERIOD)
+    years = F.substring(label, 1, 9)
+    return (
+        F.when(is_regular(label), years)
+        .when(years.rlike(_YEARS), F.concat(years, F.lit(f"-{_IRREGULAR}")))
+        .otherwise(_IRREGULAR)
+    )
 
 
 def period_of(label: str) -> str:
     """``period`` for a label given as a parameter."""
-    regular = re.fullmatch(_REGULAR, label)
-    return regular[1] if regular else _IRREGULAR_PERIOD
+    if re.fullmatch(_REGULAR, label):
+        return label[:9]
+    return f"{label[:9]}-{_IRREGULAR}" if re.match(_YEARS, label) else _IRREGULAR
+
+
+def with_period(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(PERIOD, period(F.col(LABEL)))
+
+
+def pruned_by_label(rows: DataFrame, partition: str = PERIOD) -> DataFrame:
+    """Rows stored by ``period``, without that column, such that filters on the label skip folders.
+
+    A regular label is rebuilt from its folder's name, which makes any condition on it a partition
+    filter. For the others, restating how they are filed lets Catalyst work out the one folder in
+    which a given label can lie.
+    """
+    folder = F.col(partition)
+    regular = rows.where(~folder.endswith(_IRREGULAR))
+    irregular = rows.where(folder.endswith(_IRREGULAR) & (folder == period(F.col(LABEL))))
+    rebuilt = regular.withColumn(LABEL, F.concat(folder, F.lit(_SUFFIX)))
+    return rebuilt.unionByName(irregular).drop(partition)

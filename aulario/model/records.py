@@ -90,14 +90,19 @@ def screen(raw: DataFrame, keys: Sequence[str] = (CODE,)) -> DataFrame:
 
 
 def accepted(screened: DataFrame) -> DataFrame:
-    """The screened records without a reason, with exactly the values that will be stored.
+    """The screened records without a reason, with whole numbers and their text untouched."""
+    rows = screened.where(F.col(REASON).isNull()).drop(REASON)
+    return rows.withColumns(
+        {name: F.col(name).try_cast("int") for name in NUMBERS if name in rows.columns}
+    )
+
 
-    Text is cut to its length here, before keys are compared, so that two values can't differ in
-    a batch and then turn out equal in the table.
+def as_stored(records: DataFrame) -> DataFrame:
+    """Accepted records without the spaces that lie beyond their columns' lengths.
+
+    A full load starts from these, so that two keys can't differ in it and be equal once stored.
     """
-    rows = screened.where(F.col(REASON).isNull()).drop(REASON)
-    numbers = {name: F.col(name).try_cast("int") for name in NUMBERS if name in rows.columns}
-    return cut_to_lengths(rows.withColumns(numbers), _LENGTHS)
+    return cut_to_lengths(records, _LENGTHS)
 
 
 def set_aside(screened: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from aulario.concurrency import together
 from aulario.functions.numbers import stored_ratio
 from aulario.operators.columns import select_present, select_required
 from aulario.operators.joins import lookup
-from aulario.operators.numbering import number_rows
+from aulario.operators.numbering import SORT_KEY, number_rows, number_stretches
 from aulario.operators.ranking import latest_per_key
 from aulario.schema import (
     ATTRIBUTES,
@@ -101,7 +101,9 @@ def build_institutions(records: DataFrame, locations: DataFrame) -> DataFrame:
 def build_facts(records: DataFrame, start: int = 1) -> DataFrame:
     """One fact for each record, numbered in source order. Only the two totals are required."""
     select_required(records, [STUDENTS, TEACHERS])
-    measures = select_present(records, [POSITION, CODE, LABEL, *COUNTS])
+    measures = select_present(records, [POSITION, SORT_KEY, CODE, LABEL, *COUNTS])
+    if SORT_KEY in measures.columns:
+        return with_ratio(number_stretches(measures, POSITION, FACT_ID, start).drop(POSITION))
     return with_ratio(number_rows(measures, [POSITION], FACT_ID, start).drop(POSITION))
 
 

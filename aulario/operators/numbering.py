@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aulario.operators.joins import join_null_safe
+from aulario.operators.joins import join_null_safe, lookup
 from aulario.scratch import materialize, store
 from aulario.session import shuffle_partitions
 
@@ -55,6 +56,38 @@ def number_in_place(stored: DataFrame, name: str, start: int = 1) -> DataFrame:
     return stored.select((first + index).alias(name), "*").drop(SORT_KEY)
 
 
+def with_sort_key(rows: DataFrame, position: str, counted: Column) -> DataFrame:
+    """Prepare the ``counted`` rows for ``number_stretches``. The result must then be stored."""
+    key = F.when(counted, F.monotonically_increasing_id())
+    return rows.sortWithinPartitions(position).withColumn(SORT_KEY, key)
+
+
+def number_stretches(stored: DataFrame, position: str, name: str, start: int = 1) -> DataFrame:
+    """``number_rows`` by ``position``, but without moving rows that lie as they were scanned.
+
+    The high bits of a position name the split that the row came from, and a split's rows in one
+    partition are a stretch. A row's number is its index there plus the sizes of the stretches
+    before. If stretches overlap or have lost rows, as after a shuffle or filter, it sorts instead.
+    """
+    stretch = {"_split": position, "_partition": SORT_KEY}
+    marked = stored.withColumns({k: F.shiftright(v, _INDEX_BITS) for k, v in stretch.items()})
+    extents = (F.min(position), F.max(position), F.min(SORT_KEY), F.max(SORT_KEY), F.count("*"))
+    found = marked.groupBy(*stretch).agg(*extents)
+    found = found.toDF("split", "partition", "first", "last", "low", "high", "size").collect()
+    found.sort(key=lambda each: each.first)
+    are_whole = all(each.high - each.low + 1 == each.size for each in found)
+    if not (found and are_whole and all(a.last < b.first for a, b in pairwise(found))):
+        return number_rows(stored.drop(SORT_KEY), [position], name, start)
+
+    numbers = accumulate((each.size for each in found), initial=start)
+    shifts = [(each.split, each.partition, n - each.low) for each, n in zip(found, numbers)]
+    table = pa.table(list(map(list, zip(*shifts))), [*stretch, "_shift"])
+    table = stored.sparkSession.createDataFrame(table)
+    shifted = lookup(marked, table, list(stretch), spread_by=position)
+    number = (F.col(SORT_KEY) + F.col("_shift")).alias(name)
+    return shifted.select(number, *stored.drop(SORT_KEY).columns)
+
+
 def with_running_total(
     rows: DataFrame, group: Sequence[str], order: str, block: Column, weight: Column
 ) -> DataFrame:

@@ -64,10 +64,8 @@ OVER_LIMIT = "coalesce({}, false)".format(
         + [f"abs({STORED_RATIO}) >= 100000000"]
     )
 )
-AS_STORED = ", ".join(
-    [f"left({name}, {most}) AS {name}" for name, most in LENGTHS.items()]
-    + [f"TRY_CAST({name} AS INT) AS {name}" for name in NUMBERS]
-)
+AS_WHOLE = each("TRY_CAST(@ AS INT) AS @", NUMBERS)
+AS_STORED = ", ".join([f"left({name}, {n}) AS {name}" for name, n in LENGTHS.items()] + [AS_WHOLE])
 
 _MODEL_NAMES = """RENAME (
     amie AS cod_amie, tipo_educacion AS nivel_educacion,
@@ -92,8 +90,9 @@ non_empty AS (SELECT * FROM raw WHERE {each("@ IS NOT NULL", RAW_COLUMNS, " OR "
 renamed AS (SELECT * {_MODEL_NAMES} FROM raw),
 filled AS (SELECT * REPLACE ({_FILLED}) FROM renamed SEMI JOIN non_empty USING (src_pos)),
 clean AS (SELECT * REPLACE ({each("@::BIGINT AS @", NUMBERS)}) FROM filled),
-loadable AS (
-    SELECT * REPLACE ({AS_STORED}) FROM filled WHERE cod_amie IS NOT NULL AND NOT {OVER_LIMIT})
+accepted AS (
+    SELECT * REPLACE ({AS_WHOLE}) FROM filled WHERE cod_amie IS NOT NULL AND NOT {OVER_LIMIT}),
+loadable AS (SELECT * REPLACE ({AS_STORED}) FROM accepted)
 """
 
 UPDATES = f"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aulario.analytics.reports import REPORT_LABEL
 from aulario.model import records
@@ -43,7 +44,9 @@ def replace_fact_year(
 ) -> DataFrame:
     """Reload one school year from the release, touching no other year."""
     warehouse = _restored(spark, data_dir, output_folder(spark, output_dir, "merge"), FACTS)
-    merges.replace_year(warehouse, _loadable(spark, data_dir), label)
+    # Filtered before it is screened, so that the scan skips the other years.
+    year = read_release(spark, data_dir).where(F.col(LABEL) == label)
+    merges.replace_year(warehouse, records.accepted(records.screen(year)), label)
     return warehouse.read(FACTS).drop(RATIO)
 
 

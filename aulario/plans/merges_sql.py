@@ -1,10 +1,11 @@
 """What the jobs in ``merges`` return, in DuckDB's SQL."""
 
 from aulario.plans.common_sql import (
-    AS_STORED,
+    AS_WHOLE,
     ATTRIBUTES,
     LAST_REPORTED,
     LATEST,
+    LENGTHS,
     LOCATION,
     OVER_LIMIT,
     RELEASE,
@@ -14,25 +15,42 @@ from aulario.plans.common_sql import (
     same,
 )
 
+
+def _as_known(rows: str, table: str, keys: str) -> str:
+    """``rows`` with their ``keys`` cut to length, unless ``table`` has them as they are."""
+    is_stored = f"EXISTS (FROM {table} s WHERE {same(keys, 'r', 's')})"
+    texts = [key for key in keys.split(", ") if key in LENGTHS]
+    values = ", ".join(f"if({is_stored}, {k}, left({k}, {LENGTHS[k]})) AS {k}" for k in texts)
+    return f"(SELECT * REPLACE ({values}) FROM {rows} r)"
+
+
+_CHANGES_CUT = ", ".join(
+    f"if(r.{name} = o.{name}, o.{name}, left(r.{name}, {LENGTHS[name]})) AS {name}"
+    for name in ATTRIBUTES.split(", ")
+)
 _LAST_FACT_ID = "(SELECT coalesce(max(id_matricula), 0) FROM wh_matricula)"
 _NEW_FACT = f"""{_LAST_FACT_ID} + row_number() OVER (ORDER BY src_pos) AS id_matricula,
     cod_amie, anio_lectivo, {SIX_COUNTS}"""
 _MERGED_LOCATIONS = f"""
 {RELEASE},
+located AS {_as_known("accepted", "wh_ubicacion", LOCATION)},
 merged AS (
     SELECT *, false AS is_new FROM wh_ubicacion
     UNION ALL
     SELECT (SELECT coalesce(max(id_ubicacion), 0) FROM wh_ubicacion)
             + row_number() OVER (ORDER BY min(src_pos)),
         {LOCATION}, true
-    FROM loadable r ANTI JOIN wh_ubicacion l ON {same(LOCATION, "r", "l")} GROUP BY {LOCATION})
+    FROM located r ANTI JOIN wh_ubicacion l ON {same(LOCATION, "r", "l")} GROUP BY {LOCATION})
 """
 
 MERGE_DIM_LOCATION = f"WITH {_MERGED_LOCATIONS} SELECT * FROM merged"
 
 UPSERT_DIM_INSTITUTION = f"""
 WITH {_MERGED_LOCATIONS},
-latest AS (SELECT * FROM loadable QUALIFY {LATEST}),
+coded AS (FROM {_as_known("located", "wh_institucion", "cod_amie")} QUALIFY {LATEST}),
+latest AS (
+    SELECT cod_amie, {_CHANGES_CUT}, {LOCATION}
+    FROM coded r LEFT JOIN wh_institucion o USING (cod_amie)),
 incoming AS (
     SELECT cod_amie, {ATTRIBUTES}, min(id_ubicacion) AS id_ubicacion
     FROM latest r JOIN merged l ON {same(LOCATION, "r", "l")} GROUP BY ALL)
@@ -45,10 +63,12 @@ SELECT *, 'unchanged' FROM wh_institucion ANTI JOIN incoming USING (cod_amie)
 """
 
 APPEND_NEW_YEARS = f"""
-WITH {RELEASE}
+WITH {RELEASE},
+labelled AS {_as_known("accepted", "wh_matricula", "anio_lectivo")},
+coded AS {_as_known("labelled", "wh_institucion", "cod_amie")}
 SELECT {_NEW_FACT}, ({STORED_RATIO})::DECIMAL(10, 2) AS ratio_est_docente,
     cod_amie NOT IN (SELECT cod_amie FROM wh_institucion) AS new_institution
-FROM loadable ANTI JOIN wh_matricula USING (anio_lectivo) WHERE anio_lectivo IS NOT NULL
+FROM coded ANTI JOIN wh_matricula USING (anio_lectivo) WHERE anio_lectivo IS NOT NULL
 """
 
 REPLACE_FACT_YEAR = f"""
@@ -61,9 +81,10 @@ SELECT {_NEW_FACT} FROM loadable WHERE anio_lectivo = '2023-2024 Inicio'
 MERGE_CORRECTIONS = f"""
 WITH {UPDATES},
 sound AS (
-    SELECT * REPLACE ({AS_STORED}) FROM updates
+    SELECT * REPLACE ({AS_WHOLE}) FROM updates
     WHERE cod_amie IS NOT NULL AND anio_lectivo IS NOT NULL AND NOT {OVER_LIMIT}),
-winners AS (SELECT * FROM sound QUALIFY {LAST_REPORTED}),
+winners AS (
+    FROM {_as_known("sound", "wh_matricula", "cod_amie, anio_lectivo")} QUALIFY {LAST_REPORTED}),
 lowest AS (SELECT cod_amie, anio_lectivo, min(id_matricula) AS id FROM wh_matricula GROUP BY ALL)
 SELECT *, 'kept' AS action FROM wh_matricula ANTI JOIN winners USING (cod_amie, anio_lectivo)
 UNION ALL

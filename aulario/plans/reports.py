@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aulario.analytics import breakdowns, reports
 from aulario.analytics.reports import REPORT_LABEL, TREND_PROVINCE, TREND_START
-from aulario.functions.labels import period
+from aulario.functions.labels import PERIOD, pruned_by_label, with_period
 from aulario.model import records
 from aulario.model.star import build_star
-from aulario.schema import LABEL
 from aulario.scratch import materialize, output_folder, store
 from aulario.sources.datasets import read_release, read_snapshot
 
@@ -41,7 +39,7 @@ def release_teacher_load(
 ) -> DataFrame:
     """The teacher-load report as it would read once the latest release is loaded."""
     loadable = records.accepted(records.screen(read_release(spark, data_dir)))
-    return reports.teacher_load(build_star(materialize(loadable)), label)
+    return reports.teacher_load(build_star(materialize(records.as_stored(loadable))), label)
 
 
 def teacher_load_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +83,6 @@ def enrollment_cube(spark: SparkSession, data_dir: str, output_dir: str | None =
 def enrollment_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one flat table of facts, institutions and locations, a folder to each school year."""
     folder = output_folder(spark, output_dir, "enrollment_wide")
-    wide = read_snapshot(spark, data_dir).flattened().withColumn("period", period(F.col(LABEL)))
-    wide.write.parquet(folder, partitionBy="period")
-    return spark.read.schema(wide.schema).parquet(folder).drop("period")
+    wide = with_period(read_snapshot(spark, data_dir).flattened())
+    wide.write.parquet(folder, partitionBy=PERIOD)
+    return pruned_by_label(spark.read.schema(wide.schema).parquet(folder))

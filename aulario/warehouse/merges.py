@@ -2,21 +2,25 @@
 
 All of them take accepted records (``model.records.accepted``), never change a stored id, and
 rewrite only the school years that they touch.
+
+Spaces beyond a column's length are cut on storing, but older rows may still have them. So a key is
+first looked up as it came, and only if it isn't stored that way is it cut and looked up again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.concurrency import together
-from aulario.functions.labels import period, period_of
+from aulario.functions.labels import period_of
 from aulario.model import star
 from aulario.model.star import Star
-from aulario.operators.columns import union_all
+from aulario.operators.columns import any_of, union_all
+from aulario.operators.constraints import cut_to_lengths
 from aulario.operators.joins import join_null_safe, lookup
 from aulario.operators.numbering import number_rows
 from aulario.operators.ranking import greatest_per_key
@@ -59,7 +63,8 @@ def add_locations(warehouse: ParquetWarehouse, records: DataFrame) -> DataFrame:
     """Store the locations that are new. Returns the whole dimension, with ``is_new``."""
     stored = warehouse.read(LOCATIONS)
     last_id = _greatest_id(stored, LOCATION_ID)
-    unseen = join_null_safe(star.first_seen_locations(records), stored, LOCATION, "left_anti")
+    seen = star.first_seen_locations(_as_known(records, stored, LOCATIONS, LOCATION))
+    unseen = join_null_safe(seen, stored, LOCATION, "left_anti")
     warehouse.append(LOCATIONS, star.number_locations(unseen, last_id + 1))
     return warehouse.read(LOCATIONS).withColumn("is_new", F.col(LOCATION_ID) > last_id)
 
@@ -72,10 +77,17 @@ def upsert_institutions(warehouse: ParquetWarehouse, records: DataFrame) -> Data
     add_locations(warehouse, records)
     values = F.struct(*ATTRIBUTES, LOCATION_ID)
     before = warehouse.read(INSTITUTIONS).select(CODE, values.alias("old"))
-    latest = star.build_institutions(records, warehouse.read(LOCATIONS))
+    latest = _institutions(warehouse, _as_known(records, before, INSTITUTIONS, [CODE]))
     merged = before.join(latest.select(CODE, values.alias("new")), CODE, "full")
+    kept, old = F.coalesce("new", "old"), F.col("old")
+    attributes = [
+        F.when(kept[name] == old[name], old[name])
+        .otherwise(F.substring(kept[name], 1, INSTITUTIONS.lengths[name]))
+        .alias(name)
+        for name in ATTRIBUTES
+    ]
     warehouse.tables[INSTITUTIONS].replace(
-        merged.withColumn("kept", F.coalesce("new", "old")).select(CODE, "kept.*")
+        merged.select(CODE, *attributes, kept[LOCATION_ID].alias(LOCATION_ID))
     )
     action = (
         F.when(F.col("old").isNull(), "inserted")
@@ -94,12 +106,13 @@ def append_new_years(warehouse: ParquetWarehouse, records: DataFrame) -> DataFra
     before = warehouse.star()
     labels = materialize(before.facts.groupBy(LABEL).agg(F.max(FACT_ID).alias(FACT_ID)))
     last_id = _greatest_id(labels, FACT_ID)
-    labelled = records.where(F.col(LABEL).isNotNull())
-    fresh = materialize(lookup(labelled, labels, [LABEL], "left_anti", spread_by=POSITION))
+    labelled = _as_known(records.where(F.col(LABEL).isNotNull()), labels, FACTS, [LABEL])
+    fresh = lookup(labelled, labels, [LABEL], "left_anti", spread_by=POSITION)
+    fresh = materialize(_as_known(fresh, before.institutions, INSTITUTIONS, [CODE]))
 
     newcomers = materialize(star.latest_returns(fresh).join(before.institutions, CODE, "left_anti"))
     add_locations(warehouse, newcomers)
-    warehouse.append(INSTITUTIONS, star.build_institutions(newcomers, warehouse.read(LOCATIONS)))
+    warehouse.append(INSTITUTIONS, _institutions(warehouse, newcomers))
     warehouse.append(FACTS, star.build_facts(fresh, last_id + 1))
 
     appended = warehouse.read(FACTS).where(F.col(FACT_ID) > last_id)
@@ -113,10 +126,11 @@ def replace_year(warehouse: ParquetWarehouse, records: DataFrame, label: str) ->
     facts = warehouse.tables[FACTS]
     last_id = _greatest_id(facts.read(), FACT_ID)
     revised = star.build_facts(records.where(F.col(LABEL) == label), last_id + 1)
-    # Irregular labels share a folder, so replacing one of them has to carry the others over.
+    spellings = (label, label[: max(FACTS.lengths[LABEL], len(label.rstrip(" ")))])
+    # A year's irregular labels share a folder, so replacing one has to carry the others over.
     periods = [period_of(label)]
-    neighbours = facts.read(periods).where(~F.col(LABEL).eqNullSafe(label))
-    facts.replace(neighbours.unionByName(revised), periods)
+    neighbours = facts.read(periods).where(~any_of(map(F.col(LABEL).eqNullSafe, spellings)))
+    facts.replace(neighbours.unionByName(cut_to_lengths(revised, FACTS.lengths)), periods)
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -135,8 +149,9 @@ def merge_corrections(warehouse: ParquetWarehouse, updates: DataFrame) -> DataFr
     winners = materialize(
         latest_updates(updates.select(*_RETURN, "reported_at", "update_id", *COUNTS))
     )
-    periods = {name for (name,) in winners.select(period(F.col(LABEL))).distinct().collect()}
+    periods = facts.partitions_of(winners)
     touched = facts.read(periods)
+    winners = latest_updates(_as_known(winners, touched, FACTS, _RETURN, spread_by="update_id"))
 
     lowest_ids = touched.groupBy(*_RETURN).agg(F.min(FACT_ID).alias(FACT_ID))
     matched = materialize(winners.join(lowest_ids, _RETURN, "left"))
@@ -144,7 +159,7 @@ def merge_corrections(warehouse: ParquetWarehouse, updates: DataFrame) -> DataFr
     unmatched = matched.where(F.col(FACT_ID).isNull()).drop(FACT_ID)
     inserted = number_rows(unmatched, ["update_id"], FACT_ID, last_id + 1)
     corrected = star.with_ratio(updated.unionByName(inserted)).select(*FACTS.columns)
-    untouched = lookup(touched, winners.select(_RETURN), _RETURN, "left_anti", spread_by=FACT_ID)
+    untouched = lookup(touched, matched.select(_RETURN), _RETURN, "left_anti", spread_by=FACT_ID)
     facts.replace(union_all([untouched, corrected]), periods)
 
     marks = updated.select(FACT_ID, F.lit("updated").alias("action"))
@@ -153,5 +168,30 @@ def merge_corrections(warehouse: ParquetWarehouse, updates: DataFrame) -> DataFr
     return after.withColumn("action", F.coalesce("action", otherwise))
 
 
+def _as_known(
+    records: DataFrame,
+    stored: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    spread_by: str = POSITION,
+) -> DataFrame:
+    """Cut the records' ``keys`` to their lengths in ``table``, unless they are ``stored`` uncut."""
+    lengths = {key: table.lengths[key] for key in keys if key in table.lengths}
+    is_uncut = any_of(F.length(key) > most for key, most in lengths.items())
+    uncut = stored.where(is_uncut).select(*keys, F.lit(True).alias("_uncut")).distinct()
+    found = lookup(records, materialize(uncut), keys, "left", spread_by=spread_by, null_safe=True)
+    return found.withColumns(
+        {
+            key: F.when(F.col("_uncut"), F.col(key)).otherwise(F.substring(key, 1, most))
+            for key, most in lengths.items()
+        }
+    ).drop("_uncut")
+
+
+def _institutions(warehouse: ParquetWarehouse, records: DataFrame) -> DataFrame:
+    locations = warehouse.read(LOCATIONS)
+    return star.build_institutions(_as_known(records, locations, LOCATIONS, LOCATION), locations)
+
+
 def _greatest_id(rows: DataFrame, name: str) -> int:
     return rows.agg(F.coalesce(F.max(name), F.lit(0))).first()[0]

@@ -3,21 +3,27 @@
 Spark writes each change to a new folder. A small version file, added last, then lists the folders
 that make up the table. So a job that dies leaves the table as it was, a job may read the rows that
 it is replacing, and no file is ever deleted or overwritten. A table has one writer at a time.
+
+The files lie under ``_data``, where a plain read of the table's folder fails to find them, instead
+of returning superseded rows too.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from aulario.folders import Folder
 from aulario.operators.columns import conform, empty_frame
 
-_PARTITION = "part"
+PARTITION = "part"
+_CHANGE = "change"
 
 
 class _Version(NamedTuple):
@@ -38,6 +44,7 @@ class ParquetTable:
     ) -> None:
         self._spark = spark
         self._path = path.rstrip("/")
+        self._data = f"{self._path}/_data"
         self._no_rows = empty_frame(spark, schema)
         self._partition = partition
         self._versions = Folder(spark, f"{self._path}/_versions")
@@ -47,16 +54,38 @@ class ParquetTable:
         """Whether anything was ever written, even if that was no rows."""
         return self._current().number > 0
 
-    def folders(self) -> list[str]:
-        """The folders that hold the table now. Any others under its path are superseded."""
-        return [f"{self._path}/{folder}" for folder in self._current().folders]
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that hold all or some partitions now. Any others of theirs are superseded."""
+        live = self._current().folders
+        return [f"{self._data}/{folder}" for folder in live if _is_among(folder, partitions)]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all or some partitions as they are now, whatever is written later."""
-        folders = [folder for folder in self.folders() if _is_among(folder, partitions)]
+        return self.read_with_partition(partitions).drop(PARTITION)
+
+    def read_with_partition(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """``read`` with the partition column ``part``, if the table has one and any rows."""
+        folders = self.folders(partitions)
         if not folders:
             return self._no_rows
-        return self._spark.read.schema(self._no_rows.schema).parquet(*folders)
+        schema = StructType(list(self._no_rows.schema))
+        if self._partition is None:
+            return self._spark.read.schema(schema).parquet(*folders)
+        reader = self._spark.read.schema(schema.add(_CHANGE, "string").add(PARTITION, "string"))
+        return reader.option("basePath", self._data).parquet(*folders).drop(_CHANGE)
+
+    def partitions_of(self, rows: DataFrame) -> set[str] | None:
+        """The partitions to which ``rows`` belong, or ``None`` if the table has no partitions."""
+        if self._partition is None:
+            return None
+        return {str(name) for (name,) in rows.select(self._partition).distinct().collect()}
+
+    def fragmented(self, folders: int) -> set[str] | None:
+        """The partitions that lie in at least so many folders. ``None`` stands for all rows."""
+        live = self._current().folders
+        if self._partition is None:
+            return None if len(live) >= folders else set()
+        return {name for name, n in Counter(map(_partition_of, live)).items() if n >= folders}
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows``, matching columns by name."""
@@ -79,13 +108,13 @@ class ParquetTable:
         self._known = version
 
     def _write(self, rows: DataFrame) -> list[str]:
-        name = uuid.uuid4().hex
-        target = f"{self._path}/{name}"
+        name = f"{_CHANGE}={uuid.uuid4().hex}"
+        target = f"{self._data}/{name}"
         rows = conform(rows, dict(self._no_rows.dtypes))
         if self._partition is None:
             rows.write.parquet(target)
             return [name]
-        rows.withColumn(_PARTITION, self._partition).write.parquet(target, partitionBy=_PARTITION)
+        rows.withColumn(PARTITION, self._partition).write.parquet(target, partitionBy=PARTITION)
         return [f"{name}/{partition}" for partition in Folder(self._spark, target).names()]
 
     def _current(self) -> _Version:
@@ -102,4 +131,8 @@ def _file_name(number: int) -> str:
 
 
 def _is_among(folder: str, partitions: Collection[str] | None) -> bool:
-    return partitions is None or folder.rpartition(f"/{_PARTITION}=")[2] in partitions
+    return partitions is None or _partition_of(folder) in partitions
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition(f"/{PARTITION}=")[2]

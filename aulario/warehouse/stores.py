@@ -7,11 +7,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulario.functions.labels import period
+from aulario.folders import Folder
+from aulario.functions.labels import PERIOD, period, pruned_by_label, with_period
 from aulario.model.star import Star
 from aulario.operators.columns import conform
 from aulario.schema import FACTS, LABEL, TABLES, Table
-from aulario.warehouse.parquet_table import ParquetTable
+from aulario.warehouse.parquet_table import PARTITION, ParquetTable
 
 
 class Warehouse(ABC):
@@ -52,7 +53,8 @@ class ParquetWarehouse(Warehouse):
         return any(table.exists() for table in self.tables.values())
 
     def read(self, table: Table) -> DataFrame:
-        return self.tables[table].read()
+        rows = self.tables[table].read_with_partition()
+        return pruned_by_label(rows, PARTITION) if PARTITION in rows.columns else rows
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self.tables[table].append(rows)
@@ -61,20 +63,19 @@ class ParquetWarehouse(Warehouse):
 class CatalogWarehouse(Warehouse):
     """Named tables in a database of Spark's catalog, which enforces their types and lengths.
 
-    The database and its tables are created if they are absent.
+    Any SQL client of the catalog can read them. The database and its tables are created if they
+    are absent, over any files that ``path`` already has. The facts are partitioned by one more
+    column, ``period`` (see ``functions.labels``).
     """
 
     def __init__(self, spark: SparkSession, database: str, path: str) -> None:
         self._spark = spark
         self._database = database
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION '{location}'", [database])
+        path = Folder(spark, path).qualified_path()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) {_location(path)}", [database])
         for table in TABLES:
-            columns = ", ".join(f"{name} {kind}" for name, kind in table.columns.items())
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({columns}) USING parquet",
-                [self.name_of(table)],
-            )
+            if not spark.catalog.tableExists(self.name_of(table)):
+                self._create(table, f"{path}/{table.name}")
 
     def name_of(self, table: Table) -> str:
         return f"{self._database}.{table.name}"
@@ -82,10 +83,26 @@ class CatalogWarehouse(Warehouse):
     def declared_types(self, table: Table) -> dict[str, str]:
         """The columns of ``table`` and their types, as the catalog has them."""
         columns = self._spark.sql("DESCRIBE TABLE IDENTIFIER(?)", [self.name_of(table)])
-        return {column.col_name: column.data_type for column in columns.collect()}
+        return {name: kind for name, kind, _ in columns.collect() if name in table.columns}
 
     def read(self, table: Table) -> DataFrame:
-        return self._spark.table(self.name_of(table))
+        rows = self._spark.table(self.name_of(table))
+        return pruned_by_label(rows) if table is FACTS else rows
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        conform(rows, dict(self.read(table).dtypes)).write.insertInto(self.name_of(table))
+        rows = conform(rows, table.types)
+        (with_period(rows) if table is FACTS else rows).write.insertInto(self.name_of(table))
+
+    def _create(self, table: Table, folder: str) -> None:
+        columns = ", ".join(f"{name} {kind}" for name, kind in table.columns.items())
+        layout = f"PARTITIONED BY ({PERIOD} string)" if table is FACTS else ""
+        self._spark.sql(
+            f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet {layout} {_location(folder)}",
+            [self.name_of(table)],
+        )
+        if layout and Folder(self._spark, folder).names():
+            self._spark.catalog.recoverPartitions(self.name_of(table))
+
+
+def _location(path: str) -> str:
+    return "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -74,6 +74,7 @@ _PLACES = [
     ("ORO", 7, "PASAJE", 701, "CENTRO", "Z" + " " * 60, "Costa"),
     ("ORO", 7, "PIÑAS", 702, "CENTRO", "Zona 7", "Costa"),
 ]
+_STORED_PLACES = [*_PLACES[:-2], *_PLACES[:2], _PLACES[-2]]
 _FIELDS = ["NA", '"NA"', " NA", '""', '"a;b"', '"a""b"', '"a"b"c', 'a"b', '"open;', "\\", "S/D"]
 _FIELDS += [" 12 ", "+.5e1", "5.", "1e999", "12,5", "12\x85", "\t3", "0x10", "1d", "Infinity", "é"]
 
@@ -91,7 +92,7 @@ def data_sets(seed: int) -> dict[str, list]:
         "enrollment_raw": _release(random),
         "csv_lines": _lines(random),
         "enrollment_updates": _updates(random),
-        "wh_ubicacion": [(3 * n - 4, *at) for n, at in enumerate(_PLACES[:-2] + _PLACES[:2])],
+        "wh_ubicacion": [(3 * n - 4, *at) for n, at in enumerate(_STORED_PLACES)],
         "wh_institucion": _institutions(random),
         "wh_matricula": _facts(random),
     }
@@ -137,7 +138,7 @@ def _updates(random: Random) -> list[dict]:
 
 
 def _institutions(random: Random) -> list[dict]:
-    codes = [code for code in dict.fromkeys(_CODES) if code not in (None, "C0", "C7", _CODES[-4])]
+    codes = [code for code in dict.fromkeys(_CODES) if code not in (None, "C0", "C7")]
     rows = [_return(random, [0.0]) | {"cod_amie": code} for code in [*codes, "UNUSED"]]
     ids = [-4, -4, -1, 2, 5, 8, 11, 17, 20, 99, None]
     return [

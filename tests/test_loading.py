@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from aulario.analytics import reports
 from aulario.model import records, star
+from aulario.operators import numbering
 from aulario.operators.constraints import limit_violations
 from aulario.plans import modeling
 from aulario.schema import BYTE_ORDER_MARK, FACTS, INSTITUTIONS, LOCATIONS
+from aulario.scratch import materialize
 from aulario.sources.csv_files import read_csv_release
 from aulario.warehouse import loading
 from aulario.warehouse.stores import ParquetWarehouse
 from tests import sample_file
 from tests.odd_data import RELEASE_SCHEMA
 from tests.sample_file import HEADER, ROWS, changed
-from tests.support import assert_same_rows, files_under, frame, rows_of
+from tests.support import assert_same_rows, files_under, frame, rows_of, scratch_files
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +87,32 @@ def test_the_sample_file_loads(spark, tmp_path, warehouse, caplog, mark):
     assert "12 rows and up to 19 columns" in caplog.text
 
 
+@pytest.mark.parametrize("split_bytes", [700, 5000, 10**7])
+def test_facts_are_numbered_unsorted_under_any_split_size(
+    spark, tmp_path, warehouse, configure, monkeypatch, split_bytes
+):
+    rows = [changed(ROWS[0], Total_Estudiantes=str(n), AMIE="A" * (n % 7)) for n in range(90)]
+    for name, first in (("a.csv", 0), ("b.csv", 45)):
+        sample_file.write(tmp_path / "in" / name, [HEADER, *rows[first : first + 45]])
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    monkeypatch.delattr(numbering, "number_rows")
+    before = scratch_files(spark)
+    load = loading.load_files(spark, str(tmp_path / "in"), warehouse, str(tmp_path / "audit"))
+    assert_same_rows(
+        rows_of(load.star.facts, "id_matricula", "total_estudiantes"),
+        enumerate((n for n in range(90) if n % 7), 1),
+    )
+    assert scratch_files(spark) == before
+
+
+@pytest.mark.parametrize(("partitions", "kept"), [(3, "true"), (1, "id % 4 = 0")])
+def test_shuffled_or_filtered_stretches_are_still_numbered_in_order(spark, partitions, kept):
+    rows = spark.range(40).repartition(partitions)
+    stored = materialize(numbering.with_sort_key(rows, "id", F.lit(True))).where(kept)
+    numbered = sorted(rows_of(numbering.number_stretches(stored, "id", "number")))
+    assert numbered == list(enumerate(sorted(row.id for row in stored.collect()), 1))
+
+
 def test_reports_are_published_in_order(batch, tmp_path, as_if_large):
     reports.publish(batch, str(tmp_path))
     assert in_name_order(tmp_path / "teacher_load") == [

@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from aulario import scratch
+from aulario.concurrency import together
 from aulario.folders import Folder
 from aulario.model import records
 from aulario.schema import CODE, FACT_ID, FACTS, INSTITUTIONS, LABEL, LOCATIONS, TABLES
@@ -18,7 +19,7 @@ from aulario.warehouse import merges
 from aulario.warehouse.database import Connection, DatabaseWarehouse, embedded_database
 from aulario.warehouse.parquet_table import ParquetTable
 from aulario.warehouse.stores import CatalogWarehouse, ParquetWarehouse
-from tests.support import assert_same_rows, files_under, frame, rows_of
+from tests.support import assert_same_rows, files_under, frame, rows_of, scratch_files
 
 
 @pytest.fixture
@@ -54,8 +55,20 @@ def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    conf = {"spark.sql.warehouse.dir": "file:/home/analyst/spark-warehouse"}
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x")
+        scratch.scratch_folder(SimpleNamespace(conf=conf, sparkContext=context), "x")
+
+
+def test_a_scope_removes_its_own_scratch_and_no_other(spark):
+    outside = scratch.materialize(spark.range(2))
+    before = scratch_files(spark)
+    with scratch.scratch_scope(spark):
+        together(spark, *[lambda: scratch.materialize(outside)] * 2)
+        assert scratch_files(spark) > before
+    assert scratch_files(spark) == before and ids(outside) == [0, 1]
+    scratch.release(outside)
+    assert scratch_files(spark) < before
 
 
 def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, table):
