@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aulario import plans
 from aulario.analytics import exploration, reports
-from aulario.scratch import output_folder, store
+from aulario.folders import Folder
+from aulario.scratch import output_folder, store, unique_name
 from aulario.session import build_session
 from aulario.sources.csv_files import read_csv_release
 from aulario.sources.deliveries import read_files
 from aulario.streaming.files import FileIngest
 from aulario.warehouse import inventory, loading, merges
 from aulario.warehouse.database import Connection, DatabaseWarehouse
-from aulario.warehouse.stores import ParquetWarehouse, Warehouse
+from aulario.warehouse.stores import CatalogWarehouse, ParquetWarehouse, Warehouse
 
 _WAREHOUSE_HELP = (
     "a folder, or 'postgres' for the database that DB_NAME, DB_PASSWORD and optionally DB_USER, "
@@ -58,8 +59,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean, validate and store delivered files."""
-    warehouse = _open_warehouse(spark, args.warehouse)
-    audit_dir = output_folder(spark, args.audit, "audit")
+    warehouse = _open_warehouse(spark, args)
+    audit_dir = _audit_folder(spark, args)
     if args.multiline:
         if args.strict or args.detect_utf8:
             raise ValueError("--multiline can't be combined with --strict or --detect-utf8")
@@ -75,7 +76,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a Parquet warehouse up to date: its institutions, new years and any revised ones."""
     warehouse = _existing_folder(spark, args.warehouse)
     delivery = read_files(spark, args.input, detect_utf8=args.detect_utf8)
-    audit_dir = output_folder(spark, args.audit, "audit")
+    audit_dir = _audit_folder(spark, args)
     records = loading.admit_files(delivery, audit_dir, args.strict).records
     merges.upsert_institutions(warehouse, records)
     for label in args.replace_year:
@@ -86,7 +87,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish and print the teacher-load, gender-share and trend reports."""
-    star = _open_warehouse(spark, args.warehouse, must_exist=True).star()
+    star = _open_warehouse(spark, args, must_exist=True).star()
     folder = output_folder(spark, args.output, "reports")
     for report in reports.publish(star, folder, args.label, args.province, args.start).values():
         _show(report, args)
@@ -94,7 +95,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Query dim_ubicacion, dim_institucion and fact_matricula in Spark SQL."""
-    _open_warehouse(spark, args.warehouse, must_exist=True).register_views()
+    _open_warehouse(spark, args, must_exist=True).register_views()
     _show(spark.sql(args.query), args)
 
 
@@ -159,6 +160,10 @@ def _parser() -> argparse.ArgumentParser:
     sql = command(_sql)
     sql.add_argument("warehouse", help=_WAREHOUSE_HELP)
     sql.add_argument("query")
+    for user in (load, report, sql):
+        user.add_argument(
+            "--catalog", metavar="DATABASE", help="keep the folder's tables in Spark's catalog"
+        )
 
     watch = command(_watch)
     watch.add_argument("landing", help="the folder in which files appear")
@@ -187,7 +192,22 @@ def _options(job: Callable) -> dict[str, object]:
     }
 
 
-def _open_warehouse(spark: SparkSession, target: str, must_exist: bool = False) -> Warehouse:
+def _audit_folder(spark: SparkSession, args: argparse.Namespace) -> str:
+    """By default a new folder beside the warehouse's tables, so that it lasts as long as they."""
+    beside = None if args.warehouse == "postgres" else f"{args.warehouse}/{unique_name('audit')}"
+    return output_folder(spark, args.audit or beside, "audit")
+
+
+def _open_warehouse(
+    spark: SparkSession, args: argparse.Namespace, must_exist: bool = False
+) -> Warehouse:
+    target = args.warehouse
+    if args.catalog:
+        if target == "postgres" or ParquetWarehouse(spark, target).exists():
+            raise ValueError("--catalog needs a folder of its own")
+        if must_exist and not Folder(spark, target).names():
+            raise ValueError(f"There is no warehouse in {target}")
+        return CatalogWarehouse(spark, args.catalog, target)
     if target != "postgres":
         return _existing_folder(spark, target) if must_exist else ParquetWarehouse(spark, target)
     optional = {name: os.getenv(f"DB_{name.upper()}") for name in ("user", "host", "port")}

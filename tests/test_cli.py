@@ -21,6 +21,35 @@ def test_load_then_report_then_query(spark, tmp_path, capsys):
     assert "|10|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_the_default_audit_lies_with_the_warehouse(spark, tmp_path, caplog):
+    broken = changed(ROWS[0], Nombre_Institucion='"Two ""long""\nlines"')
+    source = sample_file.write(tmp_path / "a.csv", [*LINES, broken, changed(ROWS[0], AMIE="")])
+    assert cli.main(["load", source, str(tmp_path / "warehouse")]) == 0
+    (audit,) = tmp_path.glob("warehouse/audit_*")
+    assert rows_of(spark.read.parquet(f"{audit}/files"), "unclosed_quotes") == [(1,)]
+    assert ("missing_code",) in rows_of(spark.read.parquet(f"{audit}/rejected"), "reason")
+    assert "1 lines end inside a quote" in caplog.text
+
+
+def test_plain_sql_reads_a_load_into_the_catalog(spark, tmp_path, capsys):
+    source, warehouse = sample_file.write(tmp_path / "a.csv"), str(tmp_path / "warehouse")
+    assert cli.main(["load", source, warehouse, "--catalog", "schools"]) == 0
+    joined = spark.sql(
+        """SELECT sum(total_estudiantes) FROM schools.fact_matricula
+        JOIN schools.dim_institucion USING (cod_amie)
+        JOIN schools.dim_ubicacion USING (id_ubicacion)
+        WHERE provincia = 'LOJA' AND period = '2023-2024'"""
+    )
+    assert rows_of(joined) == [(117,)]
+    assert spark.read.parquet(f"{warehouse}/fact_matricula").count() == 10
+
+    # A catalog that has never seen these tables finds them in their folder.
+    count = "SELECT count(*) FROM reopened.fact_matricula"
+    capsys.readouterr()
+    assert cli.main(["sql", warehouse, count, "--catalog", "reopened"]) == 0
+    assert "|10|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_merge_adds_new_years_and_reloads_only_those_asked_for(spark, tmp_path, capsys):
     warehouse = str(tmp_path / "warehouse")
     revised = [changed(row, Total_Estudiantes="7") for row in ROWS[:3]]
