@@ -17,9 +17,9 @@ def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add each delivered file's clean rows to a table exactly once, and sum it up by label."""
-    job = FileIngest(spark, output_folder(spark, output_dir, "file_ingest"))
+    job = FileIngest(spark, output_folder(spark, output_dir, "file_ingest"), archived_file_id)
     replay_files(job, read_line_archive(spark, data_dir))
-    return job.summary(archived_file_id)
+    return job.summary()
 
 
 def stream_validate_updates(

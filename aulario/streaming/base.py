@@ -5,11 +5,12 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from aulario.operators.joins import join_null_safe
 from aulario.operators.ranking import greatest_per_key
+from aulario.scratch import scratch_scope
 from aulario.warehouse.parquet_table import ParquetTable
 
 
@@ -33,30 +34,36 @@ class StreamJob(ABC):
         """Store one batch. After a failure it is called again with the same rows and id."""
 
     def start(
-        self, landing: str, files_per_batch: int = 1000, interval: str | None = None
+        self, landing: str, files_per_batch: int | None = 1000, interval: str | None = None
     ) -> StreamingQuery:
         """Look for new files every ``interval``, or without one, take those there are and stop."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # By default the source skips a file that lands with a timestamp more than a week old.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.read(reader, landing)
-            .writeStream.foreachBatch(self.write)
+            .writeStream.foreachBatch(self._write_and_tidy)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
         )
 
-    def table(self, name: str, schema: str) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.folder}/{name}", schema)
+    def table(self, name: str, schema: str, partition: Column | None = None) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.folder}/{name}", schema, partition)
+
+    def _write_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.spark):
+            self.write(rows, batch)
 
 
 class KeyedTable:
     """A table that holds, for each key, the greatest row in ``order`` that it was ever given.
 
     An upsert only appends, so its cost follows the batch and not the table. Reading picks the
-    winners, and the table is rewritten without the losers when it has grown to ``most_folders``.
+    winners, and a partition is rewritten without the losers when it has grown to ``most_folders``.
+    A row's partition must follow from its key.
     """
 
     def __init__(
@@ -74,11 +81,10 @@ class KeyedTable:
         return self.winners(self._table.read())
 
     def read_keys_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in ``rows``."""
-        return self.winners(join_null_safe(self._table.read(), rows, self._keys, "left_semi"))
+        """The stored rows whose keys occur in ``rows``. Only their partitions are read."""
+        nearby = self._table.read(self._table.partitions_of(rows))
+        return self.winners(join_null_safe(nearby, rows, self._keys, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        if len(self._table.folders()) < self._most_folders:
-            self._table.append(self.winners(rows), batch)
-        else:
-            self._table.replace(self.winners(self._table.read().unionByName(rows)), batch=batch)
+        grown = self._table.fragmented(self._most_folders)
+        self._table.replace(self.winners(self._table.read(grown).unionByName(rows)), grown, batch)

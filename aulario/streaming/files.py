@@ -20,34 +20,38 @@ _RECORD = ", ".join(f"{name} {'int' if name in NUMBERS else 'string'}" for name
 class FileIngest(StreamJob):
     """Adds each file's loadable rows to ``records``, and its other lines to ``quarantine``, once.
 
-    Both tables give the file's path as ``file_id``. A file must appear whole, as by a rename.
+    A file must appear whole, as by a rename. ``file_id`` is its path, unless a function is given
+    that maps the parts of a large file to one id. Parts must then appear together, as by renaming
+    their folder, and each batch takes all that has appeared, so it never divides a file.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, file_id: FileId | None = None) -> None:
         super().__init__(spark, folder)
+        self._file_id = file_id
         self.records = self.table("records", f"{_PLACE}, {_RECORD}")
         self.quarantine = self.table("quarantine", f"{_PLACE}, reason string, line_text string")
 
     def read(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        if self._file_id:
+            reader = reader.option("maxFilesPerTrigger", 2**31 - 1)
         return scan_text(reader, landing)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        screened = materialize(intake.screen_delivery(from_scan(rows)))
-        loadable = records.accepted(screened).select("file_id", "line_no", *KNOWN)
+        screened = materialize(intake.screen_delivery(from_scan(rows, self._file_id)))
+        loadable = records.as_stored(records.accepted(screened))
         together(
             self.spark,
-            lambda: self.records.append(loadable, batch),
+            lambda: self.records.append(loadable.select("file_id", "line_no", *KNOWN), batch),
             lambda: self.quarantine.append(intake.rejected_lines(screened), batch),
         )
 
-    def summary(self, file_id: FileId | None = None) -> DataFrame:
-        """What has been taken in under each label. ``file_id`` counts a file's parts as one."""
-        path = F.col("file_id")
+    def summary(self) -> DataFrame:
+        """What has been taken in under each label."""
         return (
             self.records.read()
             .groupBy(LABEL)
             .agg(
-                F.count_distinct(file_id(path) if file_id else path).alias("n_files"),
+                F.count_distinct("file_id").alias("n_files"),
                 F.count("*").alias("n_rows"),
                 F.count_distinct(CODE).alias("institutions"),
                 F.sum(STUDENTS).alias("students"),

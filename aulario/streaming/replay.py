@@ -2,52 +2,64 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
-from itertools import islice
+from itertools import islice, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aulario.folders import Folder
+from aulario.scratch import unique_name
 from aulario.sources.archive import restore_files
 from aulario.streaming.base import StreamJob
 
 # How many batches each sitting of a replay takes. The job is stopped and resumed in between.
 _SITTINGS = (2, 1)
+# The waves are cut at quantiles of this many arrivals, chosen by hash.
+_QUANTILE_SAMPLE = 1000
 
 
 def replay_updates(job: StreamJob, updates: DataFrame, sittings: Sequence[int] = _SITTINGS) -> None:
     """Land the update log in order of arrival, and run ``job`` on it."""
-
-    def land(wave: DataFrame, landing: str) -> None:
-        wave.write.mode("append").parquet(landing)
-
-    _replay(job, updates, F.unix_date(F.col("received_at").cast("date")), land, sittings)
+    second = F.expr("bigint(received_at - TIMESTAMP_NTZ '1970-01-01')")
+    waves = _waves(updates, [second, F.col("update_id")], sum(sittings))
+    _replay(job, waves, lambda wave, folder: wave.write.parquet(folder), sittings)
 
 
 def replay_files(job: StreamJob, lines: DataFrame, sittings: Sequence[int] = _SITTINGS) -> None:
     """Land the archived files in order of delivery, and run ``job`` on them."""
-    _replay(job, lines, F.col("file_id"), restore_files, sittings)
+    _replay(job, _waves(lines, [F.col("file_id")], sum(sittings)), restore_files, sittings)
+
+
+def _waves(rows: DataFrame, arrival: Sequence[Column], count: int) -> list[DataFrame]:
+    """The rows in ``count`` stretches with about as many arrivals each. None of them is empty."""
+    key = F.array(*arrival)
+    sample = rows.select(key.alias("key")).distinct().orderBy(F.xxhash64("key"))
+    keys = sorted(row.key for row in sample.take(_QUANTILE_SAMPLE))
+    cuts = sorted({len(keys) * wave // count for wave in range(count)} - {0})
+    reached = [F.lit(True), *(key >= F.lit(keys[cut]) for cut in cuts), F.lit(False)]
+    return [rows.where(start & ~end) for start, end in pairwise(reached)] if keys else []
 
 
 def _replay(
     job: StreamJob,
-    rows: DataFrame,
-    arrival: Column,
-    land: Callable[[DataFrame, str], None],
+    waves: Sequence[DataFrame],
+    write: Callable[[DataFrame, str], None],
     sittings: Sequence[int],
 ) -> None:
-    """Each sitting lands a stretch of ``rows`` for each of its batches, and catches up on those."""
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return
-    stretch = (last - first) // sum(sittings) + 1
-    starts = iter(range(first, last + 1, stretch))
-    landing, landed = f"{job.folder}/landing", 0
-    listing = job.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    """Each wave lands all at once, after the one before is taken in, and so makes one batch."""
+    landing, waiting = Folder(job.spark, f"{job.folder}/landing"), iter(waves)
     for batches in sittings:
-        for start in islice(starts, batches):
-            land(rows.where(arrival.between(start, min(start + stretch - 1, last))), landing)
-        earlier, landed = landed, len(listing.load(landing).inputFiles())
-        files_per_batch = max(1, math.ceil((landed - earlier) / batches))
-        job.start(landing, files_per_batch).awaitTermination()
+        query = None
+        try:
+            for wave in islice(waiting, batches):
+                staged = f"{job.folder}/{unique_name('wave')}"
+                write(wave, staged)
+                landing.adopt(staged)
+                query = query or job.start(landing.path, None, interval="100 milliseconds")
+                # The first wait may end on a look at the folder from before the wave landed.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            if query:
+                query.stop()

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from aulario.analytics.reports import sums
 from aulario.concurrency import together
+from aulario.functions.labels import period
 from aulario.functions.numbers import rounded_ratio, whole_number_or_null
 from aulario.model import records
 from aulario.model.star import Star
@@ -110,18 +111,20 @@ class LiveTeacherLoad(UpdateJob):
     """Keeps in ``report`` students per teacher by label and province, from the latest ``returns``.
 
     A batch takes back from the report the returns that it displaces and adds its own, so only the
-    codes that it mentions are joined and summed again.
+    codes that it mentions are joined and summed again. The returns are stored by school year and
+    in ``buckets`` of codes, and a batch reads only those that it touches.
     """
 
     _RETURN = [CODE, LABEL]
     _FIGURES = ("institutions", STUDENTS, TEACHERS)
 
-    def __init__(self, spark: SparkSession, folder: str, star: Star) -> None:
+    def __init__(self, spark: SparkSession, folder: str, star: Star, buckets: int = 4) -> None:
         super().__init__(spark, folder)
         self._provinces = materialize(star.placed_institutions().select(CODE, PROVINCE))
         group = f"{LABEL} string, {PROVINCE} string"
         totals = f"{STUDENTS} bigint, {TEACHERS} bigint"
-        returns = self.table("returns", f"{CODE} string, {group}, {_SENT}, {totals}")
+        partition = F.concat_ws("_", period(F.col(LABEL)), F.pmod(F.hash(CODE), F.lit(buckets)))
+        returns = self.table("returns", f"{CODE} string, {group}, {_SENT}, {totals}", partition)
         self.returns = KeyedTable(returns, self._RETURN, _RECENCY)
         self.report = self.table(
             "report",
@@ -134,7 +137,7 @@ class LiveTeacherLoad(UpdateJob):
 
     def write(self, rows: DataFrame, batch: int) -> None:
         offered = materialize(self.returns.winners(rows).join(self._provinces, CODE))
-        challenged = self.returns.read_keys_of(offered)
+        challenged = materialize(self.returns.read_keys_of(offered))
         winners = self.returns.winners(challenged.unionByName(offered))
 
         standing = self.report.read().select(LABEL, PROVINCE, *self._FIGURES)

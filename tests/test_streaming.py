@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from aulario.plans import streams_sql
+from aulario.plans import streams, streams_sql
 from aulario.sources.datasets import read_snapshot, read_updates
 from aulario.streaming import updates
 from aulario.streaming.base import KeyedTable
@@ -18,7 +19,8 @@ from aulario.streaming.replay import replay_updates
 from aulario.warehouse.parquet_table import ParquetTable
 from tests import sample_file
 from tests.sample_file import HEADER, ROWS, changed
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, scratch_files
+from tests.worked_example import Y21, Y23
 
 
 @pytest.fixture
@@ -104,6 +106,64 @@ def test_a_replay_takes_several_batches(spark, small_dir, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("progress/commits/[0-9]")) == list("0123")
 
 
+@pytest.mark.parametrize("last_arrival", [datetime(2024, 11, 3, 1, 30), datetime(2999, 1, 1)])
+def test_a_replay_makes_even_batches_whatever_the_dates(spark, folder_with, tmp_path, last_arrival):
+    arrivals = [datetime(2024, 11, 3, 1, 30)] * 8 + [last_arrival]
+    log = [{"update_id": n, "received_at": at, "amie": "A"} for n, at in enumerate(arrivals)]
+    events = []
+
+    class Recorder(updates.UpdateJob):
+        def start(self, *arguments, **options):
+            events.append("start")
+            return super().start(*arguments, **options)
+
+        def write(self, rows, batch):
+            events.append(sorted(row.update_id for row in rows.collect()))
+
+    log = read_updates(spark, folder_with(enrollment_updates=log))
+    replay_updates(Recorder(spark, str(tmp_path)), log)
+    assert events == ["start", [0, 1, 2], [3, 4, 5], "start", [6, 7, 8]]
+
+
+def test_a_file_in_several_parts_is_taken_in_whole(spark, folder_with, tmp_path):
+    bad_row = changed(ROWS[0], AMIE="")
+    long_file = [HEADER, *[ROWS[0]] * 17_000, bad_row]
+    files = {7: long_file, 8: [HEADER, ROWS[0]], 9: [HEADER, bad_row]}
+    lines = [(file, *line) for file, texts in files.items() for line in enumerate(texts, 1)]
+    summary = streams.stream_csv_ingest(spark, folder_with(csv_lines=lines), str(tmp_path))
+    assert len(list(tmp_path.glob("landing/*/file=7.*"))) == 3
+    assert rows_of(summary, "n_files", "n_rows") == [(2, 17_001)]
+
+    job = FileIngest(spark, str(tmp_path))
+    quarantined = rows_of(job.quarantine.read(), "file_id", "line_no")
+    assert_same_rows(quarantined, [("7", 17_002), ("9", 2)])
+    assert [spark.read.parquet(batch).count() for batch in job.records.folders()] == [17_000, 1, 0]
+
+
+def test_a_stream_keeps_no_scratch_however_many_batches_it_runs(spark, odd_dir, tmp_path):
+    log = pq.read_table(f"{odd_dir}/enrollment_updates.parquet")
+    (tmp_path / "landing").mkdir()
+    for n in range(10):
+        pq.write_table(log.slice(n, 1), tmp_path / "landing" / f"{n}.parquet")
+    sample_file.write(tmp_path / "files" / "a.csv")
+    before = scratch_files(spark)
+    job = updates.DailyIntake(spark, str(tmp_path / "job"))
+    job.start(str(tmp_path / "landing"), files_per_batch=1).awaitTermination()
+    FileIngest(spark, str(tmp_path / "ingest")).start(str(tmp_path / "files")).awaitTermination()
+    assert len(list(tmp_path.glob("job/progress/commits/[0-9]"))) == 10
+    assert scratch_files(spark) == before
+
+
+def test_a_batch_reads_only_the_returns_that_it_may_displace(spark, example_dir, tmp_path):
+    job = updates.LiveTeacherLoad(spark, str(tmp_path), read_snapshot(spark, example_dir), 64)
+    schema = "cod_amie string, anio_lectivo string, update_id bigint, reported_at timestamp_ntz"
+    rows = frame(spark, [(code, year, 1, None) for code in "ABC" for year in (Y21, Y23)], schema)
+    job.write(rows.selectExpr("*", "5L AS total_estudiantes", "1L AS total_docentes"), batch=0)
+    challenged = job.returns.read_keys_of(frame(spark, [("B", Y23, 2, None)], schema))
+    assert rows_of(challenged, "cod_amie", "anio_lectivo") == [("B", Y23)]
+    assert (len(challenged.inputFiles()), len(job.returns.read().inputFiles())) == (1, 6)
+
+
 def test_a_keyed_table_sheds_its_losers(spark, tmp_path):
     schema = "key string, rank int"
     table = ParquetTable(spark, str(tmp_path), schema)
