@@ -54,8 +54,9 @@ def remove_repeated_passages(
         yield columns | {"text": _joined(words.spellings.take(words.codes[stays]), offsets)}
 
     removed = suspects.apply(group_exactly).settled()
-    schema = f"doc_id bigint, size bigint, n_removed bigint, removed {repeats.SPANS}, text string"
-    return (corpus + removed).to_frame(finish, schema).withColumnRenamed("size", "n_words")
+    schema = f"doc_id bigint, size bigint, n_removed bigint, removed {repeats.SPANS}, text binary"
+    result = (corpus + removed).to_frame(finish, schema).withColumnRenamed("size", "n_words")
+    return result.withColumn("text", result["text"].cast("string"))
 
 
 class _WordSymbols:
