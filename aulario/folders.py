@@ -60,14 +60,14 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new folder under ``parent``. It is the only kind that this library ever removes."""
+    """A folder of a new, random name. It is the only kind that this library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         super().__init__(spark, f"{parent}/{purpose}_{uuid.uuid4().hex}")
-        self._files.mkdirs(self._root)
 
     def remove(self) -> None:
         self._files.delete(self._root, True)
 
     def remove_at_exit(self) -> None:
+        self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)

@@ -70,7 +70,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     size when a join decides whether to broadcast it.
     """
     folder = TemporaryFolder(rows.sparkSession, _work_folder(rows.sparkSession).path, "table")
-    table = store(rows, f"{folder.path}/rows", compression="zstd")
+    table = store(rows, folder.path, compression="zstd")
     _table_folders[table] = folder
     return table
 
