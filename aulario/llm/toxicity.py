@@ -71,23 +71,17 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    max_examples: int = 50_000,
-    max_terms: int = 100_000,
-    prior_docs: float = 10.0,
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 50_000, prior_docs: float = 10.0
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` (1) or not (0) by ``doc_id``.
 
-    At most ``max_examples`` labelled ids are used, chosen by hash, and the model holds at most
-    ``max_terms`` words and stems. The prior weighs as much as ``prior_docs`` documents. Copies and
-    near copies count once, lest their ordinary words look toxic. Null ids and labels are ignored,
-    and an id with both labels is toxic. Without toxic examples, every text scores below 0.5.
+    At most ``max_examples`` labelled documents are used, chosen by hash, which also bounds the
+    model. The prior weighs as much as ``prior_docs`` documents. Copies and near copies count once,
+    lest their ordinary words look toxic. Null ids and labels are ignored, and an id with both
+    labels is toxic. Without toxic examples, every text scores below 0.5.
     """
     examples = _distinct_examples(docs, labels, max_examples)
-    lexicon = _lexicon(examples, prior_docs).orderBy(F.desc("contrast"), "term").limit(max_terms)
-    lexicon = lexicon.toArrow()
+    lexicon = _lexicon(examples, prior_docs).toArrow().sort_by("term")
     terms = lexicon["term"].cast(pa.large_string()).combine_chunks()
     model, without_toxic, without_clean = (
         ToxicityModel(terms, lexicon[name].to_numpy())
@@ -238,7 +232,6 @@ def _lexicon(examples: DataFrame, prior_docs: float) -> DataFrame:
         log_odds = F.log(rates[0] / rates[1]) / (1 + rivals * (sum(seen) + 1) * F.exp(-contrast))
         return F.struct(
             F.when(log_odds >= _LEAST_LOG_ODDS, log_odds).otherwise(0.0).alias("log_odds"),
-            contrast.alias("contrast"),
             rates[1].alias("clean_rate"),
         )
 
