@@ -59,8 +59,10 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``doc_id`` may be among ``ids``, and the rows whose id surely isn't.
+def split_by_ids(
+    docs: DataFrame, ids: DataFrame, eligible: Column | bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The ``eligible`` rows whose ``doc_id`` may be among ``ids``, and all the other rows.
 
     No text moves: the ids are hashed into a bitmap of at most 2^20 words, which is broadcast. The
     more ids there are, the more rows land in the first part needlessly.
@@ -70,5 +72,5 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
     bitmap = settle(ids.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
     probed = docs.select("*", word).join(F.broadcast(bitmap), "_word", "left")
-    listed = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    listed = (F.zeroifnull("_bits").bitwiseAND(bit) != 0) & eligible
     return tuple(probed.where(side).drop("_word", "_bits") for side in (listed, ~listed))

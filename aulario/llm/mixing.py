@@ -3,7 +3,8 @@
 The mix is made of equal blocks of words. Blocks go to sources by the highest quotients of their
 targets, and a source's blocks to its shards in the same way. Within a shard the documents are put
 in a seeded order, their words are cut into blocks, and a seeded permutation says which blocks fill
-the quota. A quota beyond the shard's size takes whole epochs first.
+the quota. A quota beyond the shard's size takes whole epochs first. A large source has many shards,
+so only the table with one row for each source is ever ranked as a whole.
 
 A null text has no words, and a null source is a source like any other. Rows that share an id, or
 have none, are separate documents. The same input and seed give the same mix under any

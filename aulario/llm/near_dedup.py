@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulario.llm import arrays, shingles
-from aulario.llm.frames import row_key, set_aside, settle, split_by_ids, whole_text
+from aulario.llm.frames import WORD, row_key, set_aside, settle, split_by_ids, whole_text
 from aulario.operators.components import connected_components
 from aulario.operators.joins import lookup
 from aulario.scratch import release
@@ -69,11 +69,11 @@ def drop_near_duplicates(
         .where(~F.col("all_stay"))
     )
     docs, restore = set_aside(docs)
-    touched, untouched = split_by_ids(docs, decisions.select("key.doc_id"))
-    is_first = F.row_number().over(Window.partitionBy("key").orderBy("key")) == 1
-    decided = touched.select("*", row_key()).join(decisions, "key", "left")
-    stays = F.isnull("one_stays") | (F.col("one_stays") & is_first)
-    return restore(decided.withColumn("stays", stays).where("stays")).union(restore(untouched))
+    has_words = whole_text().rlike(WORD)
+    touched, untouched = split_by_ids(docs, decisions.select("key.doc_id"), has_words)
+    distinct = touched.select("*", row_key()).dropDuplicates(["key"])
+    staying = distinct.join(decisions.where(~F.col("one_stays")), "key", "left_anti")
+    return restore(staying).union(restore(untouched))
 
 
 def _classes(docs: DataFrame, width: int, percent: int, forest: Forest) -> DataFrame:
@@ -186,7 +186,7 @@ def _neighbours(leaves: DataFrame, forest: Forest) -> DataFrame:
 def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     nodes = settle(nodes.select("key", "node"))
     wanted, _ = split_by_ids(docs, nodes.select("key.doc_id"))
-    return settle(wanted.join(nodes, "key").dropDuplicates(["key"]).select("node", "text"))
+    return settle(wanted.dropDuplicates(["key"]).join(nodes, "key").select("node", "text"))
 
 
 def _confirm(texts: DataFrame, width: int, percent: int, pairs: DataFrame) -> DataFrame:
