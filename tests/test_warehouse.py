@@ -140,6 +140,14 @@ def test_text_and_nulls_reach_the_database_unchanged(spark, database):
     assert_same_rows(rows_of(database.read(INSTITUTIONS), "nombre_institucion", CODE), values)
 
 
+def test_institutions_of_one_location_are_read_by_many_tasks(spark, database):
+    values = [(f"O'{number}", None) for number in range(80)]
+    database.append(INSTITUTIONS, frame(spark, values, "cod_amie string, id_ubicacion bigint"))
+    stored = database.read(INSTITUTIONS)
+    assert_same_rows(rows_of(stored, CODE, "id_ubicacion"), values)
+    assert max(rows_of(stored.groupBy(F.spark_partition_id()).count(), "count")) == (11,)
+
+
 def test_rows_that_a_retried_task_sent_twice_are_stored_once(spark, database):
     database.append(LOCATIONS, frame(spark, [(1,), (1,), (2,)], "id_ubicacion bigint"))
     assert ids(database.read(LOCATIONS).select("id_ubicacion")) == [1, 2]
