@@ -27,9 +27,9 @@ from aulario.llm.frames import set_aside, settle, whole_text
 from aulario.llm.segments import ExtremeValues, Segment, maximal_segments
 
 _CHUNK_BYTES = 2**22
-# A longer word also counts as its stems, so that its rare inflections share their evidence.
-_STEM_LETTERS = (3, 5, 7)
-_FORMS = 1 + len(_STEM_LETTERS)
+# A longer word also counts as its stems of these lengths, so rare inflections share evidence.
+_STEMS = (3, 5, 7)
+_FORMS = 1 + len(_STEMS)
 _WORD_COST = 0.05
 _LEAST_LOG_ODDS = 0.5
 # A passage is significant if a clean text of the same length is expected to have fewer than this.
@@ -139,7 +139,7 @@ def _terms(words: arrays.Words) -> pa.Array:
     letters = pc.utf8_length(spellings)
     stems = [
         pc.if_else(pc.greater(letters, n), pc.utf8_replace_slice(spellings, n, 2**30, "-"), None)
-        for n in _STEM_LETTERS
+        for n in _STEMS
     ]
     return pa.concat_arrays([spellings, *stems])
 
@@ -236,7 +236,7 @@ def _lexicon(examples: DataFrame, prior_docs: float) -> DataFrame:
         )
 
     toxic, clean = F.col("toxic"), F.col("clean")
-    weighed = counts.select(
+    weighed = _stems_without_their_top_word(counts).select(
         "term",
         weigh(toxic, clean).alias("whole"),
         weigh(toxic - 1, clean)["log_odds"].alias("without_toxic"),
@@ -245,6 +245,20 @@ def _lexicon(examples: DataFrame, prior_docs: float) -> DataFrame:
     return weighed.select("*", "whole.*").drop("whole").where("log_odds + without_clean > 0")
 
 
+def _stems_without_their_top_word(counts: DataFrame) -> DataFrame:
+    """A stem must show in its other words too, or "work" would be as toxic as "worthless"."""
+    letters = F.length("term")
+    stems = [F.when(letters > n, F.concat(F.left("term", F.lit(n)), F.lit("-"))) for n in _STEMS]
+    tops = (
+        counts.where(~F.col("term").endswith("-"))
+        .select(F.explode(F.array_compact(F.array(*stems))).alias("term"), "toxic", "clean")
+        .groupBy("term")
+        .agg(F.max(F.struct("toxic", "clean")).alias("top"))
+    )
+    others = {name: F.col(name) - F.zeroifnull(f"top.{name}") for name in ("toxic", "clean")}
+    return counts.join(tops, "term", "left").withColumns(others).where("toxic > 1")
+
+
 def _calibrated(model: ToxicityModel, clean_rates: np.ndarray, scanned: list) -> ToxicityModel:
     sizes = [row.size for row in scanned if not row.toxic]
     best = [max(row.scores, default=0.0) for row in scanned if not row.toxic]

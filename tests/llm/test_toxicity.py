@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, frame, rows_of
 
 _LABELS = "doc_id bigint, toxic int"
 # Insults made up for the test.
-_INSULTS = ["grobwit", "snarlpox", "blug"]
+_INSULTS = ["grobwit", "snarlpox", "snarlpoxy", "blug"]
 
 
 def _brute_force_segments(scores, start, end):
@@ -68,6 +68,10 @@ def test_copies_of_one_toxic_text_do_not_taint_its_ordinary_words(model):
     assert "harmless" not in model.terms.to_pylist()
 
 
+def test_only_a_stem_of_several_toxic_words_generalizes(model):
+    assert {"snarl-", "grobw-"} & set(model.terms.to_pylist()) == {"snarl-"}
+
+
 def test_each_passage_of_a_long_text_is_found(spark, model):
     words = ["plain"] * 30_000
     words[100:103] = ["Grobwit,", "you", "BLUG!"]
