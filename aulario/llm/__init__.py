@@ -8,5 +8,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks take this package's code along, so executors don't need it installed.
+# Tasks take this package's code along, so executors don't need it installed. A module that a
+# task names goes along whole, so tasks name only those that are free of Spark.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

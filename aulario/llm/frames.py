@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.scratch import materialize
@@ -14,6 +17,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BITMAP_WORDS = 2**20
 
+_cleanup_lock = Lock()
+_cleanup_before: dict[SparkSession, list[str]] = defaultdict(list)
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -50,13 +56,8 @@ def set_aside(
 
 def settle(rows: DataFrame) -> DataFrame:
     """``materialize`` the rows and free the shuffle files behind them, which nothing needs then."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffle_cleanup(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def split_by_ids(
@@ -74,3 +75,16 @@ def split_by_ids(
     probed = docs.select("*", word).join(F.broadcast(bitmap), "_word", "left")
     listed = (F.zeroifnull("_bits").bitwiseAND(bit) != 0) & eligible
     return tuple(probed.where(side).drop("_word", "_bits") for side in (listed, ~listed))
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Turns the setting on. The last thread to leave puts back what the first one found."""
+    with _cleanup_lock:
+        _cleanup_before[spark].append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before[spark].pop())

@@ -15,9 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from aulario.llm import arrays, repeats
+from aulario.llm import arrays
 from aulario.llm.blocks import BLOCK_BYTES, Part, Parts
 from aulario.llm.records import Records, take
+from aulario.llm.repeats import SPANS, Windows, contested, cut, first_of_equal, suspect_runs
 
 
 def remove_repeated_passages(
@@ -36,25 +37,25 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("A window needs at least one word")
     split = partial(_single_windows, window)
-    windows = repeats.Windows(_WordSymbols, window, anchor_length=(window + 1) // 2)
-    corpus, suspects = repeats.suspect_runs(docs, windows, block_bytes, split_hot=split)
+    windows = Windows(_WordSymbols, window, anchor_length=(window + 1) // 2)
+    corpus, suspects = suspect_runs(docs, windows, block_bytes, split_hot=split)
 
     def group_exactly(shard: int, parts: Parts) -> Iterator[Part]:
         if "removed" in parts:
             yield Part("removed", shard, parts["removed"])
         if "runs" in parts:
             # Equal runs settle all their windows at once. The rest is compared window by window.
-            distinct, copies = repeats.first_of_equal(parts["runs"])
+            distinct, copies = first_of_equal(parts["runs"])
             yield copies
-            yield repeats.first_of_equal(split(repeats.contested(distinct)))[1]
+            yield first_of_equal(split(contested(distinct)))[1]
 
     def finish(block: int, parts: Parts) -> Iterator[dict]:
         words = arrays.spaced_words(parts["texts"]["text"])
-        columns, stays, offsets = repeats.cut(parts, words.offsets, window)
+        columns, stays, offsets = cut(parts, words.offsets, window)
         yield columns | {"text": _joined(words.spellings.take(words.codes[stays]), offsets)}
 
     removed = suspects.apply(group_exactly).settled()
-    schema = f"doc_id bigint, size bigint, n_removed bigint, removed {repeats.SPANS}, text binary"
+    schema = f"doc_id bigint, size bigint, n_removed bigint, removed {SPANS}, text binary"
     result = (corpus + removed).to_frame(finish, schema).withColumnRenamed("size", "n_words")
     return result.withColumn("text", result["text"].cast("string"))
 

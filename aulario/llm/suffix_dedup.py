@@ -21,9 +21,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aulario.llm import arrays, repeats
+from aulario.llm import arrays
 from aulario.llm.blocks import BLOCK_BYTES, Blocks, Part, Parts, answer, ask, in_asked_order
 from aulario.llm.records import Records, count, take
+from aulario.llm.repeats import (
+    SPANS,
+    Windows,
+    contested,
+    corpus_order,
+    cut,
+    first_of_equal,
+    removal,
+    suspect_runs,
+)
 from aulario.scratch import release
 
 _RANK_BYTES = 8
@@ -51,8 +61,8 @@ def remove_repeated_bytes(
     while first_length > _RANK_BYTES:
         steps.insert(0, first_length // 2)
         first_length -= steps[0]
-    windows = repeats.Windows(_ByteSymbols, length, anchor_length=(length + 1) // 2)
-    corpus, suspects = repeats.suspect_runs(docs, windows, block_bytes)
+    windows = Windows(_ByteSymbols, length, anchor_length=(length + 1) // 2)
+    corpus, suspects = suspect_runs(docs, windows, block_bytes)
 
     positions = max(block_bytes // _BYTES_PER_POSITION, 1)
     reduced = suspects.apply(partial(_lay_out, positions)).settled()
@@ -60,10 +70,10 @@ def remove_repeated_bytes(
 
     def finish(block: int, parts: Parts) -> Iterator[dict]:
         data, offsets = arrays.bytes_of(parts["texts"]["text"])
-        columns, stays, offsets = repeats.cut(parts, offsets, length)
+        columns, stays, offsets = cut(parts, offsets, length)
         yield columns | {"kept": arrays.strings_of(data[stays], offsets)}
 
-    schema = f"doc_id bigint, size bigint, n_removed bigint, removed {repeats.SPANS}, kept binary"
+    schema = f"doc_id bigint, size bigint, n_removed bigint, removed {SPANS}, kept binary"
     result = (corpus + reduced.only("removed") + found).to_frame(finish, schema)
     return result.withColumnRenamed("size", "n_bytes")
 
@@ -95,9 +105,9 @@ def _lay_out(positions: int, shard: int, parts: Parts) -> Iterator[Part]:
         yield Part("removed", shard, parts["removed"])
     if "runs" not in parts:
         return
-    distinct, copies = repeats.first_of_equal(parts["runs"])
+    distinct, copies = first_of_equal(parts["runs"])
     yield copies
-    runs = repeats.contested(distinct)
+    runs = contested(distinct)
     # Side by side, the runs of an anchor share most of their pairs, which are then sent once.
     runs = take(runs, np.argsort(runs["anchor"], kind="stable"))
     pieces = arrays.bytes_of(runs["content"])[1][:-1] // positions
@@ -222,7 +232,7 @@ def _remove_later_places(shard: int, parts: Parts) -> Iterator[Part]:
 
 
 def _earliest_places(places: Records) -> tuple[Records, Part]:
-    places = take(places, repeats.corpus_order(places))
+    places = take(places, corpus_order(places))
     is_later = np.ones(count(places), bool)
     is_later[_sort_pairs(places)[0]] = False
-    return take(places, ~is_later), repeats.removal(places, is_later)
+    return take(places, ~is_later), removal(places, is_later)

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from aulario.concurrency import together
 from aulario.llm import jobs, jobs_sql, secret_scan
 from aulario.llm.token_counts import tokenizer_file
 from aulario.scratch import materialize
@@ -45,9 +46,9 @@ def empty_corpus(tmp_path_factory, small_dir):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", _JOBS, ids=lambda job: job.__name__)
-def test_an_empty_corpus_gives_no_rows(spark, empty_corpus, job):
-    assert job(spark, empty_corpus).collect() == []
+def test_an_empty_corpus_gives_no_rows(spark, empty_corpus):
+    runs = [lambda job=job: job(spark, empty_corpus).collect() for job in _JOBS]
+    assert together(spark, *runs) == [[]] * len(_JOBS)
 
 
 def test_an_empty_corpus_has_no_secrets(spark, empty_corpus):
