@@ -118,6 +118,7 @@ def _release(random: Random) -> list[dict]:
     rows += [rows[0] | {"total_estudiantes": 1e8, "total_docentes": 1.9}]
     rows += [{}, {}, {"jornada": ""}, *[{"cod_canton": value} for value in (nan, 0.0, -0.0)]]
     positions = [-(2**63), 2**63 - 1] + random.sample(range(-(2**61), 2**61), len(rows))
+    rows += [{"amie": "C0", "anio_lectivo": "2024-2025 Inicio", "provincia": "NAPO"}]
     return [row | {"src_pos": position} for row, position in zip(rows, positions)]
 
 
