@@ -7,7 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aulario.llm import arrays, blocks, records
+from aulario.llm.blocks import answer, ask, in_asked_order
 from aulario.llm.frames import ids_and_texts, set_aside, split_by_ids
+from aulario.llm.records import id_columns
 from tests.llm.corpus import documents, words_of
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -57,20 +59,20 @@ def test_packed_records_come_back_as_they_were(rows):
 def test_every_block_gets_its_own_answers_in_order(spark, monkeypatch, fan_out):
     monkeypatch.setattr(blocks, "FAN_OUT", fan_out)
     docs = ids_and_texts(documents(spark, [(number, "") for number in range(60)]))
-    corpus, _ = blocks.cut_into_blocks(docs, lambda rows: {"ids": records.id_columns(rows)}, 300)
+    corpus, _ = blocks.cut_into_blocks(docs, lambda rows: {"ids": id_columns(rows)}, 300)
     assert corpus.count > 9
 
-    def ask(block, parts):
-        yield blocks.ask("asked", block, parts["ids"]["doc_id"] % 7, parts["ids"])
+    def ask_sums(block, parts):
+        yield ask("asked", block, parts["ids"]["doc_id"] % 7, parts["ids"])
 
     def add_up(shard, parts):
         ids = parts["asked"]["doc_id"]
-        yield blocks.answer("sums", parts["asked"], {"sum": np.full(len(ids), ids.sum())})
+        yield answer("sums", parts["asked"], {"sum": np.full(len(ids), ids.sum())})
 
     def finish(block, parts):
-        yield {"id": parts["ids"]["doc_id"], "sum": blocks.in_asked_order(parts["sums"])["sum"]}
+        yield {"id": parts["ids"]["doc_id"], "sum": in_asked_order(parts["sums"])["sum"]}
 
-    sums = (corpus + corpus.in_place("ids").apply(ask).apply(add_up)).to_frame(
+    sums = (corpus + corpus.in_place("ids").apply(ask_sums).apply(add_up)).to_frame(
         finish, "id bigint, sum bigint"
     )
     assert_same_rows(rows_of(sums), [(n, sum(range(n % 7, 60, 7))) for n in range(60)])
