@@ -70,7 +70,7 @@ def test_replacing_a_year_pushes_its_label_to_the_release(spark, data_dir, monke
 
 
 @pytest.mark.parametrize("can_broadcast", [True, False])
-def test_the_trend_drops_other_provinces_before_summing(spark, medium_dir, configure, can_broadcast):
+def test_the_trend_drops_other_provinces_first(spark, medium_dir, configure, can_broadcast):
     if not can_broadcast:
         configure("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = plan_of(reports.enrollment_trend(read_snapshot(spark, medium_dir)))
