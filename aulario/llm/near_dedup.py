@@ -32,6 +32,9 @@ from aulario.scratch import release
 _LABEL_BITS = 10
 # A crowded region is sorted in hashed parts of about this many nodes, so it spans many tasks.
 _REGION_PART = 128
+_MAY_LINK = """
+    a_component != b_component AND b_need <= a_need AND b_need <= a_room AND a_need <= b_room
+"""
 
 
 class Forest(NamedTuple):
@@ -99,13 +102,12 @@ def _classes(docs: DataFrame, width: int, percent: int, forest: Forest) -> DataF
     components = connected_components(confirm(_neighbours(leaves, forest)))
     crowds = leaves.where(F.col("members") > forest.leaf_size)
     prefixes = _prefixes(_divided_crowds(crowds, components).join(texts, "node"), width, percent)
-    for likeliest_only in (True, False):
+    for search in (_likeliest_pairs, _remaining_pairs):
         if prefixes.isEmpty():
             break
-        pairs = settle(_across(_placed(prefixes, components), percent, likeliest_only))
-        if pairs.isEmpty():
-            break
-        components = _merged(components, confirm(pairs).select("a_component", "b_component"))
+        pairs = settle(search(*_sides(_placed(prefixes, components), percent)))
+        if not pairs.isEmpty():
+            components = _merged(components, confirm(pairs).select("a_component", "b_component"))
 
     rows = settle(_placed(rows, components).withColumn("doc_id", F.col("key.doc_id")))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))
@@ -262,32 +264,44 @@ def _prefixes(nodes: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def _across(prefixes: DataFrame, percent: int, likeliest_only: bool) -> DataFrame:
-    """Pairs from different components that their prefixes don't rule out, ``b`` being no larger.
+def _sides(prefixes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The shingles by which a node can be the larger set of a link, ``a``, or the smaller, ``b``.
 
-    A node first meets one summary of each other component, and only then its members, so nothing
-    is enumerated within a component. ``likeliest_only`` stops at the best member of each; trying
-    those first leaves few components for the complete search.
+    Sets of sizes m and n must share percent * (m + n) / (100 + percent) shingles, so from the
+    rarest one that they share, each must have ``room`` for the other's ``need``.
     """
-    # Sets of sizes m and n must share percent * (m + n) / (100 + percent) shingles.
     room = (100 + percent) * F.col("left") - percent * F.col("size")
     posted = settle(prefixes.select("shingle", "node", "component", percent * F.col("size"), room))
     larger = posted.toDF("shingle", "a", "a_component", "a_need", "a_room")
     smaller = posted.toDF("shingle", "b", "b_component", "b_need", "b_room")
-    smaller = smaller.where("b_room >= b_need")
-    possible = "b_need <= a_need AND b_need <= a_room AND a_need <= b_room"
+    return larger, smaller.where("b_room >= b_need")
 
+
+def _likeliest_pairs(larger: DataFrame, smaller: DataFrame) -> DataFrame:
+    """Each node with the roomiest holder of each of its shingles, if that is in another component.
+
+    That is one row for each shingle of a prefix, and it joins most of what can be joined.
+    """
+    best = F.max(F.struct(F.col("b_room") - F.col("b_need"), *smaller.drop("shingle").columns))
+    hubs = settle(smaller.groupBy("shingle").agg(best.alias("best")).select("shingle", "best.*"))
+    met = lookup(larger, hubs, ["shingle"], spread_by="a")
+    met = met.where("a_component != b_component AND b_need <= a_room AND a_need <= b_room")
+    return met.select("a", "a_component", "b_component", "b").distinct()
+
+
+def _remaining_pairs(larger: DataFrame, smaller: DataFrame) -> DataFrame:
+    """All pairs from different components that their prefixes don't rule out.
+
+    A node first meets one summary of each other component, and only then its members, so nothing
+    is enumerated within a component.
+    """
     summaries = settle(
         smaller.groupBy("shingle", "b_component").agg(
-            F.min("b_need").alias("b_need"),
-            F.max("b_room").alias("b_room"),
-            F.max(F.struct(F.col("b_room") - F.col("b_need"), "b")).alias("best"),
+            F.min("b_need").alias("b_need"), F.max("b_room").alias("b_room")
         )
     )
-    met = larger.join(summaries, "shingle").where(f"a_component != b_component AND {possible}")
-    if likeliest_only:
-        return met.groupBy("a", "a_component", "b_component").agg(F.max("best")["b"].alias("b"))
-    pairs = met.drop("b_need", "b_room").join(smaller, ["shingle", "b_component"]).where(possible)
+    met = larger.join(summaries, "shingle").where(_MAY_LINK).drop("b_need", "b_room")
+    pairs = met.join(smaller, ["shingle", "b_component"]).where(_MAY_LINK)
     return pairs.select("a", "a_component", "b_component", "b").distinct()
 
 
