@@ -103,21 +103,21 @@ def score_texts(
         sampler = sampler._replace(discount=(once + 1) / (once + 2 * twice + 2))
     model = _Model(sampler, totals["tokens"], totals["vocabulary"])
 
-    sweeps, outputs = _run_sweeps(model, counted)
-    seated = counted.only("dishes") + outputs.only(*[f"rates_{s.number}" for s in sweeps[:-1]])
-    seated = seated.apply(partial(model.seat_samples, sweeps[:-1]))
-    pair_counts = (tokens.apply(shards.ask_pairs) + seated).apply(model.answer_pairs).settled()
-    words = counted.only("words") + outputs.only(*[f"tables_{s.number}" for s in sweeps[1:]])
-    word_counts = (ids.apply(_ask_words) + words).apply(partial(_answer_words, sweeps[1:]))
+    sweeps, sampled = _sample(model, counted)
+    release(counted.rows)
+    pairs = tokens.apply(shards.ask_pairs) + sampled.only("seated")
+    pair_counts = pairs.apply(model.answer_pairs).settled()
+    words = sampled.only("words", *[f"tables_{sweep.number}" for sweep in sweeps])
+    word_counts = (ids.apply(_ask_words) + words).apply(partial(_answer_words, sweeps))
     return (tokens + pair_counts + word_counts).to_frame(
-        partial(model.score, sweeps[1:]),
+        partial(model.score, sweeps),
         """doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint,
         base_score double, score double, perplexity double""",
     )
 
 
-def _run_sweeps(model: _Model, counted: Blocks) -> tuple[list[_Sweep], Blocks]:
-    """The sweeps to average, after the one that they start from, and what all these stored."""
+def _sample(model: _Model, counted: Blocks) -> tuple[list[_Sweep], Blocks]:
+    """The sweeps to average, and their tables for each dish and each word."""
     kept: list[tuple[_Sweep, Blocks]] = []
     before = _Sweep(-1, 0.0, model.vocabulary, 1.0)
     tallies = counted.in_place("dishes").apply(partial(model.tally_tables, before))
@@ -130,7 +130,12 @@ def _run_sweeps(model: _Model, counted: Blocks) -> tuple[list[_Sweep], Blocks]:
         dishes = counted.only("dishes") + made.only(f"rates_{number}")
         tallies = dishes.apply(partial(model.tally_tables, before))
     sweeps, outputs = zip(*kept)
-    return list(sweeps), sum(outputs[1:], outputs[0])
+    stored = sum(outputs, counted)
+    dishes = stored.only("dishes", *[f"rates_{sweep.number}" for sweep in sweeps[:-1]])
+    words = stored.only("words", *[f"tables_{sweep.number}" for sweep in sweeps[1:]])
+    sampled = (dishes.apply(partial(model.seat_samples, sweeps[:-1])) + words).settled()
+    release(*[made.rows for made in outputs])
+    return list(sweeps[1:]), sampled
 
 
 def _totals(blocks: Blocks, *names: str) -> dict[str, float]:
