@@ -1,10 +1,11 @@
 """What the jobs in ``deliveries`` return, in DuckDB's SQL."""
 
 from aulario.plans.common_sql import DELIVERY, NUMERAL, RAW_TEXTS, RELEASE, TOKENS, each
-from aulario.schema import KNOWN, OPTIONAL
+from aulario.schema import KNOWN, NUMBERS, OPTIONAL
 
 _KNOWN = f"[{each(repr('@'), KNOWN)}]"
 _OPTIONAL = f"[{each(repr('@'), OPTIONAL)}]"
+_KINDS_OF_DAMAGE = ("unclosed", "short", "zero_filled", "cut")
 
 _CELLS = f"""
 {DELIVERY},
@@ -71,6 +72,27 @@ CSV_REJECTED_ROWS = f"""
 WITH {DELIVERY} SELECT file_id, line_no, reason, line_text FROM screened WHERE reason IS NOT NULL
 """
 
+_ENDS_IN_QUOTE = """'(("([^"]|"")*"([^";][^;]*)?|[^";][^;]*|);)*"([^"]|"")*'"""
+
+CSV_DELIVERY_AUDIT = f"""
+WITH {DELIVERY},
+quotes AS (
+    SELECT file_id, count(*) FILTER (regexp_full_match(line_text, {_ENDS_IN_QUOTE})) AS n
+    FROM csv_lines GROUP BY file_id),
+judged AS (
+    SELECT file_id, line_no, s.reason IS NULL AND NOT s.is_empty AS loadable,
+        regexp_full_match(t.line_text, {_ENDS_IN_QUOTE}) AS is_unclosed,
+        len(t.cells) < len(t.names) AS is_short,
+        {each("('@' IN t.names AND t.@ IS NULL)", NUMBERS, " OR ")} AS is_zero_filled,
+        {each("TRY_CAST(t.@ AS DOUBLE) <> s.@", NUMBERS, " OR ")} AS is_cut
+    FROM texts t JOIN screened s USING (file_id, line_no))
+SELECT file_id, usable, count(line_no) AS data_rows, n AS unclosed_quotes,
+    count(*) FILTER (loadable) AS loadable_rows,
+    {each("count(*) FILTER (loadable AND is_@) AS @_rows", _KINDS_OF_DAMAGE)}
+FROM files JOIN quotes USING (file_id) LEFT JOIN judged USING (file_id)
+GROUP BY file_id, usable, n
+"""
+
 CSV_ROUND_TRIP = f"""
 WITH {RELEASE}
 SELECT * REPLACE ({each(f"CASE WHEN @ NOT IN ({TOKENS}) THEN @ END AS @", RAW_TEXTS)}) FROM raw

@@ -7,10 +7,25 @@ from pyspark.sql import functions as F
 
 from aulario.analytics.reports import REPORT_LABEL
 from aulario.model import records
-from aulario.schema import CODE, FACTS, INSTITUTIONS, LABEL, LOCATIONS, RATIO, TABLES, Table
-from aulario.scratch import output_folder, store
+from aulario.operators.joins import lookup
+from aulario.schema import (
+    CODE,
+    COUNTS,
+    FACT_ID,
+    FACTS,
+    INSTITUTIONS,
+    LABEL,
+    LOCATION_ID,
+    LOCATIONS,
+    NAME,
+    PROVINCE,
+    RATIO,
+    TABLES,
+    Table,
+)
+from aulario.scratch import output_folder, scratch_folder, scratch_scope, store, unique_name
 from aulario.sources.datasets import read_release, read_snapshot, read_updates
-from aulario.warehouse import merges
+from aulario.warehouse import merges, refresh, repair
 from aulario.warehouse.stores import ParquetWarehouse
 
 
@@ -61,6 +76,39 @@ def merge_corrections(
     return merges.merge_corrections(warehouse, records.accepted(screened)).drop(RATIO)
 
 
+def refresh_sql_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Replace only the returns that the release revises, in named tables that any tool can query.
+
+    Returns each fact as SQL reads it back, with its institution, province and ``action``: kept,
+    revised or added.
+    """
+    folder = output_folder(spark, output_dir, "refresh")
+    with scratch_scope(spark):
+        stored = _restored(spark, data_dir, scratch_folder(spark, "copy"), *TABLES)
+        warehouse, changes, _ = refresh.refresh_warehouse(
+            spark, stored, read_release(spark, data_dir), folder, database or unique_name("aulario")
+        )
+    warehouse.register_views()
+    locations, institutions, facts = (
+        spark.sql("SELECT * FROM IDENTIFIER(?)", [warehouse.name_of(table)]) for table in TABLES
+    )
+    facts = lookup(facts, changes, [CODE, LABEL], "left", spread_by=FACT_ID, null_safe=True)
+    facts = lookup(facts, institutions, [CODE], "left", spread_by=FACT_ID)
+    facts = lookup(facts, locations, [LOCATION_ID], "left", spread_by=FACT_ID)
+    shown = [FACT_ID, CODE, LABEL, *COUNTS, NAME, LOCATION_ID, PROVINCE, "action"]
+    return facts.select(*shown).fillna({"action": "kept"})
+
+
+def repair_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge locations stored twice and restore lost institutions, so that every reference holds."""
+    warehouse = _restored(spark, data_dir, output_folder(spark, output_dir, "repair"), *TABLES)
+    return repair.repair_dimensions(warehouse, _loadable(spark, data_dir))
+
+
 def _restored(spark: SparkSession, data_dir: str, folder: str, *tables: Table) -> ParquetWarehouse:
     warehouse = ParquetWarehouse(spark, f"{folder}/warehouse")
     merges.restore_snapshot(warehouse, read_snapshot(spark, data_dir), tables)

@@ -95,3 +95,73 @@ SELECT {_LAST_FACT_ID} + row_number() OVER (ORDER BY update_id), cod_amie, anio_
     {SIX_COUNTS}, 'inserted'
 FROM winners ANTI JOIN lowest USING (cod_amie, anio_lectivo)
 """
+
+_ALL_CODES = "(SELECT cod_amie FROM wh_institucion UNION SELECT cod_amie FROM wh_matricula)"
+_PAIR = "cod_amie, anio_lectivo"
+_TUPLES = f"list_sort(list([{SIX_COUNTS}]::VARCHAR)) AS tuples"
+
+REFRESH_SQL_WAREHOUSE = f"""
+WITH {_MERGED_LOCATIONS},
+coded AS {_as_known("located", _ALL_CODES, "cod_amie")},
+offered AS {_as_known("coded", "wh_matricula", "anio_lectivo")},
+latest AS (
+    SELECT cod_amie, {_CHANGES_CUT}, {LOCATION}
+    FROM (FROM offered QUALIFY {LATEST}) r LEFT JOIN wh_institucion o USING (cod_amie)),
+institutions AS (
+    SELECT cod_amie, {ATTRIBUTES}, min(id_ubicacion) AS id_ubicacion
+    FROM latest r JOIN merged l ON {same(LOCATION, "r", "l")} GROUP BY ALL
+    UNION ALL
+    FROM wh_institucion ANTI JOIN latest USING (cod_amie)),
+changes AS (
+    SELECT n.cod_amie, n.anio_lectivo, if(o.tuples IS NULL, 'added', 'revised') AS action
+    FROM (SELECT {_PAIR}, {_TUPLES} FROM offered GROUP BY {_PAIR}) n
+    LEFT JOIN (SELECT {_PAIR}, {_TUPLES} FROM wh_matricula GROUP BY {_PAIR}) o
+        ON {same(_PAIR, "n", "o")}
+    WHERE n.tuples IS DISTINCT FROM o.tuples),
+facts AS (
+    SELECT *, 'kept' AS action FROM wh_matricula f ANTI JOIN changes c ON {same(_PAIR, "f", "c")}
+    UNION ALL
+    SELECT {_NEW_FACT}, action
+    FROM (SELECT r.*, action FROM offered r JOIN changes c ON {same(_PAIR, "r", "c")}))
+SELECT id_matricula, {_PAIR}, {SIX_COUNTS}, nombre_institucion, id_ubicacion, provincia, action
+FROM facts LEFT JOIN institutions USING (cod_amie) LEFT JOIN merged USING (id_ubicacion)
+"""
+
+_ATTRIBUTES_CUT = ", ".join(f"left({name}, {LENGTHS[name]})" for name in ATTRIBUTES.split(", "))
+
+REPAIR_WAREHOUSE = f"""
+WITH {RELEASE},
+merged AS (SELECT min(id_ubicacion) AS id_ubicacion, {LOCATION} FROM wh_ubicacion GROUP BY ALL),
+placed AS (
+    SELECT i.* EXCLUDE (id_ubicacion), m.id_ubicacion,
+        if(m.id_ubicacion = i.id_ubicacion, 'kept', 'repointed') AS action
+    FROM wh_institucion i JOIN wh_ubicacion l ON i.id_ubicacion = l.id_ubicacion
+    JOIN merged m ON {same(LOCATION, "l", "m")}),
+unplaced AS (FROM {_ALL_CODES} c ANTI JOIN placed USING (cod_amie) WHERE cod_amie IS NOT NULL),
+coded AS {_as_known("accepted", _ALL_CODES, "cod_amie")},
+latest AS (FROM coded SEMI JOIN unplaced USING (cod_amie) QUALIFY {LATEST}),
+located AS {_as_known("latest", "wh_ubicacion", LOCATION)},
+locations AS (
+    FROM merged
+    UNION ALL
+    SELECT (SELECT coalesce(max(id_ubicacion), 0) FROM wh_ubicacion)
+            + row_number() OVER (ORDER BY min(src_pos)), {LOCATION}
+    FROM located r ANTI JOIN merged l ON {same(LOCATION, "r", "l")} GROUP BY {LOCATION}),
+sources AS (
+    SELECT cod_amie, {ATTRIBUTES}, id_ubicacion
+    FROM located r JOIN locations l ON {same(LOCATION, "r", "l")}),
+mended AS (
+    FROM placed
+    UNION ALL
+    SELECT i.* EXCLUDE (id_ubicacion), s.id_ubicacion,
+        if(s.id_ubicacion IS NULL, 'unlocated', 'relocated')
+    FROM (FROM wh_institucion SEMI JOIN unplaced USING (cod_amie)) i
+    LEFT JOIN sources s ON i.cod_amie = s.cod_amie
+    UNION ALL
+    SELECT cod_amie, {_ATTRIBUTES_CUT}, id_ubicacion,
+        if(id_ubicacion IS NULL, 'placeholder', 'restored')
+    FROM (FROM unplaced ANTI JOIN wh_institucion USING (cod_amie))
+    LEFT JOIN sources USING (cod_amie))
+SELECT cod_amie, {ATTRIBUTES}, id_ubicacion, {LOCATION}, action
+FROM mended LEFT JOIN locations USING (id_ubicacion)
+"""

@@ -59,13 +59,17 @@ def restore_snapshot(
     together(facts.sparkSession, *copies)
 
 
+def new_locations(stored: DataFrame, records: DataFrame, start: int) -> DataFrame:
+    """The records' locations that aren't ``stored``, numbered by first appearance."""
+    seen = star.first_seen_locations(as_known(records, stored, LOCATIONS, LOCATION))
+    return star.number_locations(join_null_safe(seen, stored, LOCATION, "left_anti"), start)
+
+
 def add_locations(warehouse: ParquetWarehouse, records: DataFrame) -> DataFrame:
     """Store the locations that are new. Returns the whole dimension, with ``is_new``."""
     stored = warehouse.read(LOCATIONS)
-    last_id = _greatest_id(stored, LOCATION_ID)
-    seen = star.first_seen_locations(_as_known(records, stored, LOCATIONS, LOCATION))
-    unseen = join_null_safe(seen, stored, LOCATION, "left_anti")
-    warehouse.append(LOCATIONS, star.number_locations(unseen, last_id + 1))
+    last_id = greatest_id(stored, LOCATION_ID)
+    warehouse.append(LOCATIONS, new_locations(stored, records, last_id + 1))
     return warehouse.read(LOCATIONS).withColumn("is_new", F.col(LOCATION_ID) > last_id)
 
 
@@ -76,8 +80,24 @@ def upsert_institutions(warehouse: ParquetWarehouse, records: DataFrame) -> Data
     """
     add_locations(warehouse, records)
     values = F.struct(*ATTRIBUTES, LOCATION_ID)
-    before = warehouse.read(INSTITUTIONS).select(CODE, values.alias("old"))
-    latest = _institutions(warehouse, _as_known(records, before, INSTITUTIONS, [CODE]))
+    stored = warehouse.read(INSTITUTIONS)
+    known = as_known(records, stored, INSTITUTIONS, [CODE])
+    latest = latest_institutions(known, warehouse.read(LOCATIONS))
+    warehouse.tables[INSTITUTIONS].replace(overwritten(stored, latest).drop("is_latest"))
+    action = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("old") != values, "updated")
+        .otherwise("unchanged")
+    )
+    before = stored.select(CODE, values.alias("old"))
+    after = warehouse.read(INSTITUTIONS).join(before, CODE, "left")
+    return after.withColumn("action", action).drop("old")
+
+
+def overwritten(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The ``latest`` institutions, marked ``is_latest``, and the stored ones of other codes."""
+    values = F.struct(*ATTRIBUTES, LOCATION_ID)
+    before = stored.select(CODE, values.alias("old"))
     merged = before.join(latest.select(CODE, values.alias("new")), CODE, "full")
     kept, old = F.coalesce("new", "old"), F.col("old")
     attributes = [
@@ -86,16 +106,8 @@ def upsert_institutions(warehouse: ParquetWarehouse, records: DataFrame) -> Data
         .alias(name)
         for name in ATTRIBUTES
     ]
-    warehouse.tables[INSTITUTIONS].replace(
-        merged.select(CODE, *attributes, kept[LOCATION_ID].alias(LOCATION_ID))
-    )
-    action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("old") != values, "updated")
-        .otherwise("unchanged")
-    )
-    after = warehouse.read(INSTITUTIONS).join(before, CODE, "left")
-    return after.withColumn("action", action).drop("old")
+    is_latest = F.isnotnull("new").alias("is_latest")
+    return merged.select(CODE, *attributes, kept[LOCATION_ID].alias(LOCATION_ID), is_latest)
 
 
 def append_new_years(warehouse: ParquetWarehouse, records: DataFrame) -> DataFrame:
@@ -105,14 +117,14 @@ def append_new_years(warehouse: ParquetWarehouse, records: DataFrame) -> DataFra
     """
     before = warehouse.star()
     labels = materialize(before.facts.groupBy(LABEL).agg(F.max(FACT_ID).alias(FACT_ID)))
-    last_id = _greatest_id(labels, FACT_ID)
-    labelled = _as_known(records.where(F.col(LABEL).isNotNull()), labels, FACTS, [LABEL])
+    last_id = greatest_id(labels, FACT_ID)
+    labelled = as_known(records.where(F.col(LABEL).isNotNull()), labels, FACTS, [LABEL])
     fresh = lookup(labelled, labels, [LABEL], "left_anti", spread_by=POSITION)
-    fresh = materialize(_as_known(fresh, before.institutions, INSTITUTIONS, [CODE]))
+    fresh = materialize(as_known(fresh, before.institutions, INSTITUTIONS, [CODE]))
 
     newcomers = materialize(star.latest_returns(fresh).join(before.institutions, CODE, "left_anti"))
     add_locations(warehouse, newcomers)
-    warehouse.append(INSTITUTIONS, _institutions(warehouse, newcomers))
+    warehouse.append(INSTITUTIONS, latest_institutions(newcomers, warehouse.read(LOCATIONS)))
     warehouse.append(FACTS, star.build_facts(fresh, last_id + 1))
 
     appended = warehouse.read(FACTS).where(F.col(FACT_ID) > last_id)
@@ -124,7 +136,7 @@ def append_new_years(warehouse: ParquetWarehouse, records: DataFrame) -> DataFra
 def replace_year(warehouse: ParquetWarehouse, records: DataFrame, label: str) -> None:
     """Put the records of ``label`` in place of its stored facts, even if there are none."""
     facts = warehouse.tables[FACTS]
-    last_id = _greatest_id(facts.read(), FACT_ID)
+    last_id = greatest_id(facts.read(), FACT_ID)
     revised = star.build_facts(records.where(F.col(LABEL) == label), last_id + 1)
     spellings = (label, label[: max(FACTS.lengths[LABEL], len(label.rstrip(" ")))])
     # A year's irregular labels share a folder, so replacing one has to carry the others over.
@@ -145,13 +157,13 @@ def merge_corrections(warehouse: ParquetWarehouse, updates: DataFrame) -> DataFr
     or kept.
     """
     facts = warehouse.tables[FACTS]
-    last_id = _greatest_id(facts.read(), FACT_ID)
+    last_id = greatest_id(facts.read(), FACT_ID)
     winners = materialize(
         latest_updates(updates.select(*_RETURN, "reported_at", "update_id", *COUNTS))
     )
     periods = facts.partitions_of(winners)
     touched = facts.read(periods)
-    winners = latest_updates(_as_known(winners, touched, FACTS, _RETURN, spread_by="update_id"))
+    winners = latest_updates(as_known(winners, touched, FACTS, _RETURN, spread_by="update_id"))
 
     lowest_ids = touched.groupBy(*_RETURN).agg(F.min(FACT_ID).alias(FACT_ID))
     matched = materialize(winners.join(lowest_ids, _RETURN, "left"))
@@ -168,7 +180,7 @@ def merge_corrections(warehouse: ParquetWarehouse, updates: DataFrame) -> DataFr
     return after.withColumn("action", F.coalesce("action", otherwise))
 
 
-def _as_known(
+def as_known(
     records: DataFrame,
     stored: DataFrame,
     table: Table,
@@ -188,10 +200,11 @@ def _as_known(
     ).drop("_uncut")
 
 
-def _institutions(warehouse: ParquetWarehouse, records: DataFrame) -> DataFrame:
-    locations = warehouse.read(LOCATIONS)
-    return star.build_institutions(_as_known(records, locations, LOCATIONS, LOCATION), locations)
+def latest_institutions(records: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each code's latest attributes, with the lowest id that its location has in ``locations``."""
+    return star.build_institutions(as_known(records, locations, LOCATIONS, LOCATION), locations)
 
 
-def _greatest_id(rows: DataFrame, name: str) -> int:
+def greatest_id(rows: DataFrame, name: str) -> int:
+    """The greatest value of an id column, or 0 without rows."""
     return rows.agg(F.coalesce(F.max(name), F.lit(0))).first()[0]

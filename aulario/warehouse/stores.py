@@ -77,6 +77,26 @@ class CatalogWarehouse(Warehouse):
             if not spark.catalog.tableExists(self.name_of(table)):
                 self._create(table, f"{path}/{table.name}")
 
+    @classmethod
+    def publish(cls, star: Star, database: str, path: str) -> CatalogWarehouse:
+        """Write the tables under a new ``path``, parents first, and point their names at it.
+
+        No name moves before all three are written, so ``star`` may read the tables that it
+        succeeds. Their files stay where they are.
+        """
+        spark = star.facts.sparkSession
+        for name in filter(spark.catalog.tableExists, (f"{database}.{t.name}" for t in TABLES)):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} isn't external, so replacing it would delete its files")
+        path = Folder(spark, path).qualified_path()
+        for table, rows in zip(TABLES, star):
+            rows = conform(rows, table.types)
+            writer = with_period(rows).write.partitionBy(PERIOD) if table is FACTS else rows.write
+            writer.parquet(f"{path}/{table.name}")
+        for table in reversed(TABLES):
+            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [f"{database}.{table.name}"])
+        return cls(spark, database, path)
+
     def name_of(self, table: Table) -> str:
         return f"{self._database}.{table.name}"
 
