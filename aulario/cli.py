@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aulario import plans
 from aulario.analytics import exploration, reports
 from aulario.folders import Folder
+from aulario.model.damage import audit_damage
 from aulario.scratch import output_folder, store, unique_name
 from aulario.session import build_session
 from aulario.sources.csv_files import read_csv_release
@@ -24,6 +25,8 @@ from aulario.sources.deliveries import read_files
 from aulario.streaming.files import FileIngest
 from aulario.warehouse import inventory, loading, merges
 from aulario.warehouse.database import Connection, DatabaseWarehouse
+from aulario.warehouse.refresh import refresh_warehouse
+from aulario.warehouse.repair import repair_dimensions
 from aulario.warehouse.stores import CatalogWarehouse, ParquetWarehouse, Warehouse
 
 _WAREHOUSE_HELP = (
@@ -85,6 +88,29 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(inventory.row_counts(rows_stored=warehouse.star()), args)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a warehouse, as a release revises it, in plain tables that any tool can read."""
+    stored = _open_warehouse(spark, args, must_exist=True)
+    database = args.database or args.catalog or "aulario"
+    refreshed = refresh_warehouse(spark, stored, args.input, args.edition, database)
+    _show(refreshed.changes.groupBy("action").count(), args)
+    _show(inventory.row_counts(rows_stored=refreshed.warehouse.star()), args)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Mend the dimensions of a Parquet warehouse from a release, until every reference holds."""
+    warehouse = _existing_folder(spark, args.warehouse)
+    delivery = read_files(spark, args.input, detect_utf8=args.detect_utf8)
+    records = loading.admit_files(delivery, _audit_folder(spark, args), args.strict).records
+    _show(repair_dimensions(warehouse, records).groupBy("action").count(), args)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the damage in delivered files that a load would accept, and keep those lines."""
+    delivery = read_files(spark, args.input, detect_utf8=args.detect_utf8)
+    _show(audit_damage(delivery, args.folder).files.orderBy("file_id"), args)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish and print the teacher-load, gender-share and trend reports."""
     star = _open_warehouse(spark, args, must_exist=True).star()
@@ -132,15 +158,18 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     explore, load, merge = command(_explore), command(_load), command(_merge)
-    for reader in (explore, load, merge):
+    audit, repair = command(_audit), command(_repair)
+    for reader in (explore, audit, load, merge, repair):
         reader.add_argument("input", help=_INPUT_HELP)
         reader.add_argument(
             "--detect-utf8", action="store_true", help="read files with a byte-order mark as UTF-8"
         )
-    for writer in (load, merge):
+    audit.add_argument("folder", help="a new folder for the counts and the damaged lines")
+    for writer in (load, merge, repair):
         writer.add_argument("--audit", help="a new folder for what is set aside")
         writer.add_argument("--strict", action="store_true", help="let one bad row refuse its file")
-    merge.add_argument("warehouse", help="the folder of an earlier load")
+    for changer in (merge, repair):
+        changer.add_argument("warehouse", help="the folder of an earlier load")
     merge.add_argument(
         "--replace-year", action="append", default=[], metavar="LABEL", help="reload this year too"
     )
@@ -150,6 +179,12 @@ def _parser() -> argparse.ArgumentParser:
         "--multiline", action="store_true", help="allow quoted line breaks; all headers must agree"
     )
 
+    refresh = command(_refresh)
+    refresh.add_argument("input", help=f"{_INPUT_HELP}; all headers must agree")
+    refresh.add_argument("warehouse", help=_WAREHOUSE_HELP)
+    refresh.add_argument("edition", help="a new folder for the refreshed tables")
+    refresh.add_argument("--database", help="where to name them; by default that of --catalog")
+
     report = command(_report)
     report.add_argument("warehouse", help=_WAREHOUSE_HELP)
     report.add_argument("--output", help="a new folder for the reports")
@@ -160,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command(_sql)
     sql.add_argument("warehouse", help=_WAREHOUSE_HELP)
     sql.add_argument("query")
-    for user in (load, report, sql):
+    for user in (load, refresh, report, sql):
         user.add_argument(
             "--catalog", metavar="DATABASE", help="keep the folder's tables in Spark's catalog"
         )

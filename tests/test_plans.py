@@ -49,11 +49,14 @@ def test_jobs_match_their_sql_when_nothing_can_be_broadcast(spark, subtests, odd
         "append_new_years",
         "check_foreign_key",
         "check_place_names",
+        "csv_delivery_audit",
         "csv_scan",
         "csv_strict_load",
         "enrollment_wide",
         "location_lookup",
         "merge_corrections",
+        "refresh_sql_warehouse",
+        "repair_warehouse",
         "school_lineage",
         "sort_newest_first",
         "teacher_load_by_province",
