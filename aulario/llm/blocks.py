@@ -23,13 +23,13 @@ from pyspark.sql.types import StructType
 
 from aulario.llm.arrays import changes, chunks
 from aulario.llm.frames import settle
-from aulario.llm.records import Records, concat, count, pack, take, unpack
+from aulario.llm.records import Records, count, pack, pack_pieces, take, unpack
 from aulario.operators.numbering import SORT_KEY, number_in_place
 
 BLOCK_BYTES = 8 * 2**20
 # The most ways in which a block's records are divided at once. More blocks take further shuffles,
-# so that packed rows stay large however big the corpus is.
-FAN_OUT = 512
+# so that the packed rows don't grow in number with the square of the corpus.
+FAN_OUT = 4096
 
 _PACKED = "part string, records bigint, packed binary"
 _ROWS = f"block bigint, sender bigint, {_PACKED}"
@@ -74,16 +74,18 @@ class Blocks:
 
     def apply(self, step: Step) -> Blocks:
         """The parts that ``step`` yields for all these blocks."""
-        fan_out, spans = FAN_OUT, [1]
-        while spans[0] * fan_out < self.count:
-            spans.insert(0, spans[0] * fan_out)
+        hops = 1
+        while FAN_OUT**hops < self.count:
+            hops += 1
+        ways = math.ceil(self.count ** (1 / hops))
+        lanes = [*(ways**hop for hop in range(1, hops)), None]
 
         def send(block: int, parts: Parts) -> Iterator[dict]:
-            return (_divided(part, block, spans[0]) for part in step(block, parts))
+            return (_divided(part, block, lanes[0]) for part in step(block, parts))
 
         rows = self.to_frame(send, _ROWS)
-        for span in spans[1:]:
-            rows = _relayed(rows, span, fan_out)
+        for finer in lanes[1:]:
+            rows = _relayed(rows, ways, finer)
         return Blocks(rows, self.count)
 
     def to_frame(self, finish: Callable[[int, Parts], Iterable[dict]], schema: str) -> DataFrame:
@@ -137,30 +139,44 @@ def ask(name: str, asker: int, to: np.ndarray, records: Records) -> Part:
     return Part(name, to, records | {"asker": np.full(len(to), asker), "slot": np.arange(len(to))})
 
 
+def ask_many(name: str, asker: int, to: np.ndarray, records: Records) -> Part:
+    """``ask`` with consecutive slots for each receiver, which pack to almost nothing.
+
+    In return, ``in_asked_order`` needs the same ``to`` again.
+    """
+    order = _by_receiver(to)
+    return ask(name, asker, to[order], take(records, order))
+
+
 def answer(name: str, asked: Records, values: Records) -> Part:
     """Send one record back for each that was asked."""
     return Part(name, asked["asker"], values | {"slot": asked["slot"]})
 
 
-def in_asked_order(answers: Records) -> Records:
+def in_asked_order(answers: Records, to: np.ndarray | None = None) -> Records:
+    slots = answers["slot"] if to is None else _by_receiver(to)[answers["slot"]]
     order = np.empty(count(answers), np.int64)
-    order[answers["slot"]] = np.arange(len(order))
+    order[slots] = np.arange(len(order))
     return take(answers, order)
 
 
-def _divided(part: Part, sender: int, span: int) -> dict:
-    """One packed row for each range of ``span`` blocks that gets any of the records."""
+def _by_receiver(to: np.ndarray) -> np.ndarray:
+    return np.argsort(to.astype(np.min_scalar_type(to.max(initial=0))), kind="stable")
+
+
+def _divided(part: Part, sender: int, lanes: int | None) -> dict:
+    """One packed row for each block that gets any of the records, or for each lane of blocks.
+
+    A block's lane is the remainder of its number. So all lanes fill evenly even if only the first
+    blocks get records, or if neighbouring senders each address themselves.
+    """
     to = np.broadcast_to(part.to, count(part.records))
-    records = part.records | {"_to": to} if span > 1 else part.records
-    group = to // span
+    group, records = (to % lanes, part.records | {"_to": to}) if lanes else (to, part.records)
     if (group[1:] < group[:-1]).any():
-        order = np.argsort(group.astype(np.min_scalar_type(group.max())), kind="stable")
+        order = _by_receiver(group)
         group, records = group[order], take(records, order)
     edges = np.append(np.flatnonzero(changes(group)), len(group))
-    packed = [
-        pack({name: column[first:last] for name, column in records.items()})
-        for first, last in zip(edges, edges[1:])
-    ]
+    packed = pack_pieces(records, edges)
     return {
         "block": group[edges[:-1]],
         "sender": [sender] * len(packed),
@@ -170,24 +186,27 @@ def _divided(part: Part, sender: int, span: int) -> dict:
     }
 
 
-def _relayed(rows: DataFrame, span: int, fan_out: int) -> DataFrame:
-    """Merge what ``fan_out`` senders have for one range of blocks, and divide it more finely."""
+def _relayed(rows: DataFrame, ways: int, lanes: int | None) -> DataFrame:
+    """Merge what ``ways`` senders have for one lane, and divide it among finer ``lanes``.
+
+    Each sender divided its records in as many ways, so a group holds about what one of them sent.
+    """
     schema = to_arrow_schema(rows.schema)
 
     def relay(group):
         sender = group["sender"][0].as_py()
         parts = [Part(name, sent.pop("_to"), sent) for name, sent in _opened(group).items()]
-        return _table((_divided(part, sender, span) for part in parts), schema)
+        return _table((_divided(part, sender, lanes) for part in parts), schema)
 
-    merged = rows.withColumn("sender", F.expr(f"sender DIV {fan_out}"))
+    merged = rows.withColumn("sender", F.expr(f"sender DIV {ways}"))
     return merged.groupBy("block", "sender").applyInArrow(relay, _ROWS)
 
 
 def _opened(rows: pa.Table | pa.RecordBatch) -> Parts:
     pieces = defaultdict(list)
-    for name, packed in zip(rows["part"].to_pylist(), rows["packed"]):
-        pieces[name].append(unpack(packed.as_buffer()))
-    return {name: concat(pieces.pop(name)) for name in list(pieces)}
+    for name, packed in zip(rows["part"].to_pylist(), rows["packed"].to_pylist()):
+        pieces[name].append(packed)
+    return {name: unpack(*pieces.pop(name)) for name in list(pieces)}
 
 
 def _table(pieces: Iterable[dict], schema: pa.Schema) -> pa.Table:

@@ -34,6 +34,7 @@ from aulario.llm.blocks import (
     Parts,
     answer,
     ask,
+    ask_many,
     cut_into_blocks,
     in_asked_order,
 )
@@ -110,7 +111,7 @@ def score_texts(
     words = sampled.only("words", *[f"tables_{sweep.number}" for sweep in sweeps])
     word_counts = (ids.apply(_ask_words) + words).apply(partial(_answer_words, sweeps))
     return (tokens + pair_counts + word_counts).to_frame(
-        partial(model.score, sweeps),
+        partial(model.score, shards, sweeps),
         """doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint,
         base_score double, score double, perplexity double""",
     )
@@ -192,11 +193,11 @@ class _Shards(NamedTuple):
             "word": ids[words],
             "count": np.bincount(which[is_trained], minlength=len(words)).astype(np.int32),
         }
-        yield ask("pairs", block, arrays.shard_of(_pair_keys(pairs), self.pairs), pairs)
+        yield ask_many("pairs", block, self.of_pairs(pairs["context"], pairs["word"]), pairs)
 
-
-def _pair_keys(pairs: Records) -> np.ndarray:
-    return arrays.mix(arrays.mix(pairs["context"].view(np.uint64)) + pairs["word"].view(np.uint64))
+    def of_pairs(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        keys = arrays.mix(arrays.mix(contexts.view(np.uint64)) + words.view(np.uint64))
+        return arrays.shard_of(keys, self.pairs)
 
 
 def _assign_ids(shard: int, parts: Parts) -> Iterator[Part]:
@@ -338,10 +339,13 @@ class _Model(NamedTuple):
                 joined[counts > 1] = counts[counts > 1] - parts["seated"][f"tables_{sample}"]
         yield answer("pair_counts", parts.pop("pairs"), take(columns, which))
 
-    def score(self, sweeps: Sequence[_Sweep], block: int, parts: Parts) -> Iterator[dict]:
+    def score(
+        self, shards: _Shards, sweeps: Sequence[_Sweep], block: int, parts: Parts
+    ) -> Iterator[dict]:
         sampler, docs = self.sampler, parts["docs"]
         contexts, nexts, which = _block_pairs(parts)
-        pairs = in_asked_order(parts.pop("pair_counts"))
+        ids = in_asked_order(parts["ids"])["id"]
+        pairs = in_asked_order(parts.pop("pair_counts"), shards.of_pairs(ids[contexts], ids[nexts]))
         words = in_asked_order(parts.pop("word_counts"))
         mean = np.zeros(len(nexts))
         for i, sweep in enumerate(sweeps):

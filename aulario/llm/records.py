@@ -7,7 +7,9 @@ column and compressed, such a record takes a few bytes.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,9 @@ from aulario.llm.arrays import bytes_of, offsets_of, strings_of
 # Equally long columns: NumPy arrays of numbers, or Arrow arrays of strings without nulls.
 Records = dict[str, np.ndarray | pa.Array]
 
+# With fewer records, a code table for each plane of bytes costs more than it saves.
+_RECORDS_FOR_OWN_TABLES = 256
+
 
 def count(records: Records) -> int:
     return len(next(iter(records.values())))
@@ -38,58 +43,102 @@ def concat(pieces: Sequence[Records]) -> Records:
 
 
 def pack(records: Records) -> bytes:
-    """Rising numbers are stored as differences, and each byte of a number with its like."""
-    layout, planes = [], []
+    return pack_pieces(records, np.array([0, count(records)]))[0]
+
+
+def pack_pieces(records: Records, edges: np.ndarray) -> list[bytes]:
+    """Pack the records between each two ``edges`` as a piece that can be unpacked alone.
+
+    Rising numbers are stored as differences, and each byte of a number with its like. That is done
+    for all pieces at once, so thousands of small ones cost little more than one large one.
+    """
+    starts, size = edges[:-1], count(records)
+    layout, heads, planes, texts = [], [np.diff(edges)], [], []
     for name, column in records.items():
         is_text = not isinstance(column, np.ndarray)
         if is_text:
             data, offsets = bytes_of(column)
+            texts.append((data, offsets[edges].tolist()))
             column = np.diff(offsets)
         values = np.ascontiguousarray(column).view(f"<u{column.itemsize}")
-        rising = len(values) > 1 and bool((values[1:] >= values[:-1]).all())
-        first = int(values[0]) if rising else None
+        rises = values[1:] >= values[:-1]
+        rises[starts[1:] - 1] = True
+        rising = size > len(starts) and bool(rises.all())
         if rising:
+            heads.append(values[starts])
             values = np.diff(values, prepend=values[0])
+            values[starts] = 0
         width = (int(values.max(initial=0)).bit_length() + 7) // 8
         planes += [values.view(np.uint8)[byte :: column.itemsize].copy() for byte in range(width)]
-        planes += [data] if is_text else []
-        layout.append((name, column.dtype.str, width, first, is_text))
+        layout.append((name, column.dtype.str, width, int(rising), int(is_text)))
+
+    label = json.dumps(layout, separators=(",", ":")).encode() + b"\n"
+    heads = np.column_stack([head.astype("<u8") for head in heads])
+    planes = np.array(planes, np.uint8).reshape(len(planes), size)
+    compressor, pieces = zstandard.ZstdCompressor(level=1), []
+    for piece, (first, last) in enumerate(pairwise(edges.tolist())):
+        head, numbers = heads[piece].tobytes(), planes[:, first:last]
+        is_small = last - first < _RECORDS_FOR_OWN_TABLES
+        sections = [head + numbers.tobytes()] if is_small else [head, *numbers]
+        sections += [data[cuts[piece] : cuts[piece + 1]] for data, cuts in texts]
+        pieces.append(label + _compressed(compressor, sections))
+    return pieces
+
+
+def unpack(*pieces: bytes) -> Records:
+    """The records of all the pieces. Those of one piece keep their order, but pieces may not."""
+    decompressor, alike = zstandard.ZstdDecompressor(), defaultdict(list)
+    for piece in pieces:
+        label, _, body = piece.partition(b"\n")
+        alike[label].append(decompressor.decompress(body))
+    decoded = [_decoded(json.loads(label), alike.pop(label)) for label in list(alike)]
+    return decoded[0] if len(decoded) == 1 else concat(decoded)
+
+
+def id_columns(docs: pa.Table) -> Records:
+    """The nullable ``doc_id`` as two columns without nulls."""
+    ids = docs["doc_id"]
+    return {"doc_id": ids.fill_null(0).to_numpy(), "no_id": ids.is_null().to_numpy()}
+
+
+def doc_ids(records: Records) -> pa.Array:
+    """The inverse of ``id_columns``."""
+    return pa.array(records["doc_id"], mask=records["no_id"])
+
 
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
-    packed = []
-    for plane in [json.dumps([count(records), layout]).encode() + b"\n", *planes]:
-        packed += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+def _compressed(compressor: zstandard.ZstdCompressor, sections: Sequence[bytes]) -> bytes:
+    """The sections end to end, each with a code table of its own."""
+    if len(sections) == 1:
+        return compressor.compress(sections[0])
+    stream, packed = compressor.compressobj(size=sum(map(len, sections))), []
+    for section in sections:
+        packed += [stream.compress(section), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*packed, stream.flush()])
 
 
-def unpack(packed: bytes) -> Records:
-    raw = zstandard.ZstdDecompressor().decompressobj().decompress(packed)
-    at = raw.index(b"\n") + 1
-    size, layout = json.loads(raw[:at])
+def _decoded(layout: Sequence[list], pieces: Sequence[bytes]) -> Records:
+    """Decode pieces of one layout together. Each starts with its size and its first values."""
+    _, _, widths, are_rising, _ = zip(*layout)
+    at, depth = 8 * (1 + sum(are_rising)), sum(widths)
+    heads = np.frombuffer(b"".join([piece[:at] for piece in pieces]), "<i8")
+    sizes, *firsts = heads.reshape(len(pieces), -1).T
+    edges, ends = offsets_of(sizes), at + depth * sizes
+    planes = [np.ndarray((depth, n), np.uint8, p, at) for p, n in zip(pieces, sizes.tolist())]
+    planes = iter(np.concatenate(planes, axis=1))
     records = {}
-    for name, kind, width, first, is_text in layout:
-        column = np.zeros(size, kind)
+    for name, kind, width, rising, is_text in layout:
+        column = np.zeros(edges[-1], kind)
         for byte in range(width):
-            column.view(np.uint8)[byte :: column.itemsize] = np.frombuffer(raw, np.uint8, size, at)
-            at += size
-        if first is not None:
+            column.view(np.uint8)[byte :: column.itemsize] = next(planes)
+        if rising:
             values = column.view(f"<u{column.itemsize}")
-            values[0] = first
             np.cumsum(values, dtype=values.dtype, out=values)
+            values += np.repeat(firsts.pop(0).astype(values.dtype) - values[edges[:-1]], sizes)
         if is_text:
             offsets = offsets_of(column)
-            column = strings_of(np.frombuffer(raw, np.uint8, offsets[-1], at), offsets)
-            at += offsets[-1]
+            starts, ends = ends, ends + np.diff(offsets[edges])
+            spans = zip(map(memoryview, pieces), starts.tolist(), ends.tolist())
+            data = b"".join([piece[start:end] for piece, start, end in spans])
+            column = strings_of(np.frombuffer(data, np.uint8), offsets)
         records[name] = column
     return records
-
-
-def id_columns(docs: pa.Table) -> Records:
-    """The nullable ``doc_id`` as two columns without nulls."""
-    ids = docs["doc_id"]
-    return {"doc_id": ids.fill_null(0).to_numpy(), "no_id": ids.is_null().to_numpy()}
-
-
-def doc_ids(records: Records) -> pa.Array:
-    """The inverse of ``id_columns``."""
-    return pa.array(records["doc_id"], mask=records["no_id"])

@@ -5,12 +5,15 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from aulario.llm import blocks
+from tests.support import frame, rows_of
 
 Doc = tuple[int | None, str | None]
 
@@ -72,3 +75,27 @@ def documents(spark: SparkSession, docs: Iterable[Doc]) -> DataFrame:
 
 def with_extras(docs: Iterable[Doc]) -> list[tuple]:
     return [(*doc, *CLASHING) for doc in docs]
+
+
+def paired_docs(pairs: int = 24) -> list[Doc]:
+    """Texts of about 1,100 bytes, each with a near copy far away."""
+    dice = random.Random(0)
+    texts = [prose(dice, 180) for _ in range(pairs)]
+    return list(enumerate(map(" ".join, texts + [edited(dice, words, 2) for words in texts])))
+
+
+def with_largest_group(
+    spark: SparkSession, fan_out: int, operator: Callable[[], DataFrame]
+) -> tuple[list[tuple], int]:
+    """The operator's rows at this fan-out, and the most bytes that a task unpacked at once."""
+    sizes, opened = spark.sparkContext.accumulator([], AddingAccumulatorParam([])), blocks._opened
+
+    def measured(rows):
+        parts = opened(rows)
+        sizes.add([sum(column.nbytes for part in parts.values() for column in part.values())])
+        return parts
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(blocks, "FAN_OUT", fan_out)
+        patch.setattr(blocks, "_opened", measured)
+        return rows_of(operator()), max(sizes.value)

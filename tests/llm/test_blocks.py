@@ -7,10 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aulario.llm import arrays, blocks, records
-from aulario.llm.blocks import answer, ask, in_asked_order
+from aulario.llm.blocks import Part, answer, ask, in_asked_order
 from aulario.llm.frames import ids_and_texts, set_aside, split_by_ids
 from aulario.llm.records import id_columns
-from tests.llm.corpus import documents, words_of
+from tests.llm.corpus import documents, with_largest_group, words_of
 from tests.support import assert_same_rows, frame, rows_of
 
 _TEXTS = st.lists(st.text(" \t\n\x0b\x0c\r\x1c\0aBé ", max_size=12), max_size=6)
@@ -55,6 +55,48 @@ def test_packed_records_come_back_as_they_were(rows):
     assert not columns
 
 
+@pytest.mark.parametrize("sizes", [[1, 1, 1], [3, 1, 2], [700, 2, 300]])
+def test_pieces_can_be_unpacked_alone_or_with_any_others(sizes):
+    edges = arrays.offsets_of(np.array(sizes))
+    numbers = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, edges[-1])
+    columns = {
+        "any": numbers,
+        "rising_in_each": np.concatenate([2**40 // size + 7 * np.arange(size) for size in sizes]),
+        "flag": arrays.owners(edges) != 1,
+        "text": pa.array([b"\n" * (n % 3) for n in numbers], pa.large_binary()),
+        "more_text": pa.array([b"%d" % n for n in numbers], pa.large_binary()),
+    }
+    pieces = records.pack_pieces(columns, edges)
+    for chosen in ([0], [1], [2], [2, 0, 1]):
+        rows = np.concatenate([np.arange(edges[n], edges[n + 1]) for n in chosen])
+        found = records.unpack(*[pieces[n] for n in chosen])
+        assert pa.table(found) == pa.table(records.take(columns, rows))
+
+
+@pytest.mark.parametrize("receivers", ["all", "first", "own"])
+def test_a_relay_holds_no_more_than_the_fullest_block(spark, receivers):
+    docs = spark.range(0, 36, 1, 2).selectExpr("id AS doc_id", "'' AS text")
+    corpus, _ = blocks.cut_into_blocks(docs, lambda rows: {"ids": id_columns(rows)}, 1)
+    spread = {"all": 36, "first": 6, "own": 1}[receivers]
+
+    def send(block, parts):
+        values = np.arange(360)
+        yield Part("sent", values % spread if spread > 1 else block, {"value": values})
+
+    def add_up(block, parts):
+        yield {"sum": [parts["sent"]["value"].sum()]}
+
+    sums, largest = with_largest_group(
+        spark, 32, lambda: corpus.in_place("ids").apply(send).to_frame(add_up, "sum bigint")
+    )
+    filled = spread if spread > 1 else 36
+    senders = 36 if spread > 1 else 1
+    expected = [(senders * sum(range(block % spread, 360, spread)),) for block in range(filled)]
+    assert_same_rows(sums, expected)
+    # In a relay, each value of eight bytes has an address of as many.
+    assert largest <= 16 * 360 * 36 // filled
+
+
 @pytest.mark.parametrize("fan_out", [3, 512])
 def test_every_block_gets_its_own_answers_in_order(spark, monkeypatch, fan_out):
     monkeypatch.setattr(blocks, "FAN_OUT", fan_out)

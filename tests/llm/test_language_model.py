@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aulario.llm.language_model import Sampler, score_texts
 from aulario.llm.seating import sample_tables
-from tests.llm.corpus import documents, odd_docs, words_of
+from tests.llm.corpus import documents, odd_docs, paired_docs, with_largest_group, words_of
 from tests.support import assert_same_rows, rows_of
 
 _BRIEF = Sampler(burn_in=0, samples=2)
@@ -106,3 +106,13 @@ def test_without_training_rows_everything_is_unknown(spark):
         (1, False, 3, 0, 0, 0.0, 0.0, 1.0),
         (2, False, 1, 0, 0, 0.0, 0.0, 1.0),
     ]
+
+
+def test_more_blocks_than_the_fan_out_change_neither_scores_nor_memory(spark):
+    def scored():
+        return score_texts(documents(spark, paired_docs()), F.lit(True), _BRIEF, 2000)
+
+    direct, usual = with_largest_group(spark, 512, scored)
+    relayed, largest = with_largest_group(spark, 20, scored)
+    assert sorted(relayed) == sorted(direct)
+    assert largest <= 2 * usual
