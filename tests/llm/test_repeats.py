@@ -7,7 +7,14 @@ import pytest
 from aulario.llm import repeats, substring_dedup
 from aulario.llm.substring_dedup import remove_repeated_passages
 from aulario.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.corpus import documents, id_order, odd_docs, words_of
+from tests.llm.corpus import (
+    documents,
+    id_order,
+    odd_docs,
+    paired_docs,
+    with_largest_group,
+    words_of,
+)
 from tests.support import assert_same_rows, rows_of
 
 
@@ -78,3 +85,18 @@ def test_the_sketch_lets_few_unique_windows_through(spark):
     windows = repeats.Windows(substring_dedup._WordSymbols, 20, 10)
     _, suspects = repeats.suspect_runs(documents(spark, docs), windows, 2**16)
     assert suspects.records("runs") < 10
+
+
+def _assert_relayed_in_small_groups(spark, remove, expected):
+    def cut():
+        return remove(documents(spark, paired_docs()), block_bytes=2000)
+
+    _, usual = with_largest_group(spark, 512, cut)
+    relayed, largest = with_largest_group(spark, 20, cut)
+    assert sorted(relayed) == expected
+    assert largest <= 2 * usual
+
+
+def test_words_of_more_blocks_than_the_fan_out_take_no_more_memory(spark):
+    expected = brute_force(paired_docs(), 20, words_of, " ".join)
+    _assert_relayed_in_small_groups(spark, remove_repeated_passages, expected)
