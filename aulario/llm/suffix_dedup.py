@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aulario.llm import arrays
-from aulario.llm.blocks import BLOCK_BYTES, Blocks, Part, Parts, answer, ask, in_asked_order
+from aulario.llm.blocks import BLOCK_BYTES, Blocks, Part, Parts, answer, ask_many, in_asked_order
 from aulario.llm.records import Records, count, take
 from aulario.llm.repeats import (
     SPANS,
@@ -124,11 +124,10 @@ def _double(reduced: Blocks, first_length: int, steps: Sequence[int]) -> Blocks:
     """Rank the suffixes at each offset of ``steps``, and remove all but the first of equal ones."""
     state = reduced
     for done in range(len(steps) - 1):
-        pairs = partial(_pairs, first_length, steps[done:])
-        ranks = state.in_place("suffixes").apply(partial(_ask_ranks, pairs, _shards(state)))
-        ranks = ranks.apply(_rank_pairs)
-        before, state = state, (state.only("suffixes") + ranks).apply(partial(_rerank, pairs))
-        state = state.settled()
+        pairs, shards = partial(_pairs, first_length, steps[done:]), _shards(state)
+        asked = state.in_place("suffixes").apply(partial(_ask_ranks, pairs, shards))
+        answered = state.only("suffixes") + asked.apply(_rank_pairs)
+        before, state = state, answered.apply(partial(_rerank, pairs, shards)).settled()
         if before is not reduced:
             release(before.rows)
         if state.rows.isEmpty():
@@ -184,7 +183,7 @@ def _ask_ranks(pairs_of, shards: int, block: int, parts: Parts) -> Iterator[Part
     firsts, places = _sort_pairs(pairs)
     distinct = {name: pairs[name][firsts] for name in ("left", "right")}
     distinct["several"] = np.bincount(places) > 1
-    yield ask("pairs", block, _shard_of(distinct, shards), distinct)
+    yield ask_many("pairs", block, _shard_of(distinct, shards), distinct)
 
 
 def _rank_pairs(shard: int, parts: Parts) -> Iterator[Part]:
@@ -195,13 +194,15 @@ def _rank_pairs(shard: int, parts: Parts) -> Iterator[Part]:
     yield answer("ranks", pairs, {"rank": ranks.astype(np.uint64)[places]})
 
 
-def _rerank(pairs_of, block: int, parts: Parts) -> Iterator[Part]:
+def _rerank(pairs_of, shards: int, block: int, parts: Parts) -> Iterator[Part]:
     if "ranks" not in parts:
         return
     pairs = pairs_of(parts["suffixes"])
+    firsts, places = _sort_pairs(pairs)
+    ranks = in_asked_order(parts["ranks"], _shard_of(take(pairs, firsts), shards))["rank"]
     size = count(parts["suffixes"])
     suffixes = {"rank": np.zeros(size, np.uint64), "wanted": np.zeros(size, bool)}
-    suffixes["rank"][pairs["at"]] = in_asked_order(parts["ranks"])["rank"][_sort_pairs(pairs)[1]]
+    suffixes["rank"][pairs["at"]] = ranks[places]
     suffixes["wanted"][pairs["at"]] = pairs["wanted"]
     if suffixes["rank"].any():
         yield Part("suffixes", block, suffixes)

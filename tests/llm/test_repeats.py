@@ -100,3 +100,8 @@ def _assert_relayed_in_small_groups(spark, remove, expected):
 def test_words_of_more_blocks_than_the_fan_out_take_no_more_memory(spark):
     expected = brute_force(paired_docs(), 20, words_of, " ".join)
     _assert_relayed_in_small_groups(spark, remove_repeated_passages, expected)
+
+
+def test_bytes_of_more_blocks_than_the_fan_out_take_no_more_memory(spark):
+    expected = brute_force(paired_docs(), 100, utf8, bytes)
+    _assert_relayed_in_small_groups(spark, remove_repeated_bytes, expected)
