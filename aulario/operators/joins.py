@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.operators.columns import all_of
@@ -14,6 +14,7 @@ from aulario.session import shuffle_partitions
 _SALT = "_salt"
 _PROBE_FRACTION = 0.01
 _LEAST_PROBED = 32
+_KEYS_PER_PARTITION = 4
 
 
 def join_null_safe(
@@ -55,6 +56,28 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= settings.autoBroadcastJoinThreshold()
 
 
+def split_hot_keys(rows: DataFrame, fingerprint: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows of the few keys that could overfill a partition, and all the other rows.
+
+    ``fingerprint`` is a hash of the key. A probe only decides on which side a key's rows go.
+    """
+    is_hot = fingerprint.isin([value for value, _ in _frequent(rows, fingerprint)])
+    return rows.where(is_hot), rows.where(~is_hot)
+
+
+def _frequent(rows: DataFrame, fingerprint: Column) -> list[tuple[int, int]]:
+    """The most frequent fingerprints in a probe of the rows, with their counts there."""
+    room = _KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return (
+        rows.sample(_PROBE_FRACTION, seed=0)
+        .groupBy(fingerprint.alias("fingerprint"))
+        .count()
+        .where(F.col("count") >= min(room, _LEAST_PROBED))
+        .orderBy(F.desc("count"))
+        .take(room)
+    )
+
+
 def _salt_hot_keys(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -64,18 +87,10 @@ def _salt_hot_keys(
     list has room for four keys a partition, so one that it leaves out holds under a quarter of an
     average partition, or a few thousand rows. Each key gets salts in proportion to its share.
     """
-    room = 4 * shuffle_partitions(rows.sparkSession)
+    room = _KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     # Hashed as text, so that equal keys of different integer widths are hot on both sides.
     fingerprint = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    frequent = (
-        rows.select(*keys)
-        .sample(_PROBE_FRACTION, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") >= min(room, _LEAST_PROBED))
-        .orderBy(F.desc("count"))
-        .take(room)
-    )
+    frequent = _frequent(rows.select(*keys), fingerprint)
     probed = sum(count for _, count in frequent)
     by_salts = defaultdict(list)
     for key, count in frequent:

@@ -27,17 +27,20 @@ def number_rows(
     name: str,
     start: int = 1,
     folder: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Put a bigint ``name`` in front that counts from ``start``, without gaps, in ``order``.
 
     The rows are range-sorted and written once, which fixes each row's place whatever is retried
     later. Its number is then its index in its partition plus the sizes of the partitions before.
     Given a ``folder``, the sorted files are kept there, with an ascending ``sort_key`` column.
+    Without a number of ``partitions`` to sort in, the session's settings decide.
     """
-    if shuffle_partitions(rows.sparkSession) <= _MOST_PARTITIONS:
+    if not partitions and shuffle_partitions(rows.sparkSession) <= _MOST_PARTITIONS:
         ordered = rows.orderBy(*order)
     else:
-        ordered = rows.repartitionByRange(_MOST_PARTITIONS, *order).sortWithinPartitions(*order)
+        ranges = min(partitions or _MOST_PARTITIONS, _MOST_PARTITIONS)
+        ordered = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     ordered = ordered.withColumn(SORT_KEY, F.monotonically_increasing_id())
     return number_in_place(store(ordered, folder) if folder else materialize(ordered), name, start)
 

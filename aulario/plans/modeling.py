@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.model import records, star
-from aulario.operators import columns
+from aulario.operators import columns, copies
 from aulario.operators.numbering import number_rows
 from aulario.schema import (
     CODE,
@@ -53,11 +53,10 @@ def location_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the release without exact copies, each row where it first appears."""
     raw = columns.nans_to_null(read_release(spark, data_dir))
-    distinct = raw.groupBy(*map(columns.column, raw.drop(POSITION).columns)).agg(
-        F.min(POSITION).alias(POSITION), F.count("*").alias("copies")
-    )
+    partitions = copies.partitions_for(raw)
+    distinct = copies.without_copies(raw, POSITION, partitions)
     folder = output_folder(spark, output_dir, "distinct_rows")
-    stored = number_rows(distinct, [POSITION], "position", folder=folder)
+    stored = number_rows(distinct, [POSITION], "position", folder=folder, partitions=partitions)
     return stored.select(POSITION, "position", "copies", "amie", LABEL)
 
 

@@ -78,6 +78,29 @@ def test_copies_keep_their_first_place_and_nan_equals_null(spark, raw_dir):
     )
 
 
+def test_distinct_rows_are_dealt_to_as_many_tasks_as_their_number_needs(spark, tmp_path):
+    size, empty = 1_300_000, 100_000
+    spark.range(size).selectExpr(
+        "id AS src_pos",
+        f"IF(id < {empty}, NULL, STRING(id)) AS amie",
+        "STRING(NULL) AS anio_lectivo",
+    ).write.parquet(str(tmp_path / "enrollment_raw.parquet"))
+    result = modeling.distinct_rows(spark, str(tmp_path), str(tmp_path / "out"))
+    unusual = result.where(f"copies != 1 OR position != src_pos - {empty} + 2")
+    assert rows_of(unusual) == [(0, 1, empty, None, None)]
+    written = spark.read.parquet(str(tmp_path / "out")).groupBy("_metadata.file_name").count()
+    sizes = [rows for _, rows in rows_of(written)]
+    assert sum(sizes) == size - empty + 1
+    assert max(sizes) < 280_000
+
+
+def test_copies_are_equal_by_value_whether_frequent_or_rare(spark, folder_with):
+    zeros = [{"total_docentes": 0.0}, {"total_docentes": -0.0}]
+    rows = release(*[zero | {"amie": "rare"} for zero in zeros], *zeros * 3000)
+    result = modeling.distinct_rows(spark, folder_with(enrollment_raw=rows))
+    assert_same_rows(rows_of(result, "position", "copies"), [(1, 2), (2, 6000)])
+
+
 def test_a_location_gets_its_lowest_id_and_zero_is_not_null(spark, folder_with):
     rows = release(
         placed(SUCRE) | {"amie": "A", "cod_canton": 1101.7},
