@@ -87,6 +87,7 @@ def refresh_sql_warehouse(
     folder = output_folder(spark, output_dir, "refresh")
     with scratch_scope(spark):
         stored = _restored(spark, data_dir, scratch_folder(spark, "copy"), *TABLES)
+        last_id = merges.greatest_id(stored.read(FACTS), FACT_ID)
         warehouse, changes, _ = refresh.refresh_warehouse(
             spark, stored, read_release(spark, data_dir), folder, database or unique_name("aulario")
         )
@@ -94,11 +95,13 @@ def refresh_sql_warehouse(
     locations, institutions, facts = (
         spark.sql("SELECT * FROM IDENTIFIER(?)", [warehouse.name_of(table)]) for table in TABLES
     )
-    facts = lookup(facts, changes, [CODE, LABEL], "left", spread_by=FACT_ID, null_safe=True)
-    facts = lookup(facts, institutions, [CODE], "left", spread_by=FACT_ID)
+    is_new = F.coalesce(F.col(FACT_ID) > last_id, F.lit(False))
+    new, kept = facts.where(is_new), facts.where(~is_new).withColumn("action", F.lit("kept"))
+    new = lookup(new, changes, [CODE, LABEL], "left", spread_by=FACT_ID, null_safe=True)
+    facts = lookup(kept.unionByName(new), institutions, [CODE], "left", spread_by=FACT_ID)
     facts = lookup(facts, locations, [LOCATION_ID], "left", spread_by=FACT_ID)
     shown = [FACT_ID, CODE, LABEL, *COUNTS, NAME, LOCATION_ID, PROVINCE, "action"]
-    return facts.select(*shown).fillna({"action": "kept"})
+    return facts.select(*shown)
 
 
 def repair_warehouse(

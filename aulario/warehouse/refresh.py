@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulario.concurrency import together
 from aulario.model import records, star
 from aulario.model.star import Star
 from aulario.operators.columns import conform
-from aulario.operators.joins import lookup
+from aulario.operators.joins import join_null_safe, split_hot_keys
 from aulario.schema import (
     CODE,
     COUNTS,
@@ -66,17 +66,20 @@ def refresh_warehouse(
             lambda: _with_stored_keys(records.accepted(screened), before),
             lambda: store(records.set_aside(screened), f"{folder}/audit/set_aside"),
         )
-        changes = store(changed_returns(before.facts, returns), f"{folder}/audit/changes")
-        (locations, institutions), facts = together(
+        current = materialize(_current_returns(before.facts, returns))
+        changed = current.where("NOT is_stored")
+        actions = changed.select(*_RETURN, "action").distinct()
+        (locations, institutions), facts, changes = together(
             spark,
             lambda: _dimensions(before, returns),
-            lambda: _new_facts(before, returns, changes),
+            lambda: star.build_facts(changed, merges.greatest_id(before.facts, FACT_ID) + 1),
+            lambda: store(actions, f"{folder}/audit/changes"),
         )
         new = Star(locations, institutions.where("is_latest").drop("is_latest"), facts)
         kept = Star(
             before.locations,
             institutions.where("NOT is_latest").drop("is_latest"),
-            lookup(before.facts, changes, _RETURN, "left_anti", spread_by=FACT_ID, null_safe=True),
+            current.where("is_stored").select(*before.facts.columns),
         )
         if found := loading.violations(new, kept):
             raise loading.LoadRefused(found)
@@ -107,6 +110,28 @@ def changed_returns(facts: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
+def _current_returns(facts: DataFrame, returns: DataFrame) -> DataFrame:
+    """The facts that stay, marked ``is_stored``, and the returns that have an ``action``.
+
+    The rows of a code and label meet in one shuffle, and are judged and chosen there. The few pairs
+    that would overfill a task are judged by ``changed_returns`` instead, and stay where they lie.
+    """
+    is_stored = F.col("is_stored")
+    offered = returns.select(POSITION, *_RETURN, *COUNTS, F.lit(False).alias("is_stored"))
+    both = facts.withColumn("is_stored", F.lit(True)).unionByName(offered, allowMissingColumns=True)
+    hot, others = split_hot_keys(both, F.xxhash64(*_RETURN))
+    changes = materialize(changed_returns(hot.where(is_stored), hot.where(~is_stored)))
+    hot = join_null_safe(hot, F.broadcast(changes), _RETURN, "left")
+
+    pair, same_counts = Window.partitionBy(*_RETURN), Window.partitionBy(*_RETURN, *COUNTS)
+    surplus = F.sum(F.when(is_stored, -1).otherwise(1)).over(same_counts)
+    differs = F.bool_or(~is_stored).over(pair) & F.bool_or(F.col("surplus") != 0).over(pair)
+    action = F.when(F.bool_or(is_stored).over(pair), "revised").otherwise("added")
+    others = others.repartition(*_RETURN).withColumn("surplus", surplus)
+    others = others.withColumn("action", F.when(differs, action)).drop("surplus")
+    return others.unionByName(hot).where(is_stored == F.isnull("action"))
+
+
 def _with_stored_keys(returns: DataFrame, before: Star) -> DataFrame:
     """The returns with all six counts, and their keys spelled as the warehouse has or will."""
     absent = {name: F.lit(None).cast("int") for name in OPTIONAL if name not in returns.columns}
@@ -121,8 +146,3 @@ def _dimensions(before: Star, returns: DataFrame) -> tuple[DataFrame, DataFrame]
     locations = merges.new_locations(before.locations, returns, last_id + 1)
     latest = merges.latest_institutions(returns, before.locations.unionByName(locations))
     return locations, materialize(merges.overwritten(before.institutions, latest))
-
-
-def _new_facts(before: Star, returns: DataFrame, changes: DataFrame) -> DataFrame:
-    changed = lookup(returns, changes, _RETURN, "left_semi", spread_by=POSITION, null_safe=True)
-    return star.build_facts(changed, merges.greatest_id(before.facts, FACT_ID) + 1)

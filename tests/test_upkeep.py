@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from aulario import cli
 from aulario.model import records
@@ -14,7 +15,7 @@ from aulario.warehouse.repair import repair_dimensions
 from aulario.warehouse.stores import CatalogWarehouse, ParquetWarehouse
 from tests import sample_file
 from tests.sample_file import HEADER, LINES, ROWS, changed
-from tests.support import assert_same_rows, files_under, rows_of
+from tests.support import assert_same_rows, files_under, plan_of, rows_of
 from tests.worked_example import SUCRE, Y23, placed, release
 
 Y24 = "2024-2025 Inicio"
@@ -78,6 +79,35 @@ def test_a_refresh_replaces_only_revised_returns(spark, folder_with, tmp_path):
     assert files_under(first) == files
 
 
+def test_a_refresh_shuffles_stored_facts_once_and_judges_hot_pairs_alike(
+    spark, folder_with, tmp_path, monkeypatch, as_if_large
+):
+    stored = [("same", Y23, 1), ("more", None, 2)] * 3000 + [("A", Y23, 3), ("B", Y23, 4)]
+    offered = [*stored[:-1], ("more", None, 2), ("B", Y23, 5), *[("new", Y24, 6)] * 6000]
+    data_dir = folder_with(
+        wh_matricula=[_fact(n, *fact) for n, fact in enumerate(stored, 1)],
+        enrollment_raw=release(*[_return(*row) for row in offered]),
+    )
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path, **options):
+        if path.endswith(f"{tmp_path}/fact_matricula"):
+            plans.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    result = refresh_sql_warehouse(spark, data_dir, str(tmp_path))
+    actions = {"more": "revised", "B": "revised", "new": "added"}
+    kept = [(n, *row, "kept") for n, row in enumerate(stored, 1) if row[0] not in actions]
+    new = enumerate([row for row in offered if row[0] in actions], len(stored) + 1)
+    assert_same_rows(
+        rows_of(result, FACT_ID, CODE, LABEL, STUDENTS, "action"),
+        kept + [(n, *row, actions[row[0]]) for n, row in new],
+    )
+    (published,) = plans
+    assert "Exchange" not in published
+
+
 def test_publishing_never_drops_a_table_that_owns_its_files(spark, empty_dir, tmp_path):
     spark.sql("CREATE DATABASE owned")
     spark.range(3).write.saveAsTable("owned.dim_institucion")
