@@ -155,6 +155,14 @@ def window_hashes(hashes: np.ndarray, width: int, start: int = 1) -> np.ndarray:
     return hashes
 
 
+def window_ranks(codes: np.ndarray, width: int) -> np.ndarray:
+    """A number for each ``width`` consecutive 31-bit codes, equal exactly if they all are."""
+    for step in doubling_steps(width):
+        pairs = (codes[:-step].astype(np.int64) << 32) | codes[step:]
+        codes = pa.array(pairs).dictionary_encode().indices.to_numpy()
+    return codes
+
+
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Deal evenly spread 64-bit hashes to shards, keeping their order."""
     return (((hashes >> _HALF) * np.uint64(shards)) >> _HALF).astype(np.int64)

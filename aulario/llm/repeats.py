@@ -8,6 +8,9 @@ Anchors are counted in a count-min sketch. Every block makes a sparse sketch of
 added up shard by shard, and each block gets back the estimates for its own anchors. The sketch has
 a shard for each block's worth of text, so it is as selective on a large corpus as on a small one,
 and it is never broadcast. It can only overestimate, so no repeat is lost.
+
+Runs overlap, so spelled out they can take several times the text that they come from. Blocks and
+shards therefore work through them in *portions*, each a fraction of a block in size.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 
 _WINDOWS_AT_ONCE = 2**15
 _LONGEST_RUN = 512
+_PORTIONS_PER_BLOCK = 8
 _LOW_HALF = np.uint64(2**32 - 1)
 
 
@@ -57,17 +61,27 @@ class Windows(NamedTuple):
     anchor_length: int
 
 
+def first_of_equal(runs: Records) -> tuple[Records, Part]:
+    """The earliest run of each content, in corpus order, and the removal of all the others."""
+    order = corpus_order(runs)
+    contents = runs["content"].dictionary_encode().indices.to_numpy()
+    is_first = np.zeros(len(order), bool)
+    is_first[np.unique(contents[order], return_index=True)[1]] = True
+    return take(runs, order[is_first]), removal(runs, order[~is_first])
+
+
 def suspect_runs(
     docs: DataFrame,
     windows: Windows,
     block_bytes: int,
-    split_hot: Callable[[Records], Records] = lambda runs: runs,
+    split_hot: Callable[[Records], tuple[Records, Part]] = first_of_equal,
 ) -> tuple[Blocks, Blocks]:
     """The corpus in blocks of "texts", and the runs whose anchors are estimated to repeat.
 
     A run that copies an earlier one of its own block stays there, as "removed". The others go to
     shards as "runs", with their ``content``, number of ``windows`` and place. Those of one anchor
-    meet in one shard. Those of a ``hot`` anchor go through ``split_hot`` and meet only if equal.
+    meet in one shard. Those of a ``hot`` anchor meet only if equal. They first go through
+    ``split_hot``, which gives the runs to send in their place and the removal of the rest.
     """
     corpus, shards = cut_into_blocks(
         ids_and_texts(docs),
@@ -92,17 +106,26 @@ def suspect_runs(
         _, which = np.unique(runs["anchor"], return_inverse=True)
         estimates = in_asked_order(parts["estimates"])["count"][which]
         runs = take(runs | {"hot": estimates >= hot_count}, estimates > 1)
-        owner = np.searchsorted(symbols.offsets, runs["start"], side="right") - 1
-        ends = runs["start"] + runs["windows"] + windows.length - 1
-        runs |= {
-            "content": symbols.spell(runs["start"], ends),
-            "block": np.full(len(owner), block),
-            "doc_id": texts["doc_id"][owner],
-            "no_id": texts["no_id"][owner],
-        }
+        # In this order, a portion holds a run's copies too, and addresses only some of the shards.
+        order = np.lexsort([runs["anchor"], runs["hot"]])
+        symbols_before = np.empty(len(order))
+        symbols_before[order] = arrays.offsets_of(runs["windows"][order] + windows.length - 1)[:-1]
+        symbol_bytes = texts["text"].nbytes / symbols.offsets[-1]
+        for some in _portions(runs, symbols_before * symbol_bytes, block_bytes):
+            owner = np.searchsorted(symbols.offsets, some["start"], side="right") - 1
+            ends = some["start"] + some["windows"] + windows.length - 1
+            some |= {
+                "content": symbols.spell(some["start"], ends),
+                "block": np.full(len(owner), block),
+                "doc_id": texts["doc_id"][owner],
+                "no_id": texts["no_id"][owner],
+            }
+            yield from deal(some)
+
+    def deal(runs: Records) -> Iterator[Part]:
         runs, copies = first_of_equal(runs)
         yield copies
-        hot, copies = first_of_equal(split_hot(take(runs, runs["hot"])))
+        hot, copies = split_hot(take(runs, runs["hot"]))
         yield copies
         cool = take(runs, ~runs["hot"])
         for some, keys in ((cool, cool["anchor"]), (hot, arrays.hash_strings(hot["content"]))):
@@ -115,15 +138,6 @@ def suspect_runs(
     return corpus, (corpus + estimates).apply(select)
 
 
-def first_of_equal(runs: Records) -> tuple[Records, Part]:
-    """The earliest run of each content, in corpus order, and the removal of all the others."""
-    order = corpus_order(runs)
-    contents = runs["content"].dictionary_encode().indices.to_numpy()
-    is_first = np.zeros(len(order), bool)
-    is_first[np.unique(contents[order], return_index=True)[1]] = True
-    return take(runs, order[is_first]), removal(runs, order[~is_first])
-
-
 def corpus_order(places: Records) -> np.ndarray:
     """Sorts by id, null last, and then by place in the input."""
     return np.lexsort([places[name] for name in ("start", "block", "doc_id", "no_id")])
@@ -135,6 +149,13 @@ def removal(runs: Records, which: np.ndarray) -> Part:
     return Part("removed", runs["block"][which], spans)
 
 
+def by_anchor(runs: Records, block_bytes: int) -> Iterator[Records]:
+    """A shard's runs in portions. Those of one anchor stay together, and so do equal windows."""
+    _, which = np.unique(runs["anchor"], return_inverse=True)
+    sizes = np.bincount(which, np.diff(arrays.bytes_of(runs["content"])[1]))
+    return _portions(runs, arrays.offsets_of(sizes)[which], block_bytes)
+
+
 def contested(distinct: Records) -> Records:
     """Those of a shard's distinct runs that may share a window, with another or within itself."""
     _, which, counts = np.unique(distinct["anchor"], return_inverse=True, return_counts=True)
@@ -159,6 +180,11 @@ def cut(parts: Parts, offsets: np.ndarray, length: int) -> tuple[dict, np.ndarra
     return columns, ~gone, offsets - gone_before
 
 
+def _portions(runs: Records, bytes_before: np.ndarray, block_bytes: int) -> Iterator[Records]:
+    portions = bytes_before * _PORTIONS_PER_BLOCK // block_bytes
+    return (take(runs, portions == portion) for portion in np.unique(portions))
+
+
 def _cells(anchors: np.ndarray, row: int) -> np.ndarray:
     return arrays.shard_of(arrays.mix(anchors + np.uint64(row + 1)), SKETCH_WIDTH)
 

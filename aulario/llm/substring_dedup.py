@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 from aulario.llm import arrays
 from aulario.llm.blocks import BLOCK_BYTES, Part, Parts
 from aulario.llm.records import Records, take
-from aulario.llm.repeats import SPANS, Windows, contested, cut, first_of_equal, suspect_runs
+from aulario.llm.repeats import (
+    SPANS,
+    Windows,
+    by_anchor,
+    contested,
+    cut,
+    first_of_equal,
+    suspect_runs,
+)
 
 
 def remove_repeated_passages(
@@ -44,10 +52,14 @@ def remove_repeated_passages(
         if "removed" in parts:
             yield Part("removed", shard, parts["removed"])
         if "runs" in parts:
-            # Equal runs settle all their windows at once. The rest is compared window by window.
-            distinct, copies = first_of_equal(parts["runs"])
-            yield copies
-            yield first_of_equal(split(contested(distinct)))[1]
+            for runs in by_anchor(parts["runs"], block_bytes):
+                # Equal runs settle all their windows at once, and a hot run has only one.
+                distinct, copies = first_of_equal(runs)
+                yield copies
+                runs = contested(take(distinct, ~distinct["hot"]))
+                yield _first_windows(window, runs, arrays.spaced_words(runs["content"]))[1]
+        # Workers then sit idle while Spark shuffles the texts, which is when its heap is fullest.
+        pa.default_memory_pool().release_unused()
 
     def finish(block: int, parts: Parts) -> Iterator[dict]:
         words = arrays.spaced_words(parts["texts"]["text"])
@@ -73,16 +85,28 @@ class _WordSymbols:
         return _spelled(self._words, starts, ends - starts)
 
 
-def _single_windows(window: int, runs: Records) -> Records:
-    """The same windows, each as a run of its own."""
+def _single_windows(window: int, runs: Records) -> tuple[Records, Part]:
+    """The earliest of equal windows, each as a run of its own, and the removal of the others."""
     words = arrays.spaced_words(runs["content"])
+    firsts, copies = _first_windows(window, runs, words)
+    starts = firsts.pop("at")
+    return firsts | {"content": _spelled(words, starts, np.full(len(starts), window))}, copies
+
+
+def _first_windows(window: int, runs: Records, words: arrays.Words) -> tuple[Records, Part]:
+    """``first_of_equal`` for each window of the runs, which starts ``at`` one of their ``words``.
+
+    A window's content is its rank, since its text would repeat every word ``window`` times.
+    """
     starts = arrays.ranges(words.offsets[:-1], runs["windows"])
     places = {name: column for name, column in runs.items() if name != "content"}
-    return take(places, arrays.owners(arrays.offsets_of(runs["windows"]))) | {
+    singles = take(places, arrays.owners(arrays.offsets_of(runs["windows"]))) | {
         "start": arrays.ranges(runs["start"], runs["windows"]),
         "windows": np.ones(len(starts), np.int64),
-        "content": _spelled(words, starts, np.full(len(starts), window)),
+        "content": pa.array(arrays.window_ranks(words.codes, window)[starts]),
+        "at": starts,
     }
+    return first_of_equal(singles)
 
 
 def _spelled(words: arrays.Words, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:

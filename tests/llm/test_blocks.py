@@ -39,6 +39,14 @@ def test_covered_places_are_those_of_any_span(spans):
     assert arrays.covered(26, starts, starts + sizes).tolist() == expected
 
 
+@settings(max_examples=200)
+@given(st.lists(st.sampled_from([0, 1, 2**31 - 1]), max_size=30), st.integers(1, 7))
+def test_windows_have_equal_ranks_exactly_if_they_are_equal(codes, width):
+    ranks = arrays.window_ranks(np.array(codes, np.int32), width).tolist()
+    windows = [codes[start : start + width] for start in range(len(codes) - width + 1)]
+    assert list(map(ranks.index, ranks)) == list(map(windows.index, windows))
+
+
 @settings(max_examples=200)
 @given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.binary(max_size=5)), max_size=8))
 def test_packed_records_come_back_as_they_were(rows):

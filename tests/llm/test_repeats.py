@@ -1,17 +1,21 @@
 from __future__ import annotations
 
+import random
 from itertools import groupby
 
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
-from aulario.llm import repeats, substring_dedup
+from aulario.llm import repeats, substring_dedup, suffix_dedup
 from aulario.llm.substring_dedup import remove_repeated_passages
 from aulario.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpus import (
     documents,
+    edited,
     id_order,
     odd_docs,
     paired_docs,
+    prose,
     with_largest_group,
     words_of,
 )
@@ -105,3 +109,47 @@ def test_words_of_more_blocks_than_the_fan_out_take_no_more_memory(spark):
 def test_bytes_of_more_blocks_than_the_fan_out_take_no_more_memory(spark):
     expected = brute_force(paired_docs(), 100, utf8, bytes)
     _assert_relayed_in_small_groups(spark, remove_repeated_bytes, expected)
+
+
+def _repetitive_docs(kind):
+    """Made up for the test: near copies in pairs or in one crowd, or one word over and over."""
+    dice = random.Random(0)
+    if kind == "pairs":
+        return paired_docs(80)
+    if kind == "crowd":
+        story = prose(dice, 180)
+        return [(n, " ".join(edited(dice, story, 5))) for n in range(160)]
+    return [(n, f"start{n}" + " la" * (200 + n) + f" end{n}") for n in range(40)]
+
+
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Gathers how many bytes of content the tasks compare at once."""
+    sizes = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    corpus_order = repeats.corpus_order
+
+    def measured(places):
+        if "content" in places:
+            sizes.add([places["content"].nbytes])
+        return corpus_order(places)
+
+    monkeypatch.setattr(repeats, "corpus_order", measured)
+    return sizes
+
+
+@pytest.mark.parametrize("kind, hot_count", [("pairs", 4096), ("crowd", 16), ("periodic", 4096)])
+def test_no_more_than_a_block_of_words_is_compared_at_once(
+    spark, monkeypatch, compared, kind, hot_count
+):
+    monkeypatch.setattr(repeats, "HOT_COUNT", hot_count)
+    docs = _repetitive_docs(kind)
+    result = remove_repeated_passages(documents(spark, docs), block_bytes=40_000)
+    assert_same_rows(_plain(result), brute_force(docs, 20, words_of, " ".join))
+    assert max(compared.value) <= 40_000
+
+
+def test_a_block_of_repeated_bytes_is_sent_in_portions(spark, compared):
+    windows = repeats.Windows(suffix_dedup._ByteSymbols, 100, 50)
+    _, suspects = repeats.suspect_runs(documents(spark, _repetitive_docs("pairs")), windows, 40_000)
+    assert suspects.records("runs") > 0
+    assert max(compared.value) <= 40_000
