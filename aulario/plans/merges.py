@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aulario.analytics.reports import REPORT_LABEL
 from aulario.model import records
-from aulario.operators.joins import lookup
+from aulario.operators.joins import fits_broadcast, lookup
 from aulario.schema import (
     CODE,
     COUNTS,
@@ -87,19 +87,26 @@ def refresh_sql_warehouse(
     folder = output_folder(spark, output_dir, "refresh")
     with scratch_scope(spark):
         stored = _restored(spark, data_dir, scratch_folder(spark, "copy"), *TABLES)
-        last_id = merges.greatest_id(stored.read(FACTS), FACT_ID)
-        warehouse, changes, _ = refresh.refresh_warehouse(
+        warehouse, changes, _, last_id = refresh.refresh_warehouse(
             spark, stored, read_release(spark, data_dir), folder, database or unique_name("aulario")
         )
     warehouse.register_views()
     locations, institutions, facts = (
         spark.sql("SELECT * FROM IDENTIFIER(?)", [warehouse.name_of(table)]) for table in TABLES
     )
-    is_new = F.coalesce(F.col(FACT_ID) > last_id, F.lit(False))
-    new, kept = facts.where(is_new), facts.where(~is_new).withColumn("action", F.lit("kept"))
-    new = lookup(new, changes, [CODE, LABEL], "left", spread_by=FACT_ID, null_safe=True)
-    facts = lookup(kept.unionByName(new), institutions, [CODE], "left", spread_by=FACT_ID)
-    facts = lookup(facts, locations, [LOCATION_ID], "left", spread_by=FACT_ID)
+    # Plain comparisons reach Parquet, so each of the two scans skips the other's rows.
+    is_new = F.col(FACT_ID) > last_id
+    kept = facts.where(~is_new | F.isnull(FACT_ID)).withColumn("action", F.lit("kept"))
+    new, revised = facts.where(is_new), changes.where("action = 'revised'")
+    new = lookup(new, revised, [CODE, LABEL], "left", spread_by=FACT_ID, null_safe=True)
+    facts = kept.unionByName(new.fillna({"action": "added"}))
+    if fits_broadcast(locations):
+        facts = lookup(facts, institutions, [CODE], "left", spread_by=FACT_ID)
+        facts = lookup(facts, locations, [LOCATION_ID], "left", spread_by=FACT_ID)
+    else:
+        # The institutions are probed and shuffled by location, instead of all the facts again.
+        placed = lookup(institutions, locations, [LOCATION_ID], "left", spread_by=CODE)
+        facts = lookup(facts, placed, [CODE], "left", spread_by=FACT_ID)
     shown = [FACT_ID, CODE, LABEL, *COUNTS, NAME, LOCATION_ID, PROVINCE, "action"]
     return facts.select(*shown)
 

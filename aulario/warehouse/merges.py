@@ -191,7 +191,11 @@ def as_known(
     lengths = {key: table.lengths[key] for key in keys if key in table.lengths}
     is_uncut = any_of(F.length(key) > most for key, most in lengths.items())
     uncut = stored.where(is_uncut).select(*keys, F.lit(True).alias("_uncut")).distinct()
-    found = lookup(records, materialize(uncut), keys, "left", spread_by=spread_by, null_safe=True)
+    uncut = materialize(uncut)
+    if uncut.isEmpty():
+        # The usual case. Spark drops the join, where it would broadcast an empty file at every use.
+        uncut = uncut.limit(0)
+    found = lookup(records, uncut, keys, "left", spread_by=spread_by, null_safe=True)
     return found.withColumns(
         {
             key: F.when(F.col("_uncut"), F.col(key)).otherwise(F.substring(key, 1, most))

@@ -37,11 +37,15 @@ _RETURN = [CODE, LABEL]
 
 
 class Refresh(NamedTuple):
-    """The new tables, the ``action`` for each changed code and label, and the rows set aside."""
+    """The new tables, the ``action`` for each changed code and label, and the rows set aside.
+
+    ``last_id`` is the greatest fact id that was stored before, so the facts above it are new.
+    """
 
     warehouse: CatalogWarehouse
     changes: DataFrame
     set_aside: DataFrame
+    last_id: int
 
 
 def refresh_warehouse(
@@ -60,10 +64,12 @@ def refresh_warehouse(
         if isinstance(release, str):
             release = read_csv_release(spark, release, multiline=True)
         before = stored.star()
+        fact_keys = materialize(_key_summary(before.facts))
+        last_id = merges.greatest_id(fact_keys, FACT_ID)
         screened = materialize(records.screen(release))
         returns, set_aside = together(
             spark,
-            lambda: _with_stored_keys(records.accepted(screened), before),
+            lambda: _with_stored_keys(records.accepted(screened), before.institutions, fact_keys),
             lambda: store(records.set_aside(screened), f"{folder}/audit/set_aside"),
         )
         current = materialize(_current_returns(before.facts, returns))
@@ -72,7 +78,7 @@ def refresh_warehouse(
         (locations, institutions), facts, changes = together(
             spark,
             lambda: _dimensions(before, returns),
-            lambda: star.build_facts(changed, merges.greatest_id(before.facts, FACT_ID) + 1),
+            lambda: star.build_facts(changed, last_id + 1),
             lambda: store(actions, f"{folder}/audit/changes"),
         )
         new = Star(locations, institutions.where("is_latest").drop("is_latest"), facts)
@@ -84,7 +90,8 @@ def refresh_warehouse(
         if found := loading.violations(new, kept):
             raise loading.LoadRefused(found)
         after = [old.unionByName(conform(rows, t.types)) for t, old, rows in zip(TABLES, kept, new)]
-        return Refresh(CatalogWarehouse.publish(Star(*after), database, folder), changes, set_aside)
+        published = CatalogWarehouse.publish(Star(*after), database, folder)
+        return Refresh(published, changes, set_aside, last_id)
 
 
 def changed_returns(facts: DataFrame, returns: DataFrame) -> DataFrame:
@@ -114,12 +121,13 @@ def _current_returns(facts: DataFrame, returns: DataFrame) -> DataFrame:
     """The facts that stay, marked ``is_stored``, and the returns that have an ``action``.
 
     The rows of a code and label meet in one shuffle, and are judged and chosen there. The few pairs
-    that would overfill a task are judged by ``changed_returns`` instead, and stay where they lie.
+    that would overfill a task are set apart unshuffled, and judged by ``changed_returns`` instead.
     """
     is_stored = F.col("is_stored")
     offered = returns.select(POSITION, *_RETURN, *COUNTS, F.lit(False).alias("is_stored"))
     both = facts.withColumn("is_stored", F.lit(True)).unionByName(offered, allowMissingColumns=True)
     hot, others = split_hot_keys(both, F.xxhash64(*_RETURN))
+    hot = materialize(hot)
     changes = materialize(changed_returns(hot.where(is_stored), hot.where(~is_stored)))
     hot = join_null_safe(hot, F.broadcast(changes), _RETURN, "left")
 
@@ -132,12 +140,23 @@ def _current_returns(facts: DataFrame, returns: DataFrame) -> DataFrame:
     return others.unionByName(hot).where(is_stored == F.isnull("action"))
 
 
-def _with_stored_keys(returns: DataFrame, before: Star) -> DataFrame:
+def _key_summary(facts: DataFrame) -> DataFrame:
+    """The codes and labels that are stored uncut, and the greatest ids, from one scan.
+
+    A key within its length counts as null here, so this is usually a single row.
+    """
+    uncut = [F.when(F.length(key) > FACTS.lengths[key], F.col(key)).alias(key) for key in _RETURN]
+    return facts.groupBy(*uncut).agg(F.max(FACT_ID).alias(FACT_ID))
+
+
+def _with_stored_keys(
+    returns: DataFrame, institutions: DataFrame, fact_keys: DataFrame
+) -> DataFrame:
     """The returns with all six counts, and their keys spelled as the warehouse has or will."""
     absent = {name: F.lit(None).cast("int") for name in OPTIONAL if name not in returns.columns}
-    codes = before.institutions.select(CODE).union(before.facts.select(CODE))
+    codes = institutions.select(CODE).union(fact_keys.select(CODE))
     coded = merges.as_known(returns.withColumns(absent), codes, FACTS, [CODE])
-    return merges.as_known(coded, before.facts, FACTS, [LABEL])
+    return merges.as_known(coded, fact_keys, FACTS, [LABEL])
 
 
 def _dimensions(before: Star, returns: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -39,6 +41,18 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that rises by one whenever Spark reads one of them."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        reads.add(1)
+        return True
+
+    return rows.where(counted(rows.columns[0])), reads
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in the frame's own order."""
     return [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]

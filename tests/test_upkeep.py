@@ -10,12 +10,13 @@ from aulario.model import records
 from aulario.plans.merges import refresh_sql_warehouse, repair_warehouse
 from aulario.schema import CODE, FACT_ID, FACTS, LABEL, LOCATION_ID, LOCATIONS, NAME, STUDENTS
 from aulario.sources.datasets import read_release, read_snapshot
+from aulario.warehouse.merges import restore_snapshot
 from aulario.warehouse.refresh import refresh_warehouse
 from aulario.warehouse.repair import repair_dimensions
 from aulario.warehouse.stores import CatalogWarehouse, ParquetWarehouse
 from tests import sample_file
 from tests.sample_file import HEADER, LINES, ROWS, changed
-from tests.support import assert_same_rows, files_under, plan_of, rows_of
+from tests.support import assert_same_rows, files_under, metered, plan_of, rows_of
 from tests.worked_example import SUCRE, Y23, placed, release
 
 Y24 = "2024-2025 Inicio"
@@ -108,6 +109,66 @@ def test_a_refresh_shuffles_stored_facts_once_and_judges_hot_pairs_alike(
     assert "Exchange" not in published
 
 
+def test_a_refresh_reads_the_stored_facts_at_most_four_times(
+    spark, folder_with, tmp_path, monkeypatch
+):
+    stored = [("hot", Y23, 1)] * 3000 + [("A", Y23, 3)]
+    data_dir = folder_with(
+        wh_matricula=[_fact(n, *fact) for n, fact in enumerate(stored, 1)],
+        enrollment_raw=release(*[_return(*row) for row in stored[1:]]),
+    )
+    warehouse = ParquetWarehouse(spark, str(tmp_path / "stored"))
+    restore_snapshot(warehouse, read_snapshot(spark, data_dir))
+    before = warehouse.star()
+    facts, reads = metered(before.facts)
+    monkeypatch.setattr(warehouse, "star", lambda: before._replace(facts=facts))
+    refreshed = refresh_warehouse(
+        spark, warehouse, read_release(spark, data_dir), str(tmp_path / "edition"), "metered"
+    )
+    assert rows_of(refreshed.changes) == [("hot", Y23, "revised")]
+    assert len(stored) <= reads.value <= 4 * len(stored)
+
+
+@pytest.mark.parametrize("threshold", ["10m", -1])
+def test_a_refresh_reads_back_null_repeated_and_padded_keys(
+    spark, folder_with, tmp_path, configure, threshold
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The faulty keys are made up for the test.
+    code, label = "P".ljust(30), "2020".ljust(60)
+    stored = [(None, "A", Y23), (3, None, None), (3, "B", Y23), (4, code, Y23), (5, "A", label)]
+    data_dir = folder_with(
+        wh_ubicacion=[(7, *SUCRE), (None, *TENA)],
+        wh_institucion=[("B", "Twice", None, None, None, at) for at in (7, None)],
+        wh_matricula=[_fact(*fact) for fact in [*stored, (9, "A", None)]],
+        enrollment_raw=release(
+            _return(code, Y23),
+            _return("A", label),
+            {},
+            _return("A", None, 2),
+            _return(code + " ", label + " "),
+        ),
+    )
+    result = refresh_sql_warehouse(spark, data_dir, str(tmp_path))
+    assert_same_rows(
+        rows_of(result, FACT_ID, CODE, LABEL, "provincia", "action"),
+        [
+            (None, "A", Y23, "LOJA", "kept"),
+            (3, None, None, None, "kept"),
+            (3, "B", Y23, "LOJA", "kept"),
+            (3, "B", Y23, None, "kept"),
+            (4, code, Y23, "LOJA", "kept"),
+            (5, "A", label, "LOJA", "kept"),
+            (10, "A", None, "LOJA", "revised"),
+            (11, code[:20], label[:50], "LOJA", "added"),
+        ],
+    )
+    plan = plan_of(result)
+    assert "GreaterThan(id_matricula,9)" in plan and "LessThanOrEqual(id_matricula,9)" in plan
+    by_location = [step for step in plan.split("\n\n") if "hashpartitioning(id_ubicacion" in step]
+    assert not any(FACT_ID in step for step in by_location)
+
+
 def test_publishing_never_drops_a_table_that_owns_its_files(spark, empty_dir, tmp_path):
     spark.sql("CREATE DATABASE owned")
     spark.range(3).write.saveAsTable("owned.dim_institucion")
