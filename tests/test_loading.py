@@ -15,7 +15,7 @@ from aulario.analytics import reports
 from aulario.model import records, star
 from aulario.operators import numbering
 from aulario.operators.constraints import limit_violations
-from aulario.plans import modeling
+from aulario.plans import loads, modeling
 from aulario.schema import BYTE_ORDER_MARK, FACTS, INSTITUTIONS, LOCATIONS
 from aulario.scratch import materialize
 from aulario.sources.csv_files import read_csv_release
@@ -24,7 +24,8 @@ from aulario.warehouse.stores import ParquetWarehouse
 from tests import sample_file
 from tests.odd_data import RELEASE_SCHEMA
 from tests.sample_file import HEADER, ROWS, changed
-from tests.support import assert_same_rows, files_under, frame, rows_of, scratch_files
+from tests.support import assert_same_rows, files_under, frame, metered, rows_of, scratch_files
+from tests.worked_example import Y23, release
 
 
 @pytest.fixture(scope="module")
@@ -229,6 +230,55 @@ def test_a_stopped_load_resumes_to_the_same_tables(batch, warehouse, last_stored
     assert_holds_the_sample(loading.load_star(warehouse, batch, resume=True))
 
 
+def test_resuming_compares_each_row_with_the_stored_ones_once(batch, warehouse, as_if_large):
+    warehouse.append(LOCATIONS, batch.locations)
+    warehouse.append(INSTITUTIONS, batch.institutions.where("id_ubicacion < 3"))
+    institutions, reads = metered(batch.institutions)
+    stored = loading.load_star(warehouse, batch._replace(institutions=institutions), resume=True)
+    assert_holds_the_sample(stored)
+    assert reads.value == batch.institutions.count()
+
+
+def test_a_restart_reads_the_release_once_and_keeps_odd_rows(
+    spark, folder_with, tmp_path, monkeypatch
+):
+    # The repeated, empty and faulty rows are made up for the test.
+    twice = {"amie": "A", "anio_lectivo": Y23, "total_estudiantes": 7.9, "total_docentes": 2}
+    rows = release(twice, {}, {"provincia": "LOJA"}, twice, {"amie": "X" * 21}, {"amie": "B"})
+    data_dir = folder_with(enrollment_raw=[*rows, rows[-1]])
+    raw, reads = metered(loads.read_release(spark, data_dir))
+    monkeypatch.setattr(loads, "read_release", lambda *_: raw)
+    assert_same_rows(
+        rows_of(loads.load_restart(spark, data_dir, str(tmp_path))),
+        [
+            (1, "A", Y23, 7, 2, Decimal("3.50"), None, 1, None),
+            (2, "A", Y23, 7, 2, Decimal("3.50"), None, 1, None),
+            (3, "B", None, 0, 0, Decimal("0.00"), None, 1, None),
+            (4, "B", None, 0, 0, Decimal("0.00"), None, 1, None),
+        ],
+    )
+    for run in ("stopped", "resumed"):
+        set_aside = spark.read.parquet(f"{tmp_path}/audit/{run}/set_aside")
+        assert_same_rows(rows_of(set_aside, "reason"), [("missing_code",), ("over_limit",)])
+    assert reads.value == len(rows) + 1
+
+
+def test_a_batch_that_was_staged_in_part_is_built_anew(raw, warehouse, tmp_path, monkeypatch):
+    store_all, staging = loading.store_all, str(tmp_path / "staging")
+
+    def dying(folder, facts, **dimensions):
+        store_all(folder, facts=facts.limit(1), **dimensions)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(loading, "store_all", dying)
+        loading.stage_release(raw, str(tmp_path / "stopped"), staging)
+    before = scratch_files(raw.sparkSession)
+    batch = loading.stage_release(raw, str(tmp_path / "resumed"), staging)
+    assert_holds_the_sample(loading.load_star(warehouse, batch, resume=True))
+    assert scratch_files(raw.sparkSession) == before
+
+
 def test_resuming_with_other_rows_is_refused(batch, warehouse):
     next(loading.load_steps(warehouse, batch))
     other = batch._replace(locations=batch.locations.replace("SUCRE", "BOLIVAR"))
