@@ -50,7 +50,8 @@ def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
         reads.add(1)
         return True
 
-    return rows.where(counted(rows.columns[0])), reads
+    # Or Spark would apply later filters first, and the rows that they drop would go uncounted.
+    return rows.where(counted.asNondeterministic()(rows.columns[0])), reads
 
 
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
